@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,7 +30,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
@@ -45,8 +48,21 @@ def _norm(value):
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     pdf = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None)
     rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0)
-                                            for v in r))
+    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), _sort_value(v)) for v in r))
+
+
+def _sort_value(v):
+    if v is None:
+        return 0
+    if isinstance(v, float):
+        return round(v, 3)
+    return v
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -64,4 +80,4 @@ def assert_matches(df, root: str, sql: str):
     want = rows_of(want_df, columns) if len(want_df) else []
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)
