@@ -429,3 +429,31 @@ def processing_time_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Stamp each event with the processing clock (one value per query run)."""
     return page_events(spark, root).select("event_seq", "guid",
                                            F.current_timestamp().alias("proc_ts"))
+
+
+def event_messages_for_topic(events: DataFrame) -> DataFrame:
+    """Events as topic messages: key = guid as text, value = JSON object with
+    guid, eventId, eventTime and pageId (NULL fields omitted)."""
+    value = F.to_json(F.struct(F.col("guid"), F.col("event_id").alias("eventId"),
+                               F.col("event_time").alias("eventTime"),
+                               F.col("page_id").alias("pageId")))
+    return events.select("event_seq", F.col("guid").cast("string").alias("key"),
+                         value.alias("value"))
+
+
+def events_to_topic(spark: SparkSession, root: str, topic: str = "page-events") -> DataFrame:
+    """Publish every event to a topic as a string message (written to a topic
+    folder below the shared folder) and return the messages."""
+    from tideway.sinks import run_folder, write_topic
+
+    messages = event_messages_for_topic(page_events(spark, root))
+    write_topic(messages, topic, path=run_folder(spark, "events_to_topic"))
+    return messages
+
+
+EVENTS_TO_TOPIC_SQL = """
+SELECT event_seq, CAST(guid AS VARCHAR) AS key,
+  '{' || concat_ws(',', '"guid":' || guid, '"eventId":' || to_json(event_id),
+                   '"eventTime":' || event_time, '"pageId":' || to_json(page_id)) || '}' AS value
+FROM page_events
+"""
