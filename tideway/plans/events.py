@@ -152,11 +152,11 @@ def sessions_per_user(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -
 
 
 SESSIONS_PER_USER_SQL = """
-WITH g AS (SELECT guid, event_time, page_id,
+WITH g AS (SELECT guid, event_seq, event_time, page_id,
   CASE WHEN event_time - lag(event_time) OVER (PARTITION BY guid ORDER BY event_time, event_seq)
             <= 1800000 THEN 0 ELSE 1 END AS st
   FROM page_events WHERE event_time IS NOT NULL),
-s AS (SELECT *, sum(st) OVER (PARTITION BY guid ORDER BY event_time
+s AS (SELECT *, sum(st) OVER (PARTITION BY guid ORDER BY event_time, event_seq
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT guid, min(event_time) AS session_start, max(event_time) + 1800000 AS session_end,
        count(*) AS events, count(DISTINCT page_id) AS pages
@@ -177,11 +177,11 @@ def sessions_global(spark: SparkSession, root: str, gap_ms: int = 10_000) -> Dat
 
 
 SESSIONS_GLOBAL_SQL = """
-WITH g AS (SELECT guid, event_time,
+WITH g AS (SELECT guid, event_seq, event_time,
   CASE WHEN event_time - lag(event_time) OVER (ORDER BY event_time, event_seq) <= 10000
        THEN 0 ELSE 1 END AS st
   FROM page_events WHERE event_time IS NOT NULL),
-s AS (SELECT *, sum(st) OVER (ORDER BY event_time, st DESC
+s AS (SELECT *, sum(st) OVER (ORDER BY event_time, event_seq
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT min(event_time) AS session_start, max(event_time) + 10000 AS session_end,
        count(*) AS events, count(DISTINCT guid) AS users
