@@ -63,3 +63,24 @@ FROM page_events WHERE event_time IS NOT NULL
 """
 
 EVENT_COUNT_RESUME_SQL = "SELECT guid, count(*) AS total FROM page_events GROUP BY guid"
+
+
+def sessions_upsert_table(spark: SparkSession, root: str) -> DataFrame:
+    """User sessions kept in a keyed table that each micro-batch merges into."""
+    run = run_folder(spark, "sessions_upsert_table")
+    jobs.session_table_stream(table_stream(spark, root, "page_events"), f"{run}/log",
+                              f"{run}/checkpoint")
+    return jobs.read_session_table(spark, f"{run}/log")
+
+
+SESSIONS_UPSERT_TABLE_SQL = """
+WITH g AS (SELECT guid, event_seq, event_time,
+  CASE WHEN event_time - lag(event_time) OVER (PARTITION BY guid ORDER BY event_time, event_seq)
+            <= 1800000 THEN 0 ELSE 1 END AS st
+  FROM page_events WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(st) OVER (PARTITION BY guid ORDER BY event_time, event_seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT guid, min(event_time) AS session_start, max(event_time) + 1800000 AS session_end,
+       count(*) AS events
+FROM s GROUP BY guid, sid
+"""
