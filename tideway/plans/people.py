@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.functions.strings import first_char, non_empty_split, split_keep_inner
+from tideway.functions.strings import non_empty_split, split_keep_inner
+from tideway.functions.udfs import call, register_first_char
 from tideway.operators.changelog import count_changelog
 from tideway.operators.ranking import top_n
 from tideway.operators.scan import bucket_of, ordered_scan
@@ -117,8 +118,10 @@ SELECT gender, score, CAST(rk AS INTEGER) AS rank FROM (
 
 
 def first_letter_of_name(spark: SparkSession, root: str) -> DataFrame:
-    """First Unicode character of each name (empty stays empty, NULL stays NULL)."""
-    return _people(spark, root).select("id", "name", first_char(F.col("name")).alias("first_char"))
+    """First Unicode character of each name through the registered scalar
+    function ``first_char`` (empty stays empty, NULL stays NULL)."""
+    fn = register_first_char(spark)
+    return _people(spark, root).select("id", "name", call(fn, "name").alias("first_char"))
 
 
 FIRST_LETTER_OF_NAME_SQL = "SELECT id, name, substring(name, 1, 1) AS first_char FROM people"
