@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_scan_bucket"
+_KEY = "_scan_key"
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 # how the per-bucket summaries of earlier buckets are folded
@@ -69,11 +70,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         raise ValueError(f"unknown frame {frame!r}")
     keys = list(keys)
     values = {name: f"_scan_v_{i}" for i, name in enumerate(aggs)}
-    base = df.withColumn(_BUCKET, bucket)
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    base = df.withColumn(_KEY, group).withColumn(_BUCKET, bucket)
     base = base.withColumns({values[name]: col for name, (_, col) in aggs.items()})
+    # one shuffle on (key, bucket) feeds both the bucket summaries and the
+    # running aggregate inside buckets (the second use reuses the first's
+    # shuffle output), and the join back needs no further shuffle of rows
+    base = base.repartition(_KEY, _BUCKET)
 
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    bucket_w = Window.partitionBy(*keys).orderBy(_BUCKET)
+    local_w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
+    bucket_w = Window.partitionBy(_KEY).orderBy(_BUCKET)
     if frame == PRECEDING_INCLUSIVE:
         local_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         bucket_w = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,23 +94,22 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         "*", *[_AGG[kind](F.col(values[name])).over(local_w).alias(f"_scan_l_{values[name]}")
                for name, (kind, _) in aggs.items()])
 
-    summary = base.groupBy(*keys, _BUCKET).agg(
+    summary = base.groupBy(_KEY, _BUCKET).agg(
         *[_AGG[kind](F.col(values[name])).alias(f"_scan_t_{values[name]}")
           for name, (kind, _) in aggs.items()])
-    renamed = {k: f"_scan_k_{i}" for i, k in enumerate(keys)}
     carried = summary.select(
-        *[F.col(k).alias(renamed[k]) for k in keys],
-        F.col(_BUCKET).alias("_scan_kb"),
+        F.col(_KEY).alias("_scan_kk"), F.col(_BUCKET).alias("_scan_kb"),
         *[_CARRY[kind](F.col(f"_scan_t_{values[name]}")).over(bucket_w)
           .alias(f"_scan_c_{values[name]}") for name, (kind, _) in aggs.items()])
 
-    cond = [F.col(_BUCKET) == F.col("_scan_kb")]
-    cond += [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
+    # the grouping struct compares NULL fields as equal, so NULL keys form
+    # their own group and the join is a plain equi-join on (key, bucket)
+    cond = (F.col(_KEY) == F.col("_scan_kk")) & (F.col(_BUCKET) == F.col("_scan_kb"))
     joined = local.join(carried, on=cond, how="inner")
     out = joined.withColumns({
         name: _combine(kind, F.col(f"_scan_l_{values[name]}"), F.col(f"_scan_c_{values[name]}"))
         for name, (kind, _) in aggs.items()})
-    helper = [c for c in out.columns if c.startswith("_scan_")] + [_BUCKET]
+    helper = [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*helper)
 
 
