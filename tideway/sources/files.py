@@ -59,3 +59,40 @@ def typed_csv(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence
     rows = parsed.where(F.col("_ok")).select(*keep, *[name for name, _ in fields])
     quarantine = parsed.where(~F.col("_ok")).select(*keep, line)
     return rows, quarantine
+
+
+def typed_delimited_lines(lines: DataFrame, line: str, fields: Sequence[tuple[str, str]],
+                          label: str = "", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Parse lines of comma-separated fields, optionally led by a ``label``
+    prefix, into typed columns (empty fields are NULL); malformed lines are
+    returned separately. Text fields keep their spaces."""
+    body = F.col(line)
+    has_label = body.startswith(label) if label else F.lit(True)
+    stripped = F.substring(body, len(label) + 1, 1 << 30) if label else body
+    parts = F.split(stripped, ",", -1)
+    ok = has_label & (F.size(parts) == F.lit(len(fields)))
+    typed = []
+    for i, (name, dtype) in enumerate(fields):
+        raw = F.try_element_at(parts, F.lit(i + 1))
+        value = F.when(raw != F.lit(""), raw if dtype == "string" else raw.try_cast(dtype))
+        if dtype != "string":
+            ok = ok & (raw.isNull() | (raw == F.lit("")) | value.isNotNull())
+        typed.append(value.alias(name))
+    parsed = lines.select(*keep, line, ok.alias("_ok"), *typed)
+    return (parsed.where(F.col("_ok")).select(*keep, *[n for n, _ in fields]),
+            parsed.where(~F.col("_ok")).select(*keep, line))
+
+
+def read_csv_folder(spark, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Scan a folder of headerless CSV files with a declared schema; with
+    ``mode="DROPMALFORMED"`` malformed lines are skipped, with ``FAILFAST``
+    the job stops on the first one."""
+    return spark.read.schema(schema).option("header", "false").option("mode", mode).csv(path)
+
+
+def read_json_folder(spark, path: str, schema: str, lenient: bool = True) -> DataFrame:
+    """Scan a folder of JSON-lines files with a declared (possibly nested)
+    schema. Lenient reading makes missing fields NULL and skips unparsable
+    records; strict reading stops the job on the first bad record."""
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED" if lenient else "FAILFAST") \
+        .json(path)
