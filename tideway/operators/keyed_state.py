@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.operators.count_windows import keyed_ranks
-from tideway.operators.scan import FOLLOWING_EXCLUSIVE, ordered_scan
+from tideway.operators.scan import FOLLOWING_EXCLUSIVE, cut_lineage, ordered_scan
 from tideway.operators.sessions import assign_sessions
 
 
@@ -37,7 +37,7 @@ def history_refresh_on_access(df: DataFrame, key: str, clock_us: Column, order:
 
     Adds ``history_len`` (entries after adding this row) and ``oldest_<seq>``.
     """
-    ranked = keyed_ranks(df, [key], order, bucket, out="_r")
+    ranked = cut_lineage(keyed_ranks(df, [key], order, bucket, out="_r"))
     sess = assign_sessions(ranked, [key], clock_us, order, bucket, ttl_us, split_on_equal=True,
                            carry=F.struct(F.col("_r"), F.col(seq).alias("_seq")), out="_start")
     return sess.withColumn("history_len", F.col("_r") - F.col("_start._r") + 1) \

@@ -71,12 +71,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys = list(keys)
     values = {name: f"_scan_v_{i}" for i, name in enumerate(aggs)}
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    base = df.withColumn(_KEY, group).withColumn(_BUCKET, bucket)
+    # the bucket is never NULL, so no NULL filter is inferred from the join
+    base = df.withColumn(_KEY, group).withColumn(_BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
     base = base.withColumns({values[name]: col for name, (_, col) in aggs.items()})
-    # one shuffle on (key, bucket) feeds both the bucket summaries and the
-    # running aggregate inside buckets (the second use reuses the first's
-    # shuffle output), and the join back needs no further shuffle of rows
-    base = base.repartition(_KEY, _BUCKET)
 
     local_w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
     bucket_w = Window.partitionBy(_KEY).orderBy(_BUCKET)
@@ -113,6 +110,23 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.drop(*helper)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and return a
+    DataFrame that reads it back.
+
+    Operators that chain ordered scans use it between scans, so a scan's
+    two reads of its input do not recompute the scans before it. The
+    checkpoint lives in ``spark.checkpoint.dir`` (a shared folder on a
+    cluster), so it survives the loss of executors.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from tideway.session import shared_dir
+
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def bucket_of(col: Column | str, width: int) -> Column:
     """Bucket number of an integer ordering column: ``floor(col / width)``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.operators.scan import PRECEDING_EXCLUSIVE, ordered_scan
+from tideway.operators.scan import PRECEDING_EXCLUSIVE, cut_lineage, ordered_scan
 
 
 def mark_session_starts(df: DataFrame, keys: Sequence[str], clock: Column, order: Sequence[Column],
@@ -40,7 +40,7 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], clock: Column, order: Se
     the next (a struct led by the clock or the row's rank works).
     """
     carry = clock if carry is None else carry
-    starts = mark_session_starts(df, keys, clock, order, bucket, gap, split_on_equal,
-                                 start="_is_start")
+    starts = cut_lineage(mark_session_starts(df, keys, clock, order, bucket, gap, split_on_equal,
+                                             start="_is_start"))
     return ordered_scan(starts, keys, order, bucket,
                         {out: ("max", F.when(F.col("_is_start"), carry))}).drop("_is_start")

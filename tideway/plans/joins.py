@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tideway.functions.time import utc_date_of_ms
 from tideway.operators.joins import asof_join, not_in_window_anti
+from tideway.operators.scan import cut_lineage
 from tideway.operators.windows import window_start
 from tideway.plans.events import page_events, timed_events, user_sessions
 from tideway.sources.tables import read_table
@@ -213,8 +214,8 @@ def daily_city_activity(spark: SparkSession, root: str, gap_ms: int = 1_800_000)
     events = first_deliveries(page_events(spark, root)).select(
         "event_seq", "guid", "event_time", "arrival_ts")
     profiles = read_table(spark, root, "profile_updates")
-    enriched = profiles_at_arrival(events, profiles, "left") \
-        .withColumn("city", F.trim(F.col("city")))
+    enriched = cut_lineage(profiles_at_arrival(events, profiles, "left")
+                           .withColumn("city", F.trim(F.col("city"))))
     tagged = enriched.transform(lambda df: _sessions_with_city(df, gap_ms))
     sessions = tagged.groupBy("guid", "_first").agg(F.count(F.lit(1)).alias("events"))
     return sessions.groupBy(utc_date_of_ms(F.col("_first.event_time")).alias("day"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideway.operators.lateness import (TOO_LATE, lateness_status, window_firings,
                                         with_slowest_watermark, with_watermark)
-from tideway.operators.scan import time_bucket
+from tideway.operators.scan import cut_lineage, time_bucket
 from tideway.operators.windows import window_start
 from tideway.plans.events import arrival_order, timed_events
 
@@ -36,8 +36,8 @@ def classified_events(events: DataFrame, window_ms: int = WINDOW_MS, delay_ms: i
     """Timed events with ``wm``, ``window_start`` and lateness ``status``."""
     marked = watermarked_events(events, delay_ms).withColumn(
         "window_start", window_start("event_time", window_ms))
-    return marked.withColumn("status", lateness_status(
-        F.col("wm"), F.col("window_start") + F.lit(window_ms), grace_ms))
+    return cut_lineage(marked.withColumn("status", lateness_status(
+        F.col("wm"), F.col("window_start") + F.lit(window_ms), grace_ms)))
 
 
 def watermark_per_row(spark: SparkSession, root: str, delay_ms: int = DELAY_MS) -> DataFrame:
