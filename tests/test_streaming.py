@@ -82,3 +82,34 @@ def test_lake_table_over_restarts(spark, small_dir, scratch_dir):
     df = spark.read.parquet(table).select("event_seq", "guid", "event_id", "page_id",
                                           "event_time", "event_date")
     assert_matches(df, small_dir, streams.EVENTS_TO_LAKE_TABLE_SQL)
+
+
+def test_change_capture_over_restarts(spark, small_dir, scratch_dir):
+    from tideway.plans import cdc
+
+    src, log, ck = (os.path.join(scratch_dir, p) for p in ("src", "log", "ck"))
+    envelopes = read_table(spark, small_dir, "cdc_envelopes")
+    # commit in change_seq order; redeliveries land in later commits than their originals
+    cuts = envelopes.approxQuantile("change_seq", [1 / 3, 2 / 3], 0.0)
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = envelopes
+        if bounds[i] is not None:
+            part = part.where(F.col("change_seq") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("change_seq") <= bounds[i + 1])
+        part.write.mode("append").parquet(src)
+        jobs.apply_changes_stream(table_stream(spark, src, "cdc_envelopes"), log, ck)
+    assert_matches(jobs.current_from_changes(spark, log), small_dir, cdc.CDC_TABLE_CURRENT_SQL)
+
+
+def test_lookup_join_over_batches(spark, small_dir, scratch_dir):
+    from tideway.plans import joins
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    for part in _commit_in_parts(spark, small_dir, src):
+        part.write.mode("append").parquet(src)
+    jobs.lookup_join_stream(table_stream(spark, src, "page_events", max_files_per_trigger=1),
+                            lambda: read_table(spark, small_dir, "profile_updates"), out, ck)
+    got = read_batches(spark, out).select("event_seq", "guid", "page_id", "age", "city")
+    assert_matches(got, small_dir, joins.LOOKUP_JOIN_PROFILES_SQL)

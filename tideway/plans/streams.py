@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideway.sinks import run_folder
 from tideway.streaming import jobs
 from tideway.streaming.runner import table_stream
+from tideway.streaming.sinks import read_batches
 
 
 def ingest_page_events(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +85,25 @@ SELECT guid, min(event_time) AS session_start, max(event_time) + 1800000 AS sess
        count(*) AS events
 FROM s GROUP BY guid, sid
 """
+
+
+def cdc_table_current(spark: SparkSession, root: str) -> DataFrame:
+    """The captured table kept current by a streaming job that applies change
+    envelopes in micro-batches and resumes after its last applied change."""
+    run = run_folder(spark, "cdc_table_current")
+    jobs.apply_changes_stream(table_stream(spark, root, "cdc_envelopes"), f"{run}/log",
+                              f"{run}/checkpoint")
+    return jobs.current_from_changes(spark, f"{run}/log")
+
+
+def lookup_join_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Events enriched, batch by batch, with the profile table re-read as it
+    stands when each batch is processed; events without a profile are dropped."""
+    from tideway.sources.tables import read_table
+
+    run = run_folder(spark, "lookup_join_profiles")
+    jobs.lookup_join_stream(table_stream(spark, root, "page_events"),
+                            lambda: read_table(spark, root, "profile_updates"), f"{run}/out",
+                            f"{run}/checkpoint")
+    out = read_batches(spark, f"{run}/out")
+    return out.select("event_seq", "guid", "page_id", "age", "city")

@@ -59,3 +59,9 @@ def write_topic(messages: DataFrame, topic: str, path: str | None = None,
         if not path:
             raise ValueError("either bootstrap_servers or a topic folder path is required")
         out.write.mode("append").parquet(path)
+
+
+def insert_select(query: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Feed a query's rows into an existing catalog table, matching columns by
+    position (``INSERT INTO table SELECT ...``)."""
+    query.write.insertInto(table, overwrite=overwrite)
