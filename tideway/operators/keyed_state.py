@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.operators.count_windows import keyed_ranks
 from tideway.operators.scan import FOLLOWING_EXCLUSIVE, cut_lineage, ordered_scan
-from tideway.operators.sessions import assign_sessions
+from tideway.operators.sessions import mark_session_starts
 
 
 def repeats(df: DataFrame, payload: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -37,11 +36,16 @@ def history_refresh_on_access(df: DataFrame, key: str, clock_us: Column, order:
 
     Adds ``history_len`` (entries after adding this row) and ``oldest_<seq>``.
     """
-    ranked = cut_lineage(keyed_ranks(df, [key], order, bucket, out="_r"))
-    sess = assign_sessions(ranked, [key], clock_us, order, bucket, ttl_us, split_on_equal=True,
-                           carry=F.struct(F.col("_r"), F.col(seq).alias("_seq")), out="_start")
-    return sess.withColumn("history_len", F.col("_r") - F.col("_start._r") + 1) \
-        .withColumn(f"oldest_{seq}", F.col("_start._seq")).drop("_r", "_start")
+    # one scan gives the gap to the previous row and the row's rank, a
+    # second carries (rank, seq) of the latest session start to every row
+    starts = cut_lineage(mark_session_starts(
+        df, [key], clock_us, order, bucket, ttl_us, split_on_equal=True, start="_is_start",
+        earlier={"_before": ("count", F.lit(1))}))
+    rank = F.col("_before") + 1
+    sess = ordered_scan(starts, [key], order, bucket, {"_start": (
+        "max", F.when(F.col("_is_start"), F.struct(rank.alias("_r"), F.col(seq).alias("_seq"))))})
+    return sess.withColumn("history_len", (rank - F.col("_start._r") + 1).cast("bigint")) \
+        .withColumn(f"oldest_{seq}", F.col("_start._seq")).drop("_before", "_is_start", "_start")
 
 
 def history_expire_after_write(df: DataFrame, key: str, clock_us: Column, seq: str,

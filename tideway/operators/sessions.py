@@ -8,7 +8,7 @@ Both the previous value and the session's start are ordered scans (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,15 @@ from tideway.operators.scan import PRECEDING_EXCLUSIVE, cut_lineage, ordered_sca
 
 def mark_session_starts(df: DataFrame, keys: Sequence[str], clock: Column, order: Sequence[Column],
                         bucket: Column, gap: int, split_on_equal: bool = False,
-                        prev: str = "_prev_clock", start: str = "is_start") -> DataFrame:
+                        prev: str = "_prev_clock", start: str = "is_start",
+                        earlier: Mapping[str, tuple[str, Column]] | None = None) -> DataFrame:
     """Add ``start`` (boolean) marking the first row of each session.
 
     ``clock`` is numeric and non-decreasing along ``order``; the previous
-    row's clock is then the largest clock of the earlier rows.
+    row's clock is then the largest clock of the earlier rows. ``earlier``
+    adds more aggregates over the earlier rows of the key in the same scan.
     """
-    with_prev = ordered_scan(df, keys, order, bucket, {prev: ("max", clock)},
+    with_prev = ordered_scan(df, keys, order, bucket, {prev: ("max", clock), **(earlier or {})},
                              frame=PRECEDING_EXCLUSIVE)
     gap_col = clock - F.col(prev)
     opens = (gap_col >= F.lit(gap)) if split_on_equal else (gap_col > F.lit(gap))
