@@ -42,7 +42,10 @@ def typed_csv(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence
     (rows, quarantine); the quarantine keeps the ``keep`` columns and the
     raw line.
     """
-    parts = csv_fields(F.col(line))
+    # the split runs once per line: the one-element explode keeps the
+    # optimizer from copying the split into every field and the filter
+    lines = lines.select(*keep, line, F.explode(F.array(csv_fields(F.col(line)))).alias("_parts"))
+    parts = F.col("_parts")
     typed = []
     ok = F.size(parts) == F.lit(len(fields))
     for i, (name, dtype) in enumerate(fields):
@@ -67,10 +70,12 @@ def typed_delimited_lines(lines: DataFrame, line: str, fields: Sequence[tuple[st
     prefix, into typed columns (empty fields are NULL); malformed lines are
     returned separately. Text fields keep their spaces."""
     body = F.col(line)
-    has_label = body.startswith(label) if label else F.lit(True)
     stripped = F.substring(body, len(label) + 1, 1 << 30) if label else body
-    parts = F.split(stripped, ",", -1)
-    ok = has_label & (F.size(parts) == F.lit(len(fields)))
+    # split once per line (see typed_csv)
+    lines = lines.select(*keep, line, F.explode(F.array(F.split(stripped, ",", -1))).alias("_parts"))
+    parts = F.col("_parts")
+    ok = F.col(line).startswith(label) if label else F.lit(True)
+    ok = ok & (F.size(parts) == F.lit(len(fields)))
     typed = []
     for i, (name, dtype) in enumerate(fields):
         raw = F.try_element_at(parts, F.lit(i + 1))
