@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.sources.files import typed_csv
-from tideway.sources.messages import parse_json_object
+from tideway.sources.messages import is_json_object, with_parsed_json
 from tideway.sources.tables import read_table
 
 PEOPLE_CSV_FIELDS = [("id", "bigint"), ("name", "string"), ("age", "int"), ("gender", "string")]
@@ -47,16 +47,19 @@ def people_table_schema(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "pos int, col_name string, data_type string, computed boolean")
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "person_docs")
+def _parsed_docs(spark: SparkSession, root: str, fields_ddl: str) -> DataFrame:
+    """Person documents that parse as one JSON object, parsed into ``_doc``."""
+    docs = with_parsed_json(read_table(spark, root, "person_docs"), "doc", fields_ddl, "_doc")
+    return docs.where(is_json_object(F.col("_doc")))
 
 
 def read_person_docs_map(spark: SparkSession, root: str) -> DataFrame:
     """Person documents with the name object read as a string map: nick,
     height (as text) and the number of keys."""
-    parsed, ok = parse_json_object(F.col("doc"), "id BIGINT, name MAP<STRING, STRING>")
+    docs = _parsed_docs(spark, root, "id BIGINT, name MAP<STRING, STRING>")
+    parsed = F.col("_doc")
     name = parsed.getField("name")
-    return _docs(spark, root).where(ok).select(
+    return docs.select(
         "line_no", parsed.getField("id").alias("id"),
         F.try_element_at(name, F.lit("nick")).alias("nick"),
         F.try_element_at(name, F.lit("height")).alias("height"),
@@ -67,11 +70,12 @@ def read_person_docs_map(spark: SparkSession, root: str) -> DataFrame:
 def read_person_docs_struct(spark: SparkSession, root: str) -> DataFrame:
     """Person documents with the name object as a typed record; height is an
     integer given as a JSON number or a quoted string of digits."""
-    parsed, ok = parse_json_object(
-        F.col("doc"), "id BIGINT, name STRUCT<nick: STRING, formal: STRING, height: STRING>")
+    docs = _parsed_docs(spark, root,
+                        "id BIGINT, name STRUCT<nick: STRING, formal: STRING, height: STRING>")
+    parsed = F.col("_doc")
     name = parsed.getField("name")
     height = name.getField("height")
-    return _docs(spark, root).where(ok).select(
+    return docs.select(
         "line_no", parsed.getField("id").alias("id"), name.getField("nick").alias("nick"),
         name.getField("formal").alias("formal"),
         F.when(height.rlike("^[+-]?[0-9]+$"), height.try_cast("int")).alias("height"))
@@ -80,11 +84,12 @@ def read_person_docs_struct(spark: SparkSession, root: str) -> DataFrame:
 def read_person_docs_friends(spark: SparkSession, root: str) -> DataFrame:
     """Person documents' friends array: its length and the first friend's name
     and address (array positions count from one)."""
-    parsed, ok = parse_json_object(
-        F.col("doc"), "id BIGINT, friends ARRAY<STRUCT<name: STRING, info: MAP<STRING, STRING>>>")
+    docs = _parsed_docs(spark, root,
+                        "id BIGINT, friends ARRAY<STRUCT<name: STRING, info: MAP<STRING, STRING>>>")
+    parsed = F.col("_doc")
     friends = parsed.getField("friends")
     first = F.try_element_at(friends, F.lit(1))
-    return _docs(spark, root).where(ok).select(
+    return docs.select(
         "line_no", parsed.getField("id").alias("id"),
         F.when(friends.isNotNull(), F.size(friends)).cast("int").alias("n_friends"),
         first.getField("name").alias("first_name"),
