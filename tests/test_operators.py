@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tideway.operators.count_windows import keyed_ranks, sliding_count_windows, tumbling_count_windows
@@ -224,3 +226,19 @@ def test_following_frame_gives_next_row(spark):
                        frame=FOLLOWING_EXCLUSIVE)
     assert {(r.k, r.t): r.nxt for r in got.collect()} == {("a", 1): 5, ("a", 5): 9,
                                                           ("a", 9): None, ("b", 2): None}
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-3, 3)),
+                     min_size=1, max_size=40),
+       width=st.integers(1, 12))
+def test_running_sum_ignores_bucket_width(spark, rows, width):
+    data = [(k, i, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key string, seq bigint, v int")
+    got = ordered_scan(df, ["key"], [F.col("seq")], bucket_of("seq", width),
+                       {"s": ("sum", F.col("v")), "n": ("count", F.lit(1))})
+    result = {r.seq: (r.s, r.n) for r in got.collect()}
+    sums = _brute_scan(data, "sum", "inclusive")
+    counts = _brute_scan([(k, s, 1) for k, s, _ in data], "count", "inclusive")
+    assert result == {s: (sums[(k, s)], counts[(k, s)]) for k, s, _ in data}
