@@ -113,3 +113,30 @@ def test_lookup_join_over_batches(spark, small_dir, scratch_dir):
                             lambda: read_table(spark, small_dir, "profile_updates"), out, ck)
     got = read_batches(spark, out).select("event_seq", "guid", "page_id", "age", "city")
     assert_matches(got, small_dir, joins.LOOKUP_JOIN_PROFILES_SQL)
+
+
+def test_inactivity_alerts_with_state_and_timers(spark, small_dir, scratch_dir):
+    from tideway.plans import events as event_jobs
+    from tideway.streaming.stateful import inactivity_alerts_stream
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    log = read_table(spark, small_dir, "page_events")
+    for part in _commit_in_parts(spark, small_dir, src):
+        part.write.mode("append").parquet(src)
+    # made-up end-of-input row: one far-future arrival moves the watermark
+    # past every pending timer (its own user gets no alert before it)
+    end = log.agg(F.max("arrival_ts").alias("t")).select(
+        F.lit(-1).cast("bigint").alias("event_seq"), F.lit(-1).cast("bigint").alias("guid"),
+        F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("bigint").alias("event_time"),
+        F.lit(None).cast("string").alias("page_id"),
+        (F.col("t") + F.expr("INTERVAL 2 DAYS")).alias("arrival_ts"),
+        F.lit(0).alias("src_partition"), F.lit(0).cast("bigint").alias("src_offset"))
+    end.write.mode("append").parquet(src)
+    inactivity_alerts_stream(table_stream(spark, src, "page_events", max_files_per_trigger=1),
+                             out, ck)
+    # a further run moves nothing but lets the last timers fire
+    inactivity_alerts_stream(table_stream(spark, src, "page_events"), out, ck)
+    got = {(r.guid, r.last_seen) for r in spark.read.parquet(out).collect()}
+    want = {(r.guid, r.last_seen) for r in
+            event_jobs.inactivity_alerts(spark, small_dir).collect()}
+    assert got == want
