@@ -12,22 +12,25 @@ from tideway.operators.count_windows import global_ranks, sliding_count_windows
 from tideway.operators.ranking import top_n
 from tideway.operators.scan import bucket_of, ordered_scan
 from tideway.operators.windows import window_start
+from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
-# bids per bucket of the arrival order in running scans
-BID_BUCKET = 1 << 16
-
 
 def _bids(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bids")
 
 
+def _bid_bucket(spark: SparkSession):
+    """Buckets of the arrival order (bid_id ranges) for running scans."""
+    return bucket_of("bid_id", scan_width(spark, "sequenceRows"))
+
+
 def running_price_per_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Per bid, the supplier's running total of prices; other fields keep the
     supplier's first bid, as a keyed running sum does."""
     bids = _bids(spark, root).where(F.col("supplier_id").isNotNull())
     scanned = ordered_scan(
-        bids, ["supplier_id"], [F.col("bid_id")], bucket_of("bid_id", BID_BUCKET),
+        bids, ["supplier_id"], [F.col("bid_id")], _bid_bucket(spark),
         {"_total": ("sum", F.col("price")),
          "_first": ("min", F.struct(F.col("bid_id"), F.col("item")))})
     return scanned.select("bid_id", "supplier_id",
@@ -48,7 +51,7 @@ def running_cheapest_bid(spark: SparkSession, root: str) -> DataFrame:
     """Per bid, the whole row of the supplier's cheapest bid so far (earliest on ties)."""
     bids = _bids(spark, root).where(F.col("supplier_id").isNotNull() & F.col("price").isNotNull())
     scanned = ordered_scan(
-        bids, ["supplier_id"], [F.col("bid_id")], bucket_of("bid_id", BID_BUCKET),
+        bids, ["supplier_id"], [F.col("bid_id")], _bid_bucket(spark),
         {"_min": ("min", F.struct(F.col("price"), F.col("bid_id"), F.col("item")))})
     return scanned.select("bid_id", "supplier_id", F.col("_min.bid_id").alias("min_bid_id"),
                           F.col("_min.price").alias("min_price"),
@@ -119,7 +122,7 @@ def count_windows_global(spark: SparkSession, root: str, size: int = 1000) -> Da
     """Sums over every ``size`` consecutive bids in bid_id order; the
     incomplete tail is not emitted."""
     ranked = global_ranks(_bids(spark, root).select("bid_id", "price"), F.col("bid_id"),
-                          bucket_of("bid_id", BID_BUCKET))
+                          _bid_bucket(spark))
     groups = ranked.groupBy(((F.col("_r") - 1) / size).cast("bigint").alias("_w")).agg(
         F.min("bid_id").alias("first_bid_id"), F.max("bid_id").alias("last_bid_id"),
         F.count(F.lit(1)).alias("bids"), F.sum("price").alias("total_price"),
@@ -141,7 +144,7 @@ def count_slide_global(spark: SparkSession, root: str, size: int = 1000,
                        slide: int = 500) -> DataFrame:
     """Every ``slide`` bids, the maximum price over the last ``size`` bids."""
     ranked = global_ranks(_bids(spark, root).select("bid_id", "price"), F.col("bid_id"),
-                          bucket_of("bid_id", BID_BUCKET))
+                          _bid_bucket(spark))
     fired = sliding_count_windows(ranked, [], "_r", size, slide, {
         "last_bid_id": F.max("bid_id"), "bids": F.count(F.lit(1)),
         "max_price": F.max("price")})

@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from tideway.operators.count_windows import keyed_ranks, sliding_count_windows, tumbling_count_windows
 from tideway.operators.delta import delta_segments
 from tideway.operators.scan import bucket_of, ordered_scan
+from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
-# minutes per bucket of a car's running scans
-MINUTE_BUCKET = 1440
-
 
 def _cars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "car_positions")
 
 
-def _minute_bucket():
-    return bucket_of("minute", MINUTE_BUCKET)
+def _minute_bucket(spark: SparkSession):
+    return bucket_of("minute", scan_width(spark, "carMinutes"))
 
 
 def running_max_speed(spark: SparkSession, root: str) -> DataFrame:
     """Per reading, the car's highest speed so far (NULL until one is seen)."""
     cars = _cars(spark, root).select("car", "minute", "speed")
-    return ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(),
+    return ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(spark),
                         {"max_speed": ("max", F.col("speed"))}).select("car", "minute", "max_speed")
 
 
@@ -44,7 +42,7 @@ SELECT car, minute, max(speed) OVER (PARTITION BY car ORDER BY minute
 def running_speed_sum(spark: SparkSession, root: str) -> DataFrame:
     """Per reading with a speed, the car's fold of speeds by addition so far."""
     cars = _cars(spark, root).where(F.col("speed").isNotNull()).select("car", "minute", "speed")
-    return ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(),
+    return ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(spark),
                         {"speed_sum": ("sum", F.col("speed").cast("bigint"))}) \
         .select("car", "minute", F.col("speed_sum").cast("bigint"))
 
@@ -60,7 +58,7 @@ def running_avg_speed(spark: SparkSession, root: str) -> DataFrame:
     """Per reading with a speed, the running integer mean from a (sum, count)
     accumulator, truncated toward zero."""
     cars = _cars(spark, root).where(F.col("speed").isNotNull()).select("car", "minute", "speed")
-    scanned = ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(),
+    scanned = ordered_scan(cars, ["car"], [F.col("minute")], _minute_bucket(spark),
                            {"_sum": ("sum", F.col("speed").cast("bigint")),
                             "_n": ("count", F.lit(1))})
     return scanned.select("car", "minute",
@@ -79,7 +77,7 @@ SELECT car, minute, CAST(trunc(s / n) AS BIGINT) AS avg_speed FROM (
 def count_windows_per_car(spark: SparkSession, root: str, size: int = 5) -> DataFrame:
     """Every ``size`` readings of a car: top speed and distance covered."""
     ranked = keyed_ranks(_cars(spark, root).select("car", "minute", "position", "speed"),
-                         ["car"], F.col("minute"), _minute_bucket())
+                         ["car"], F.col("minute"), _minute_bucket(spark))
     groups = tumbling_count_windows(ranked, ["car"], "_r", size, {
         "first_minute": F.min("minute"), "last_minute": F.max("minute"),
         "max_speed": F.max("speed"),
@@ -103,7 +101,7 @@ def count_slide_per_car(spark: SparkSession, root: str, size: int = 5,
                         slide: int = 2) -> DataFrame:
     """Every ``slide``-th reading of a car, the mean speed over its last ``size``."""
     ranked = keyed_ranks(_cars(spark, root).select("car", "minute", "speed"),
-                         ["car"], F.col("minute"), _minute_bucket())
+                         ["car"], F.col("minute"), _minute_bucket(spark))
     fired = sliding_count_windows(ranked, ["car"], "_r", size, slide, {
         "minute": F.max("minute"), "readings": F.count(F.lit(1)),
         "avg_speed": F.avg("speed")})

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tideway.functions.time import clock_text, epoch_ms_to_timestamp
 from tideway.operators.keyed_state import (history_expire_after_write, history_refresh_on_access,
                                            inactivity_timeouts, repeats)
-from tideway.operators.scan import time_bucket
+from tideway.operators.scan import bucket_of, time_bucket
 from tideway.operators.sessions import assign_sessions
 from tideway.operators.windows import cumulate_counts, hop_counts, window_start
+from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -136,10 +137,10 @@ FROM w JOIN r ON r.p = w.p AND r.event_time < w.e GROUP BY 1, 2
 def user_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Tag each timed event with ``session_start``, the event time of the
     first row of its user session (a new session after a gap above ``gap_ms``)."""
+    width = scan_width(events.sparkSession, "userEventMillis")
     return assign_sessions(events, ["guid"], F.col("event_time"),
                            [F.col("event_time"), F.col("event_seq")],
-                           F.floor(F.col("event_time") / F.lit(HOUR_MS)).cast("bigint"), gap_ms,
-                           out="session_start")
+                           bucket_of("event_time", width), gap_ms, out="session_start")
 
 
 def sessions_per_user(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
@@ -169,7 +170,7 @@ def sessions_global(spark: SparkSession, root: str, gap_ms: int = 10_000) -> Dat
     events = timed_events(spark, root).select("event_seq", "guid", "event_time")
     tagged = assign_sessions(events, [], F.col("event_time"),
                              [F.col("event_time"), F.col("event_seq")],
-                             F.floor(F.col("event_time") / F.lit(MINUTE_MS)).cast("bigint"),
+                             bucket_of("event_time", scan_width(spark, "eventMillis")),
                              gap_ms, out="session_start")
     return tagged.groupBy("session_start").agg(
         (F.max("event_time") + gap_ms).alias("session_end"), F.count(F.lit(1)).alias("events"),
@@ -347,7 +348,7 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     events = page_events(spark, root).select("event_seq", "guid", "event_id", "event_time",
                                              "page_id", "arrival_ts")
     numbered = repeats(events, ["guid", "event_id", "event_time", "page_id"], arrival_order(),
-                       time_bucket("arrival_ts", 3600), "event_seq")
+                       time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")), "event_seq")
     return numbered.where(F.col("copy_no") > 1).select("event_seq", "first_event_seq", "copy_no") \
         .withColumnRenamed("first_event_seq", "first_seq")
 
@@ -369,7 +370,7 @@ def ttl_history_refresh(spark: SparkSession, root: str, ttl_s: int = 600) -> Dat
     access; every event reads and writes it."""
     events = page_events(spark, root).select("event_seq", "guid", "arrival_ts")
     out = history_refresh_on_access(events, "guid", F.unix_micros("arrival_ts"), arrival_order(),
-                                    time_bucket("arrival_ts", 3600), ttl_s * SECOND_US,
+                                    time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")), ttl_s * SECOND_US,
                                     "event_seq")
     return out.select("event_seq", "guid", F.col("history_len").cast("bigint"),
                       F.col("oldest_event_seq").alias("oldest_seq"))
@@ -411,7 +412,7 @@ def inactivity_alerts(spark: SparkSession, root: str, timeout_s: int = 1800) ->
     """One alert whenever a user has been silent for ``timeout_s`` seconds."""
     events = page_events(spark, root).select("event_seq", "guid", "arrival_ts")
     quiet = inactivity_timeouts(events, "guid", F.unix_micros("arrival_ts"), arrival_order(),
-                                time_bucket("arrival_ts", 3600), timeout_s * SECOND_US)
+                                time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")), timeout_s * SECOND_US)
     return quiet.select("guid", F.col("arrival_ts").alias("last_seen"),
                         (F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(timeout_s)))
                         .alias("alert_at"))

@@ -13,11 +13,10 @@ from tideway.operators.joins import asof_join, not_in_window_anti
 from tideway.operators.scan import cut_lineage
 from tideway.operators.windows import window_start
 from tideway.plans.events import page_events, timed_events, user_sessions
+from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
 WINDOW_MS = 60_000
-HOUR_US = 3_600_000_000
-DAY_MS = 86_400_000
 
 
 def _join_sides(spark: SparkSession, root: str, size_ms: int = WINDOW_MS):
@@ -111,9 +110,10 @@ def profiles_at_arrival(events: DataFrame, profiles: DataFrame, how: str) -> Dat
     """Attach to each event the user's latest profile version with
     ``updated_at <= arrival_ts`` (ties by update_seq); adds age, city and
     ``has_profile``."""
+    width_us = scan_width(events.sparkSession, "userArrivalSeconds") * 1_000_000
     return asof_join(events, profiles, ["guid"], F.unix_micros("arrival_ts"),
                      F.unix_micros("updated_at"), F.col("update_seq"), ["age", "city"],
-                     F.col("event_seq"), HOUR_US, how=how, found="has_profile")
+                     F.col("event_seq"), width_us, how=how, found="has_profile")
 
 
 def lookup_join_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +157,8 @@ def converted_orders(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "fx_orders")
     rates = read_table(spark, root, "fx_rates")
     joined = asof_join(orders, rates, ["currency"], F.col("order_time"), F.col("version_time"),
-                       F.col("version_id"), ["rate", "version_id"], F.col("order_id"), DAY_MS,
+                       F.col("version_id"), ["rate", "version_id"], F.col("order_id"),
+                       scan_width(spark, "versionMillis"),
                        how="inner")
     return joined.withColumn("amount", F.col("price") * F.col("rate"))
 
@@ -229,7 +230,9 @@ def _sessions_with_city(df: DataFrame, gap_ms: int) -> DataFrame:
 
     return assign_sessions(df, ["guid"], F.col("event_time"),
                            [F.col("event_time"), F.col("event_seq")],
-                           F.floor(F.col("event_time") / F.lit(3_600_000)).cast("bigint"), gap_ms,
+                           F.floor(F.col("event_time") / F.lit(
+                               scan_width(df.sparkSession, "userEventMillis"))).cast("bigint"),
+                           gap_ms,
                            carry=F.struct("event_time", "event_seq", "city"), out="_first")
 
 

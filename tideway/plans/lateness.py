@@ -16,19 +16,21 @@ from tideway.operators.lateness import (TOO_LATE, lateness_status, window_firing
 from tideway.operators.scan import cut_lineage, time_bucket
 from tideway.operators.windows import window_start
 from tideway.plans.events import arrival_order, timed_events
+from tideway.session import scan_width
 
 DELAY_MS = 10_000
 WINDOW_MS = 60_000
 GRACE_MS = 60_000
 
 
-def _arrival_bucket():
-    return time_bucket("arrival_ts", 60)
+def _arrival_bucket(spark: SparkSession):
+    return time_bucket("arrival_ts", scan_width(spark, "arrivalSeconds"))
 
 
 def watermarked_events(events: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Timed events with the watermark each met on arrival."""
-    return with_watermark(events, "event_time", arrival_order(), _arrival_bucket(), delay_ms)
+    return with_watermark(events, "event_time", arrival_order(), _arrival_bucket(events.sparkSession),
+                          delay_ms)
 
 
 def classified_events(events: DataFrame, window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
@@ -60,7 +62,7 @@ def watermark_slowest_partition(spark: SparkSession, root: str,
     events = timed_events(spark, root).select("event_seq", "event_time", "arrival_ts",
                                               "src_partition")
     return with_slowest_watermark(events, "event_time", "src_partition", arrival_order(),
-                                  _arrival_bucket(), delay_ms) \
+                                  _arrival_bucket(spark), delay_ms) \
         .select("event_seq", "src_partition", "wm")
 
 
@@ -87,7 +89,7 @@ def late_window_firings(spark: SparkSession, root: str) -> DataFrame:
     events = timed_events(spark, root).select("event_seq", "guid", "event_time", "arrival_ts")
     classified = classified_events(events)
     return window_firings(classified, ["guid", "window_start"], arrival_order(),
-                          time_bucket("arrival_ts", 60))
+                          time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")))
 
 
 LATE_WINDOW_FIRINGS_SQL = """

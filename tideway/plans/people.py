@@ -15,11 +15,9 @@ from tideway.functions.udfs import call, register_first_char
 from tideway.operators.changelog import count_changelog
 from tideway.operators.ranking import top_n
 from tideway.operators.scan import bucket_of, ordered_scan
+from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
-# rows of one bucket of ids in the running word count
-ID_BUCKET = 1 << 16
-
 
 def _people(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "people")
@@ -64,7 +62,7 @@ GROUP BY word
 def tag_word_running_count(spark: SparkSession, root: str) -> DataFrame:
     """For each tag word occurrence in (id, pos) order, the word's count so far."""
     words = tag_words(_people(spark, root))
-    return ordered_scan(words, ["word"], [F.col("id"), F.col("pos")], bucket_of("id", ID_BUCKET),
+    return ordered_scan(words, ["word"], [F.col("id"), F.col("pos")], bucket_of("id", scan_width(spark, "sequenceRows")),
                         {"cnt": ("count", F.lit(1))}) \
         .select("id", "pos", "word", F.col("cnt").cast("bigint").alias("cnt"))
 
@@ -174,7 +172,7 @@ SELECT id, name, age, CAST(age + 10 AS INTEGER) AS age_exp, gender FROM people
 def gender_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Per-gender counts as a changelog, reading people in id order."""
     people = _people(spark, root).select("id", "gender")
-    return count_changelog(people, ["gender"], [F.col("id")], bucket_of("id", ID_BUCKET), "id") \
+    return count_changelog(people, ["gender"], [F.col("id")], bucket_of("id", scan_width(spark, "sequenceRows")), "id") \
         .select("id", "ord", "op", "gender", "cnt")
 
 

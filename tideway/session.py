@@ -51,3 +51,25 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
+
+
+# Default widths of the buckets ordered scans cut each key into. A bucket
+# holds the rows of one key in one width of its ordering column, so the
+# width bounds the rows one window partition sorts: set
+# ``tideway.scan.<name>`` so that the hottest key's rows per bucket fit a
+# task comfortably (for time buckets: target rows / peak rows per second).
+SCAN_WIDTHS = {
+    "arrivalSeconds": 60,          # global scans in arrival order
+    "userArrivalSeconds": 3600,    # per-user scans in arrival order
+    "eventMillis": 60_000,         # global scans in event-time order
+    "userEventMillis": 3_600_000,  # per-user scans in event-time order
+    "sequenceRows": 1 << 16,       # scans ordered by a dense sequence number
+    "carMinutes": 1440,            # per-vehicle scans in minute order
+    "versionMillis": 86_400_000,   # as-of joins to slowly changing versions
+}
+
+
+def scan_width(spark: SparkSession, name: str) -> int:
+    """Bucket width ``name`` for ordered scans, from ``tideway.scan.<name>``."""
+    value = spark.conf.get(f"tideway.scan.{name}", None)
+    return int(value) if value else SCAN_WIDTHS[name]
