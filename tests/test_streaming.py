@@ -140,3 +140,27 @@ def test_inactivity_alerts_with_state_and_timers(spark, small_dir, scratch_dir):
     want = {(r.guid, r.last_seen) for r in
             event_jobs.inactivity_alerts(spark, small_dir).collect()}
     assert got == want
+
+
+def test_count_changelog_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tideway.plans import people
+    from tideway.streaming.stateful import count_changelog_stream
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    rows = read_table(spark, small_dir, "people")
+    cuts = rows.approxQuantile("id", [0.5], 0.0)
+    for part in (rows.where(F.col("id") <= cuts[0]), rows.where(F.col("id") > cuts[0])):
+        part.write.mode("append").parquet(src)
+        count_changelog_stream(table_stream(spark, src, "people"), out, ck)
+    assert_matches(spark.read.parquet(out), small_dir, people.GENDER_COUNT_CHANGELOG_SQL)
+
+
+def test_duplicates_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tideway.plans import events as event_jobs
+    from tideway.streaming.stateful import duplicates_stream
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    for part in _commit_in_parts(spark, small_dir, src):
+        part.write.mode("append").parquet(src)
+        duplicates_stream(table_stream(spark, src, "page_events"), out, ck)
+    assert_matches(spark.read.parquet(out), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)

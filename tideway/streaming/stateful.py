@@ -66,3 +66,69 @@ def inactivity_alerts_stream(events: DataFrame, out_path: str, checkpoint: str,
                                      GroupStateTimeout.EventTimeTimeout))
     writer = keyed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer, path=out_path)
+
+
+# ---------------------------------------------------------------- count changelog
+
+CHANGELOG_SCHEMA = "id bigint, ord int, op string, gender string, cnt bigint"
+
+
+def _count_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    count = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    k = count + pd.Series(range(1, len(pdf) + 1), index=pdf.index)
+    first = pdf[k == 1]
+    later = pdf[k > 1]
+    later_k = k[k > 1]
+    out = pd.concat([
+        pd.DataFrame({"id": first["id"], "ord": 1, "op": "+I", "cnt": 1}),
+        pd.DataFrame({"id": later["id"], "ord": 1, "op": "-U", "cnt": later_k - 1}),
+        pd.DataFrame({"id": later["id"], "ord": 2, "op": "+U", "cnt": later_k}),
+    ], ignore_index=True)
+    out["gender"] = key[0]
+    state.update((count + len(pdf),))
+    yield out[["id", "ord", "op", "gender", "cnt"]].astype({"ord": "int32", "cnt": "int64"})
+
+
+def count_changelog_stream(people: DataFrame, out_path: str, checkpoint: str):
+    """Per-gender counts of an append-only stream of people as a changelog:
+    ``+I`` for a group's first row, then a ``-U``/``+U`` pair per row. The
+    count per group lives in the state store; rows arrive in id order."""
+    changes = people.select("id", "gender").groupBy("gender").applyInPandasWithState(
+        _count_changes, CHANGELOG_SCHEMA, "cnt bigint", "append", GroupStateTimeout.NoTimeout)
+    writer = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return run_until_caught_up(writer, path=out_path)
+
+
+# ---------------------------------------------------------------- duplicates
+
+REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint"
+PAYLOAD = ["guid", "event_id", "event_time", "page_id"]
+
+
+def _repeats(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen, first = state.get if state.exists else (0, None)
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_us", "event_seq"],
+                                                                  kind="stable")
+    seqs = pdf["event_seq"].tolist()
+    if first is None:
+        first = seqs[0]
+    copy_no = pd.Series(range(seen + 1, seen + len(seqs) + 1), dtype="int64")
+    state.update((seen + len(seqs), first))
+    out = pd.DataFrame({"event_seq": seqs, "first_seq": first, "copy_no": copy_no})
+    yield out[out["copy_no"] > 1].astype({"first_seq": "int64"})
+
+
+def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str):
+    """Emit only repeats of an event payload: per payload the state keeps
+    how many copies were seen and the first copy's event_seq."""
+    from pyspark.sql import functions as F
+
+    # the payload key goes through a struct so that NULL fields group together
+    keyed = events.select("event_seq", F.unix_micros("arrival_ts").alias("arrival_us"),
+                          F.struct(*PAYLOAD).alias("payload"))
+    repeats = keyed.groupBy("payload").applyInPandasWithState(
+        _repeats, REPEAT_SCHEMA, "seen bigint, first_seq bigint", "append",
+        GroupStateTimeout.NoTimeout)
+    writer = repeats.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return run_until_caught_up(writer, path=out_path)
