@@ -1,10 +1,16 @@
-"""Time conversions between epoch milliseconds, timestamps and text."""
+"""Time conversions between epoch milliseconds, timestamps and text.
+
+Dates and clock text are computed from the epoch value itself, so they
+are UTC whatever the session time zone is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MS = 86_400_000
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -19,6 +25,14 @@ def timestamp_to_epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_c(ts))
 
 
+def utc_clock_text(ms: Column | str) -> Column:
+    """24-hour ``HH:mm:ss`` UTC clock text of an epoch-millisecond value."""
+    second_of_day = F.floor(F.pmod(_c(ms), F.lit(DAY_MS)) / 1000).cast("int")
+    return F.when(_c(ms).isNotNull(), F.format_string(
+        "%02d:%02d:%02d", (second_of_day / 3600).cast("int"),
+        F.pmod((second_of_day / 60).cast("int"), F.lit(60)), F.pmod(second_of_day, F.lit(60))))
+
+
 def clock_text(ts: Column | str) -> Column:
     """24-hour ``HH:mm:ss`` text of a timestamp in the session time zone."""
     return F.date_format(_c(ts), "HH:mm:ss")
@@ -26,4 +40,4 @@ def clock_text(ts: Column | str) -> Column:
 
 def utc_date_of_ms(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.to_date(F.timestamp_millis(_c(ms)))
+    return F.date_from_unix_date(F.floor(_c(ms) / F.lit(DAY_MS)).cast("int"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.functions.time import clock_text, epoch_ms_to_timestamp
+from tideway.functions.time import epoch_ms_to_timestamp, utc_clock_text
 from tideway.operators.keyed_state import (history_expire_after_write, history_refresh_on_access,
                                            inactivity_timeouts, repeats)
 from tideway.operators.scan import bucket_of, time_bucket
@@ -274,7 +274,7 @@ def event_time_fields(spark: SparkSession, root: str) -> DataFrame:
     HH:mm:ss clock text, minute of the day and a ``guid@clock`` label."""
     events = page_events(spark, root)
     ts = epoch_ms_to_timestamp("event_time")
-    clock = clock_text(ts)
+    clock = utc_clock_text("event_time")
     return events.select(
         "event_seq", ts.alias("event_ts"), (ts - F.expr("INTERVAL '0.001' SECOND")).alias("wm_ts"),
         clock.alias("clock"),
