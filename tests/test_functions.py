@@ -107,3 +107,20 @@ def test_cdc_fold_equals_current_table(spark):
     assert changes.count() == 6
     got = {tuple(r) for r in current_rows(changes).collect()}
     assert got == {(1, "b", 3), (2, "again", 6)}
+
+
+def test_declared_stream_view_carries_watermark(spark, small_dir):
+    from tideway.sources.tables import declare_table
+    from tideway.streaming.runner import table_stream
+
+    stream = declare_table(table_stream(spark, small_dir, "page_events"),
+                           computed={"event_ts": "timestamp_millis(event_time)"},
+                           event_time="event_ts", watermark_delay="10 seconds",
+                           view="page_events_declared")
+    assert stream.isStreaming
+    windowed = spark.sql("SELECT window(event_ts, '1 minute') AS w, count(*) AS n "
+                         "FROM page_events_declared GROUP BY window(event_ts, '1 minute')")
+    assert windowed.isStreaming
+    # a watermark on the view lets append mode close windows
+    plan = windowed._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" in plan

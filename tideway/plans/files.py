@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideway.sources.files import typed_csv
 from tideway.sources.messages import is_json_object, with_parsed_json
-from tideway.sources.tables import read_table
+from tideway.sources.tables import declare_table, describe_columns, read_table
 
 PEOPLE_CSV_FIELDS = [("id", "bigint"), ("name", "string"), ("age", "int"), ("gender", "string")]
 
@@ -28,23 +28,23 @@ def read_people_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def people_table(lines: DataFrame) -> DataFrame:
+PEOPLE_COMPUTED = {"age_exp": "CAST(age + 10 AS INT)"}
+
+
+def people_table(lines: DataFrame, view: str | None = None) -> DataFrame:
     """The declared people table over CSV lines: physical columns id, name,
     age, gender and the computed column age_exp = age + 10."""
     rows, _ = people_csv(lines)
-    return rows.select(*[name for name, _ in PEOPLE_CSV_FIELDS],
-                       (F.col("age") + F.lit(10)).cast("int").alias("age_exp"))
+    physical = rows.select(*[name for name, _ in PEOPLE_CSV_FIELDS])
+    return declare_table(physical, computed=PEOPLE_COMPUTED, view=view)
 
 
 def people_table_schema(spark: SparkSession, root: str) -> DataFrame:
     """The declared people table's columns in order, with their types and
     whether each is computed."""
-    table = people_table(read_table(spark, root, "people_lines"))
-    computed = {"age_exp"}
-    table.createOrReplaceTempView("people_declared")
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in computed)
-            for i, f in enumerate(table.schema.fields)]
-    return spark.createDataFrame(rows, "pos int, col_name string, data_type string, computed boolean")
+    table = people_table(read_table(spark, root, "people_lines"), view="people_declared")
+    return spark.createDataFrame(describe_columns(table, set(PEOPLE_COMPUTED)),
+                                 "pos int, col_name string, data_type string, computed boolean")
 
 
 def _parsed_docs(spark: SparkSession, root: str, fields_ddl: str) -> DataFrame:

@@ -50,3 +50,31 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def declare_table(df: DataFrame, computed: dict[str, str] | None = None,
+                  event_time: str | None = None, watermark_delay: str | None = None,
+                  view: str | None = None) -> DataFrame:
+    """Declare a table over a scan or a stream: computed columns given as SQL
+    expressions, an event-time column with a watermark delay (streams
+    only), and optionally a temporary view name for SQL queries.
+
+    Queries over the view see the computed columns, and on a stream the
+    watermark travels with the view into windowed aggregations.
+    """
+    from pyspark.sql import functions as F
+
+    out = df
+    for name, sql in (computed or {}).items():
+        out = out.withColumn(name, F.expr(sql))
+    if event_time and watermark_delay and out.isStreaming:
+        out = out.withWatermark(event_time, watermark_delay)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
+
+
+def describe_columns(df: DataFrame, computed: set[str] | frozenset = frozenset()) -> list[tuple]:
+    """(position, name, type, is_computed) of a declared table's columns."""
+    return [(i + 1, f.name, f.dataType.simpleString(), f.name in computed)
+            for i, f in enumerate(df.schema.fields)]
