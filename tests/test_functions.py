@@ -124,3 +124,24 @@ def test_declared_stream_view_carries_watermark(spark, small_dir):
     # a watermark on the view lets append mode close windows
     plan = windowed._jdf.queryExecution().analyzed().toString()
     assert "EventTimeWatermark" in plan
+
+
+def test_generated_rows_are_deterministic_and_in_range(spark):
+    from tideway.sources.generated import generated_rows
+
+    a = generated_rows(spark, 200, seed=7, string_length=5, int_range=(3, 9)).collect()
+    b = generated_rows(spark, 200, seed=7, string_length=5, int_range=(3, 9)).collect()
+    assert a == b and len(a) == 200
+    assert all(len(r.word) == 5 and r.word.isalpha() and 3 <= r.value <= 9 for r in a)
+    other = generated_rows(spark, 200, seed=8).collect()
+    assert [r.word for r in other] != [r.word for r in a]
+
+
+def test_insert_select_matches_columns_by_position(spark, scratch_dir):
+    from tideway.sinks import insert_select
+
+    spark.sql("DROP TABLE IF EXISTS insert_target")
+    spark.createDataFrame([], "a int, b string").write.saveAsTable(
+        "insert_target", path=f"{scratch_dir}/insert_target")
+    insert_select(spark.createDataFrame([(1, "x")], "first int, second string"), "insert_target")
+    assert [tuple(r) for r in spark.table("insert_target").collect()] == [(1, "x")]
