@@ -31,9 +31,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_scan_bucket"
-_KEY = "_scan_key"
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 # how the per-bucket summaries of earlier buckets are folded
@@ -70,13 +70,25 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         raise ValueError(f"unknown frame {frame!r}")
     keys = list(keys)
     values = {name: f"_scan_v_{i}" for i, name in enumerate(aggs)}
-    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    # the bucket is never NULL, so no NULL filter is inferred from the join
-    base = df.withColumn(_KEY, group).withColumn(_BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
+    base = df.withColumn(_BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
+    # grouping columns that are never NULL: each key's value with NULL
+    # replaced, plus a NULL flag for nullable keys, so NULL keys form their
+    # own group, sorts keep a primitive prefix and the join back is a plain
+    # equi-join on the columns the rows are already partitioned by
+    group_cols = {}
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        group_cols[f"_scan_k{i}"] = F.coalesce(F.col(k), _filler(field.dataType))
+        if field.nullable:
+            group_cols[f"_scan_n{i}"] = F.col(k).isNull()
+    if not group_cols:
+        group_cols["_scan_k"] = F.lit(0)
+    base = base.withColumns(group_cols)
     base = base.withColumns({values[name]: col for name, (_, col) in aggs.items()})
+    gcols = list(group_cols)
 
-    local_w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
-    bucket_w = Window.partitionBy(_KEY).orderBy(_BUCKET)
+    local_w = Window.partitionBy(*gcols, _BUCKET).orderBy(*order)
+    bucket_w = Window.partitionBy(*gcols).orderBy(_BUCKET)
     if frame == PRECEDING_INCLUSIVE:
         local_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         bucket_w = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -91,17 +103,17 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         "*", *[_AGG[kind](F.col(values[name])).over(local_w).alias(f"_scan_l_{values[name]}")
                for name, (kind, _) in aggs.items()])
 
-    summary = base.groupBy(_KEY, _BUCKET).agg(
+    summary = base.groupBy(*gcols, _BUCKET).agg(
         *[_AGG[kind](F.col(values[name])).alias(f"_scan_t_{values[name]}")
           for name, (kind, _) in aggs.items()])
     carried = summary.select(
-        F.col(_KEY).alias("_scan_kk"), F.col(_BUCKET).alias("_scan_kb"),
+        *[F.col(c).alias(f"_scan_j{c}") for c in gcols], F.col(_BUCKET).alias("_scan_kb"),
         *[_CARRY[kind](F.col(f"_scan_t_{values[name]}")).over(bucket_w)
           .alias(f"_scan_c_{values[name]}") for name, (kind, _) in aggs.items()])
 
-    # the grouping struct compares NULL fields as equal, so NULL keys form
-    # their own group and the join is a plain equi-join on (key, bucket)
-    cond = (F.col(_KEY) == F.col("_scan_kk")) & (F.col(_BUCKET) == F.col("_scan_kb"))
+    cond = F.col(_BUCKET) == F.col("_scan_kb")
+    for c in gcols:
+        cond = cond & (F.col(c) == F.col(f"_scan_j{c}"))
     joined = local.join(carried, on=cond, how="inner")
     out = joined.withColumns({
         name: _combine(kind, F.col(f"_scan_l_{values[name]}"), F.col(f"_scan_c_{values[name]}"))
@@ -110,6 +122,19 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.drop(*helper)
 
 
+def _filler(dtype: T.DataType) -> Column:
+    """A stand-in value of ``dtype`` for NULL keys (told apart by a flag)."""
+    if isinstance(dtype, (T.NumericType, T.StringType, T.BooleanType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_seconds(F.lit(0)).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast(dtype)
+    if isinstance(dtype, T.BinaryType):
+        return F.lit(b"")
+    raise TypeError(f"unsupported key type {dtype.simpleString()}; group by a struct of it")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's checkpoint folder and return a
     DataFrame that reads it back.
