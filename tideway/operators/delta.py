@@ -3,41 +3,58 @@
 A key's first row is the anchor. A row whose value minus the anchor's is
 strictly above ``threshold`` closes the current segment, belongs to it and
 becomes the next anchor; the unfinished tail is not emitted. Each anchor
-depends on the previous one, so the rule is a serial fold per key: it runs
-as a grouped pandas function over the key's rows sorted by their order
-column, with only the four columns it needs. The group of one key is
-bounded by its order column (for vehicle readings, one row per minute).
+depends on the previous one, so the rule is a serial fold per key.
+
+The fold streams: rows are hash-partitioned by key and sorted by (key,
+order) inside each partition, and a pandas function walks the sorted
+Arrow batches carrying only the open segment between batches. A key's
+rows are never gathered in memory at once, and many keys share a task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def _segments(key: str, order: str, value: str, measure: str, threshold: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        orders = pdf[order].to_numpy()
-        values = pdf[value].to_numpy()
-        measures = pdf[measure].astype("float64").to_numpy()
-        rows = []
-        anchor = values[0] if len(values) else None
-        start = 0
-        for i in range(1, len(values)):
-            if values[i] - anchor > threshold:
-                seg = measures[start:i + 1]
-                seg = seg[~np.isnan(seg)]
-                rows.append((len(rows) + 1, int(orders[start]), int(orders[i]),
-                             int(seg.max()) if len(seg) else None))
-                anchor = values[i]
-                start = i + 1
-        out = pd.DataFrame(rows, columns=["segment_no", "first_" + order, "last_" + order,
-                                          "top_" + measure])
-        out.insert(0, key, pdf[key].iloc[0] if len(pdf) else None)
-        return out.astype({"top_" + measure: "Int64"})
-    return fold
+def _fold(key: str, order: str, value: str, measure: str, threshold: float):
+    out_cols = [key, "segment_no", f"first_{order}", f"last_{order}", f"top_{measure}"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None      # key of the open segment
+        anchor = None       # anchor value of the open segment
+        first = None        # order value of the segment's first row
+        top = np.nan        # largest measure in the open segment
+        number = 0          # segments closed so far for the key
+        for pdf in batches:
+            keys = pdf[key].to_numpy()
+            orders = pdf[order].to_numpy()
+            values = pdf[value].to_numpy()
+            measures = pdf[measure].astype("float64").to_numpy()
+            rows = []
+            for i in range(len(pdf)):
+                if keys[i] != current:
+                    current, anchor, first, top, number = keys[i], values[i], orders[i], np.nan, 0
+                    top = measures[i] if not np.isnan(measures[i]) else np.nan
+                    continue
+                if first is None:
+                    first = orders[i]
+                if not np.isnan(measures[i]) and (np.isnan(top) or measures[i] > top):
+                    top = measures[i]
+                if values[i] - anchor > threshold:
+                    number += 1
+                    rows.append((current, number, int(first), int(orders[i]),
+                                 None if np.isnan(top) else int(top)))
+                    anchor, first, top = values[i], None, np.nan
+            if rows:
+                frame = pd.DataFrame(rows, columns=out_cols)
+                yield frame.astype({"segment_no": "int64", f"first_{order}": "int32",
+                                    f"last_{order}": "int32", f"top_{measure}": "Int32"})
+
+    return run
 
 
 def delta_segments(df: DataFrame, key: str, order: str, value: str, measure: str,
@@ -46,5 +63,6 @@ def delta_segments(df: DataFrame, key: str, order: str, value: str, measure: str
     the segment's maximum ``measure`` (NULL when all are NULL)."""
     schema = (f"{key} string, segment_no bigint, first_{order} int, last_{order} int, "
               f"top_{measure} int")
-    return df.select(key, order, value, measure).groupBy(key).applyInPandas(
-        _segments(key, order, value, measure, threshold), schema=schema)
+    rows = df.select(key, order, value, measure).repartition(key) \
+        .sortWithinPartitions(key, order)
+    return rows.mapInPandas(_fold(key, order, value, measure, threshold), schema=schema)
