@@ -21,11 +21,30 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _single_partition_inputs(plan: str) -> list[str]:
-    """The operator feeding each single-partition exchange."""
+def _single_partition_subtrees(plan: str) -> list[list[str]]:
+    """The plan lines under each single-partition exchange."""
     lines = plan.splitlines()
-    return [lines[i + 1].strip() for i, line in enumerate(lines)
-            if "Exchange SinglePartition" in line and i + 1 < len(lines)]
+    trees = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        tree = []
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            tree.append(below.strip(" :+-"))
+        trees.append(tree)
+    return trees
+
+
+def _aggregated_before_scan(tree: list[str]) -> bool:
+    """Every branch under the exchange meets an aggregate before a scan."""
+    for i, line in enumerate(tree):
+        if line.startswith(("FileScan", "Scan ", "ReusedExchange")):
+            if not any("Aggregate" in above for above in tree[:i]):
+                return False
+    return True
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -33,8 +52,8 @@ def test_plan_has_no_python_and_no_single_partition_of_rows(spark, small_dir, jo
     plan = _plan(job(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
     # only per-bucket summaries (aggregates) may meet in one partition
-    for feeder in _single_partition_inputs(plan):
-        assert "Aggregate" in feeder, feeder
+    for tree in _single_partition_subtrees(plan):
+        assert _aggregated_before_scan(tree), "\n".join(tree)
 
 
 def test_top_n_limits_groups_before_the_shuffle(spark, small_dir):

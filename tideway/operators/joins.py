@@ -5,8 +5,9 @@ Window joins are equi-joins on ``(key, window)``; adaptive execution
 splits skewed join partitions. The as-of join unions both sides and runs
 one ordered scan per key (see ``tideway.operators.scan``): for each left
 row it carries the latest right row at or before it. Both sides are
-shuffled once on ``(key, time bucket)``; nothing is broadcast unless
-adaptive execution measures a side as small.
+shuffled once on ``(key, time bucket)``, the bucket summaries read only
+the right (version) side, and nothing is broadcast unless adaptive
+execution measures a side as small.
 """
 
 from __future__ import annotations
@@ -79,7 +80,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
         matchable, key_cols, [F.col("_t"), F.col("_tag"), F.col("_seq")],
         F.floor(F.col("_t") / F.lit(bucket_width)).cast("bigint"),
         {"_match": ("max", F.when(F.col("_tag") == 0,
-                                  F.struct(F.col("_t"), F.col("_seq"), F.col("_right"))))})
+                                  F.struct(F.col("_t"), F.col("_seq"), F.col("_right"))))},
+        contributing=F.col("_tag") == 0)
     matched = scanned.where(F.col("_tag") == 1)
     if how == "inner":
         matched = matched.where(F.col("_match").isNotNull())

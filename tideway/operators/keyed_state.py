@@ -43,7 +43,8 @@ def history_refresh_on_access(df: DataFrame, key: str, clock_us: Column, order:
         earlier={"_before": ("count", F.lit(1))}))
     rank = F.col("_before") + 1
     sess = ordered_scan(starts, [key], order, bucket, {"_start": (
-        "max", F.when(F.col("_is_start"), F.struct(rank.alias("_r"), F.col(seq).alias("_seq"))))})
+        "max", F.when(F.col("_is_start"), F.struct(rank.alias("_r"), F.col(seq).alias("_seq"))))},
+        contributing=F.col("_is_start"))
     return sess.withColumn("history_len", (rank - F.col("_start._r") + 1).cast("bigint")) \
         .withColumn(f"oldest_{seq}", F.col("_start._seq")).drop("_before", "_is_start", "_start")
 

@@ -56,7 +56,8 @@ def _combine(kind: str, local: Column, carried: Column) -> Column:
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  bucket: Column, aggs: Mapping[str, tuple[str, Column]],
-                 frame: str = PRECEDING_INCLUSIVE) -> DataFrame:
+                 frame: str = PRECEDING_INCLUSIVE,
+                 contributing: Column | None = None) -> DataFrame:
     """Add one column per entry of ``aggs`` holding a scan over ``keys``.
 
     ``order`` must be a total order within a key and ``bucket`` must be
@@ -65,6 +66,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``frame`` is ``inclusive`` (rows up to and including this one),
     ``exclusive`` (strictly earlier rows) or ``following`` (strictly later
     rows). NULL keys form their own group.
+
+    ``contributing`` optionally marks the only rows whose values can change
+    the aggregates (the others give NULL); bucket summaries then read just
+    those rows -- for an as-of join, the version side and not the events.
     """
     if frame not in (PRECEDING_INCLUSIVE, PRECEDING_EXCLUSIVE, FOLLOWING_EXCLUSIVE):
         raise ValueError(f"unknown frame {frame!r}")
@@ -103,9 +108,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         "*", *[_AGG[kind](F.col(values[name])).over(local_w).alias(f"_scan_l_{values[name]}")
                for name, (kind, _) in aggs.items()])
 
-    summary = base.groupBy(*gcols, _BUCKET).agg(
-        *[_AGG[kind](F.col(values[name])).alias(f"_scan_t_{values[name]}")
-          for name, (kind, _) in aggs.items()])
+    partial = [_AGG[kind](F.col(values[name])).alias(f"_scan_t_{values[name]}")
+               for name, (kind, _) in aggs.items()]
+    if contributing is None:
+        summary = base.groupBy(*gcols, _BUCKET).agg(*partial)
+    else:
+        # every non-empty bucket needs a summary row, but only contributing
+        # rows are aggregated; the bucket list itself is a cheap distinct
+        buckets = base.select(*gcols, _BUCKET).distinct()
+        sparse = base.where(contributing).groupBy(*gcols, _BUCKET).agg(*partial)
+        summary = buckets.join(sparse, [*gcols, _BUCKET], "left")
     carried = summary.select(
         *[F.col(c).alias(f"_scan_j{c}") for c in gcols], F.col(_BUCKET).alias("_scan_kb"),
         *[_CARRY[kind](F.col(f"_scan_t_{values[name]}")).over(bucket_w)

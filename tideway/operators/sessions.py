@@ -45,4 +45,5 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], clock: Column, order: Se
     starts = cut_lineage(mark_session_starts(df, keys, clock, order, bucket, gap, split_on_equal,
                                              start="_is_start"))
     return ordered_scan(starts, keys, order, bucket,
-                        {out: ("max", F.when(F.col("_is_start"), carry))}).drop("_is_start")
+                        {out: ("max", F.when(F.col("_is_start"), carry))},
+                        contributing=F.col("_is_start")).drop("_is_start")

@@ -212,7 +212,8 @@ def daily_city_activity(spark: SparkSession, root: str, gap_ms: int = 1_800_000)
     """Daily sessions, users and events per city: events enriched with the
     profile known at arrival, split into 30-minute-gap user sessions; a
     session counts on the UTC day and in the city of its first event."""
-    events = first_deliveries(page_events(spark, root)).select(
+    events = first_deliveries(page_events(spark, root).select(
+        "event_seq", "guid", "event_time", "arrival_ts", "src_partition", "src_offset")).select(
         "event_seq", "guid", "event_time", "arrival_ts")
     profiles = read_table(spark, root, "profile_updates")
     enriched = cut_lineage(profiles_at_arrival(events, profiles, "left")
