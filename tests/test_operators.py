@@ -21,7 +21,7 @@ from tideway.operators.scan import (FOLLOWING_EXCLUSIVE, PRECEDING_EXCLUSIVE, bu
 from tideway.operators.sessions import assign_sessions
 from tideway.operators.windows import cumulate_counts, hop_counts, window_start
 
-# the event log of a single user, (guid, eventId, timeStamp ms, pageId)
+# made-up event log of a single user for the tests: (guid, eventId, timeStamp ms, pageId)
 F1_ROWS = [(1, "e01", 10000, "p01"), (1, "e02", 11000, "p02"), (1, "e02", 12000, "p03"),
            (1, "e03", 20000, "p02"), (1, "e01", 21000, "p03"), (1, "e04", 22000, "p04"),
            (1, "e06", 28000, "p05"), (1, "e07", 30000, "p02")]
