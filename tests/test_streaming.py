@@ -164,3 +164,24 @@ def test_duplicates_stream_matches_batch(spark, small_dir, scratch_dir):
         part.write.mode("append").parquet(src)
         duplicates_stream(table_stream(spark, src, "page_events"), out, ck)
     assert_matches(spark.read.parquet(out), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)
+
+
+def test_ttl_histories_stream_match_batch(spark, small_dir, scratch_dir):
+    from tideway.plans import events as event_jobs
+    from tideway.streaming.stateful import ttl_history_stream
+
+    src = os.path.join(scratch_dir, "src")
+    events = read_table(spark, small_dir, "page_events")
+    median = events.select(F.percentile_approx(F.unix_micros("arrival_ts"), 0.5).alias("m")) \
+        .first()["m"]
+    early = events.where(F.unix_micros("arrival_ts") <= median)
+    late = events.where(F.unix_micros("arrival_ts") > median)
+    for refresh, sql in ((True, event_jobs.TTL_HISTORY_REFRESH_SQL),
+                         (False, event_jobs.TTL_HISTORY_WRITE_SQL)):
+        out, ck = (os.path.join(scratch_dir, f"{p}-{refresh}") for p in ("out", "ck"))
+        folder = f"{src}-{refresh}"
+        for part in (early, late):
+            part.write.mode("append").parquet(folder)
+            ttl_history_stream(table_stream(spark, folder, "page_events"), out, ck,
+                               refresh_on_access=refresh)
+        assert_matches(spark.read.parquet(out), small_dir, sql)

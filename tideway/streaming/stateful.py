@@ -132,3 +132,53 @@ def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str):
         GroupStateTimeout.NoTimeout)
     writer = repeats.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer, path=out_path)
+
+
+# ---------------------------------------------------------------- histories with TTL
+
+HISTORY_SCHEMA = "event_seq bigint, guid bigint, history_len bigint, oldest_seq bigint"
+HISTORY_STATE = "clocks array<bigint>, seqs array<bigint>"
+
+
+def _history(ttl_us: int, refresh_on_access: bool):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        clocks, seqs = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["arrival_us", "event_seq"], kind="stable")
+        out_seq, out_len, out_old = [], [], []
+        for clock, seq in zip(pdf["arrival_us"].tolist(), pdf["event_seq"].tolist()):
+            if refresh_on_access:
+                # every access refreshes all entries: the history empties only
+                # after a silence of at least the TTL
+                if clocks and clock - clocks[-1] >= ttl_us:
+                    clocks, seqs = [], []
+            else:
+                # each entry expires on its own, TTL after it was written
+                keep = next((i for i, c in enumerate(clocks) if c > clock - ttl_us), len(clocks))
+                clocks, seqs = clocks[keep:], seqs[keep:]
+            clocks.append(clock)
+            seqs.append(seq)
+            out_seq.append(seq)
+            out_len.append(len(clocks))
+            out_old.append(seqs[0])
+        state.update((clocks, seqs))
+        yield pd.DataFrame({"event_seq": out_seq, "guid": key[0], "history_len": out_len,
+                            "oldest_seq": out_old})
+
+    return step
+
+
+def ttl_history_stream(events: DataFrame, out_path: str, checkpoint: str, ttl_s: int = 600,
+                       refresh_on_access: bool = True):
+    """Per-user page history kept in list state with a time-to-live on the
+    arrival clock, reported for every event: entries expire ``ttl_s`` after
+    the last access (``refresh_on_access``) or after their own write. The
+    state holds only live entries, so it is bounded by the TTL window."""
+    from pyspark.sql import functions as F
+
+    keyed = events.select("guid", "event_seq", F.unix_micros("arrival_ts").alias("arrival_us"))
+    histories = keyed.groupBy("guid").applyInPandasWithState(
+        _history(ttl_s * 1_000_000, refresh_on_access), HISTORY_SCHEMA, HISTORY_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    writer = histories.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return run_until_caught_up(writer, path=out_path)
