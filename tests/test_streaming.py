@@ -185,3 +185,27 @@ def test_ttl_histories_stream_match_batch(spark, small_dir, scratch_dir):
             ttl_history_stream(table_stream(spark, folder, "page_events"), out, ck,
                                refresh_on_access=refresh)
         assert_matches(spark.read.parquet(out), small_dir, sql)
+
+
+def test_running_aggregates_stream_match_batch(spark, small_dir, scratch_dir):
+    from tideway.plans import cars
+    from tideway.streaming.stateful import running_aggregates_stream
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    readings = read_table(spark, small_dir, "car_positions")
+    # commits split by minute, so each car's readings keep arriving in order
+    median = readings.approxQuantile("minute", [0.5], 0.0)[0]
+    for part in (readings.where(F.col("minute") <= median), readings.where(F.col("minute") > median)):
+        part.write.mode("append").parquet(src)
+        running_aggregates_stream(table_stream(spark, src, "car_positions"), "car", "minute",
+                                  "speed", out, ck)
+    got = spark.read.parquet(out)
+    assert_matches(got.select("car", "minute", F.col("running_max").cast("int").alias("max_speed")),
+                   small_dir, cars.RUNNING_MAX_SPEED_SQL)
+    scored = got.join(readings.where(F.col("speed").isNotNull()).select("car", "minute"),
+                      ["car", "minute"], "left_semi")
+    assert_matches(scored.select("car", "minute", F.col("running_sum").alias("speed_sum")),
+                   small_dir, cars.RUNNING_SPEED_SUM_SQL)
+    assert_matches(scored.select("car", "minute",
+                                 F.expr("running_sum div running_count").alias("avg_speed")),
+                   small_dir, cars.RUNNING_AVG_SPEED_SQL)

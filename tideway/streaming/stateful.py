@@ -182,3 +182,49 @@ def ttl_history_stream(events: DataFrame, out_path: str, checkpoint: str, ttl_s:
         GroupStateTimeout.NoTimeout)
     writer = histories.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer, path=out_path)
+
+
+# ---------------------------------------------------------------- running aggregates
+
+RUNNING_STATE = "total bigint, n bigint, top bigint"
+
+
+def _running(key_col: str, order: str, value: str):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, n, top = state.get if state.exists else (0, 0, None)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        values = pdf[value]
+        present = values.notna()
+        filled = values.fillna(0).astype("int64")
+        sums = total + filled.cumsum()
+        counts = n + present.astype("int64").cumsum()
+        # cummax leaves NaN on NULL rows; carry the maximum so far over them
+        tops = values.astype("float64").cummax().ffill()
+        if top is not None:
+            tops = tops.fillna(float("-inf")).clip(lower=top)
+        out = pd.DataFrame({
+            key_col: key[0], order: pdf[order],
+            "running_sum": sums.where(counts > 0).astype("Int64"),
+            "running_count": counts.astype("int64"),
+            "running_max": tops.where(counts > 0).astype("Int64")})
+        last = out.iloc[-1]
+        state.update((int(sums.iloc[-1]), int(counts.iloc[-1]),
+                      None if pd.isna(last["running_max"]) else int(last["running_max"])))
+        yield out
+
+    return step
+
+
+def running_aggregates_stream(stream: DataFrame, key: str, order: str, value: str,
+                              out_path: str, checkpoint: str):
+    """Per row of an append-only stream, the key's running sum, count and
+    maximum of the non-NULL ``value`` so far, in ``order`` (which arrives
+    increasing per key). The three accumulators live in the state store;
+    a running mean is ``running_sum div running_count``."""
+    schema = (f"{key} {stream.schema[key].dataType.simpleString()}, "
+              f"{order} {stream.schema[order].dataType.simpleString()}, "
+              "running_sum bigint, running_count bigint, running_max bigint")
+    running = stream.select(key, order, value).groupBy(key).applyInPandasWithState(
+        _running(key, order, value), schema, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = running.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return run_until_caught_up(writer, path=out_path)
