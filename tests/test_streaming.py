@@ -209,3 +209,21 @@ def test_running_aggregates_stream_match_batch(spark, small_dir, scratch_dir):
     assert_matches(scored.select("car", "minute",
                                  F.expr("running_sum div running_count").alias("avg_speed")),
                    small_dir, cars.RUNNING_AVG_SPEED_SQL)
+
+
+def test_window_join_stream_matches_batch(spark, small_dir, scratch_dir):
+    from tideway.plans import joins
+    from tideway.streaming.jobs import window_join_stream
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    read_table(spark, small_dir, "page_events").write.parquet(src)
+    events = table_stream(spark, src, "page_events").where(F.col("event_time").isNotNull()) \
+        .withColumn("_ts", F.timestamp_millis("event_time"))
+    left = events.where(F.col("event_id") == "e01").select("guid", "event_seq", "page_id", "_ts")
+    right = events.where(F.col("event_id") == "e02").select("guid", "event_seq", "page_id", "_ts")
+    window_join_stream(left, right, "guid", "1 minute", "1 day", out, ck)
+    got = spark.read.parquet(out).select(
+        F.unix_millis(F.col("l__w.start")).alias("window_start"), F.col("l_guid").alias("guid"),
+        F.col("l_event_seq").alias("left_seq"), F.col("r_event_seq").alias("right_seq"),
+        F.col("l_page_id").alias("left_page"), F.col("r_page_id").alias("right_page"))
+    assert_matches(got, small_dir, joins.WINDOW_JOIN_INNER_SQL)
