@@ -27,8 +27,8 @@ def map_texts(docs: DataFrame, keep: Sequence[Column], added: str,
     """Columns computed from whole texts, block by block, beside the columns ``keep``.
 
     ``added`` declares the new columns. ``start`` runs once per task and
-    returns a function from a list of texts to one sequence per new column,
-    so models and vocabularies load once. Output order follows the input.
+    returns a function from a list of texts to one sequence or Arrow array per
+    new column, so models and vocabularies load once. Output order follows the input.
     """
     source = docs.select(*keep, whole_text().alias("whole_text"))
     kept = source.schema.fields[:-1]
@@ -43,7 +43,7 @@ def map_texts(docs: DataFrame, keep: Sequence[Column], added: str,
                 block = batch.slice(first, BLOCK_ROWS)
                 made = compute(block.column(block.num_columns - 1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*block.columns[:-1], *(pa.array(x, t) for x, t in zip(made, arrow, strict=True))],
+                    [*block.columns[:-1], *(x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, arrow, strict=True))],
                     names=names)
 
     return source.mapInArrow(run, schema)
