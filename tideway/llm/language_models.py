@@ -8,6 +8,7 @@ resembles the target than the corpus.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ VOCABULARY = 1024
 SHAPES = 32
 #: Tokens' worth of belief in the word alone when its neighbour is rare.
 BACKOFF = 50.0
+#: Words whose token numbers a task remembers.
+REMEMBERED_WORDS = 1 << 18
 
 
 def word_shape(word: bytes) -> int:
@@ -44,6 +47,7 @@ def encode_words(docs: DataFrame, words: list[str]) -> DataFrame:
     numbers = {w.encode(): i + SHAPES + 1 for i, w in enumerate(words)}
 
     def start():
+        @functools.lru_cache(REMEMBERED_WORDS)
         def number(word: bytes) -> int:
             return numbers.get(word) or 1 + word_shape(word)
 

@@ -27,6 +27,8 @@ ANCHORS = (
 #: One content word in this many starts a chain without an anchor before it.
 SPARSE = 8
 THRESHOLD = 0.8
+#: Ranges of ids for each partition, so that partitions fill evenly.
+RANGES = 8
 
 
 def spot_signatures(text: Column) -> Column:
@@ -107,16 +109,18 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> tuple[Da
     return members, pairs
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text, next_text)`` with the text that follows by ``doc_id``; the first follows the last.
+def with_next_document(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, own, next_text, next_own)``: each document's text and
+    signatures beside those of the one that follows by ``doc_id``; the first follows the last.
 
-    Ids are cut into as many ranges of equal size as the session shuffles into.
+    Ids are cut into ranges of equal size, some for each partition of a shuffle.
     Each range also gets the first row of the range after it, so the texts are
     shuffled once and no task sorts them all.
     """
     position = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
     rows = docs.select("doc_id", whole_text().alias("text"), position.alias("position"))
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions * RANGES
     cuts = rows.agg(F.percentile_approx("position", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0]
     cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<bigint>")
     ranged = rows.withColumn("part", F.size(F.filter(cuts, lambda c: c < F.col("position"))))
@@ -128,10 +132,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     places = F.array(F.struct(F.lit(False).alias("copy"), F.col("part").alias("part")),
                      F.struct(F.lit(True).alias("copy"), copies.alias("part")))
     dealt = (ranged.select("doc_id", "text", "position", F.explode(places).alias("p"))
-             .where("p.part is not null").select("doc_id", "text", "position", "p.*").repartition(parts, "part"))
+             .where("p.part is not null").select("doc_id", "text", "position", "p.*").repartition(partitions, "part")
+             .withColumn("own", spot_signatures(F.col("text"))))
     following = Window.partitionBy("part").orderBy("copy", "position", "text")
-    return (dealt.withColumn("next_text", F.lead("text").over(following)).where(~F.col("copy"))
-            .select("doc_id", "text", "next_text"))
+    return (dealt.select("*", F.lead("text").over(following).alias("next_text"),
+                         F.lead("own").over(following).alias("next_own"))
+            .where(~F.col("copy")).select("doc_id", "text", "own", "next_text", "next_own"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -145,16 +151,15 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - quarter),
                       F.substring(F.col("next_text"), F.lit(1), quarter))
-    texts = with_next_text(docs).withColumn("edited", edited)
+    texts = with_next_document(docs).withColumn("edited", edited)
     sets = texts.select(
         "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        spot_signatures(F.col("text")).alias("own"), spot_signatures(F.col("edited")).alias("changed"),
-        spot_signatures(F.col("next_text")).alias("following"))
+        "own", spot_signatures(F.col("edited")).alias("changed"), "next_own")
     return sets.select(
         "doc_id", "n_chars", "edited_sha256", spelled(F.col("own")).alias("fingerprint"),
         spelled(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"))
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"))
 
 
 def corpus_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

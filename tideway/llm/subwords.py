@@ -26,6 +26,8 @@ from tideway.llm.texts import corpus_table, map_texts
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Texts encoded together: enough for many new words of each length.
+BLOCK_ROWS = 4096
 #: Words a task remembers; then it starts over, so memory stays bounded.
 REMEMBERED_WORDS = 1 << 19
 REMEMBERED_BORDERS = 1 << 21
@@ -263,7 +265,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
         return encode
 
-    return map_texts(docs, [F.col("doc_id")], "ids array<int>, pieces int, restored boolean", start)
+    return map_texts(docs, [F.col("doc_id")], "ids array<int>, pieces int, restored boolean", start, BLOCK_ROWS)
 
 
 def corpus_subwords(spark: SparkSession, folder: str) -> DataFrame:

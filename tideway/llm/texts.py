@@ -23,7 +23,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def map_texts(docs: DataFrame, keep: Sequence[Column], added: str,
-              start: Callable[[], Callable[[list[str]], list]]) -> DataFrame:
+              start: Callable[[], Callable[[list[str]], list]], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Columns computed from whole texts, block by block, beside the columns ``keep``.
 
     ``added`` declares the new columns. ``start`` runs once per task and
@@ -39,8 +39,8 @@ def map_texts(docs: DataFrame, keep: Sequence[Column], added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(first, BLOCK_ROWS)
+            for first in range(0, batch.num_rows, block_rows):
+                block = batch.slice(first, block_rows)
                 made = compute(block.column(block.num_columns - 1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*block.columns[:-1], *(x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, arrow, strict=True))],
