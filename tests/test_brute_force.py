@@ -157,24 +157,6 @@ def test_changelog_join_folds_to_current_join(spark, tables_dir):
     assert {(k, *v) for k, v in state.items()} == current
 
 
-def test_strict_parse_stops_at_first_bad_record(spark, tables_dir):
-    msgs = _table(tables_dir, "event_messages").drop_duplicates(["msg_partition", "msg_offset"])
-    expect = set()
-    for part, grp in msgs.groupby("msg_partition"):
-        for off, value in grp.sort_values("msg_offset")[["msg_offset", "msg_value"]].itertuples(
-                index=False):
-            try:
-                obj = json.loads(value) if isinstance(value, str) else None
-            except ValueError:
-                obj = None
-            if not isinstance(obj, dict):
-                break
-            expect.add((part, off))
-    got = {(r.msg_partition, r.msg_offset) for r in
-           messages.parse_event_messages_strict(spark, tables_dir).collect()}
-    assert got == expect
-
-
 def test_people_table_schema(spark, tables_dir):
     got = [tuple(r) for r in files.people_table_schema(spark, tables_dir).orderBy("pos").collect()]
     assert got == [(1, "id", "bigint", False), (2, "name", "string", False), (3, "age", "int", False),

@@ -23,7 +23,7 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     """
     c = _c(col)
     lit_sep = _literal(sep)
-    trimmed = F.regexp_replace(c, f"(?:{lit_sep})+$", "")
+    trimmed = F.regexp_replace(c, f"(?:{lit_sep})+\\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, lit_sep)))

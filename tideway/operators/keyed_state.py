@@ -54,19 +54,30 @@ def history_expire_after_write(df: DataFrame, key: str, clock_us: Column, seq: s
     """A per-key history whose entries expire ``ttl`` after their own write.
 
     At a row with clock ``t`` the history holds the key's rows with clock
-    in ``(t - ttl, t]``. Rows are bucketed by ``ttl``-wide clock ranges;
-    each row is also copied into the next bucket as context, so a window
-    partition holds at most two buckets of one key.
+    in ``(t - ttl, t]``. Rows are bucketed by ``ttl``-wide clock ranges; each row
+    also enters the next bucket, as an entry and again when it expires there.
+    Running counts then give how many entries came and how many expired, and
+    the oldest entry left is the one ranked after the expired ones. The work is
+    in proportion to the rows, however many of them a history holds.
     """
     base = df.withColumn("_clock", clock_us) \
         .withColumn("_b", F.floor(F.col("_clock") / F.lit(ttl_us)).cast("bigint"))
-    spread = base.withColumn("_home", F.explode(F.array(F.lit(True), F.lit(False)))) \
-        .withColumn("_b", F.when(F.col("_home"), F.col("_b")).otherwise(F.col("_b") + 1))
-    w = Window.partitionBy(key, "_b").orderBy("_clock").rangeBetween(-(ttl_us - 1), 0)
-    held = spread.select("*", F.count(F.lit(1)).over(w).alias("history_len"),
-                         F.min(F.struct("_clock", F.col(seq).alias("_seq"))).over(w).alias("_old"))
-    return held.where(F.col("_home")).withColumn(f"oldest_{seq}", F.col("_old._seq")) \
-        .drop("_clock", "_b", "_home", "_old")
+    moment = lambda later, at, kind: F.struct((F.col("_b") + later).alias("_b"), at.alias("_at"), F.lit(kind).alias("_kind"))
+    moments = base.select("*", F.explode(F.array(
+        moment(0, F.col("_clock"), "row"), moment(1, F.col("_clock"), "entry"),
+        moment(1, F.col("_clock") + F.lit(ttl_us), "expiry"))).alias("_m")).drop("_b").select("*", "_m.*").drop("_m")
+    entry = F.col("_kind") != "expiry"
+    part = Window.partitionBy(key, "_b")
+    upto = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = moments.select(
+        "*", F.count_if(entry).over(upto).alias("_came"), F.count_if(~entry).over(upto).alias("_expired"),
+        F.count_if(entry).over(part.orderBy("_at", seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_rank"))
+    oldest = ranked.where(entry).select(F.col(key).alias("_key"), F.col("_b").alias("_bucket"),
+                                        F.col("_rank").alias("_place"), F.col(seq).alias(f"oldest_{seq}"))
+    held = ranked.where(F.col("_kind") == "row").join(
+        oldest, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_b") == F.col("_bucket"))
+        & (F.col("_expired") + 1 == F.col("_place")))
+    return held.select(*df.columns, (F.col("_came") - F.col("_expired")).alias("history_len"), f"oldest_{seq}")
 
 
 def inactivity_timeouts(df: DataFrame, key: str, clock_us: Column, order: Sequence[Column],

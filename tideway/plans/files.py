@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.sources.files import typed_csv
-from tideway.sources.messages import is_json_object, with_parsed_json
+from tideway.sources.messages import is_json_object, json_map, json_number, json_text, with_parsed_json
 from tideway.sources.tables import declare_table, describe_columns, read_table
 
 PEOPLE_CSV_FIELDS = [("id", "bigint"), ("name", "string"), ("age", "int"), ("gender", "string")]
@@ -56,11 +56,11 @@ def _parsed_docs(spark: SparkSession, root: str, fields_ddl: str) -> DataFrame:
 def read_person_docs_map(spark: SparkSession, root: str) -> DataFrame:
     """Person documents with the name object read as a string map: nick,
     height (as text) and the number of keys."""
-    docs = _parsed_docs(spark, root, "id BIGINT, name MAP<STRING, STRING>")
+    docs = _parsed_docs(spark, root, "id VARIANT, name VARIANT")
     parsed = F.col("_doc")
-    name = parsed.getField("name")
+    name = json_map(parsed.getField("name"))
     return docs.select(
-        "line_no", parsed.getField("id").alias("id"),
+        "line_no", json_number(parsed.getField("id"), "bigint", quoted=False).alias("id"),
         F.try_element_at(name, F.lit("nick")).alias("nick"),
         F.try_element_at(name, F.lit("height")).alias("height"),
         F.size(name).cast("int").alias("n_keys")).withColumn(
@@ -70,27 +70,24 @@ def read_person_docs_map(spark: SparkSession, root: str) -> DataFrame:
 def read_person_docs_struct(spark: SparkSession, root: str) -> DataFrame:
     """Person documents with the name object as a typed record; height is an
     integer given as a JSON number or a quoted string of digits."""
-    docs = _parsed_docs(spark, root,
-                        "id BIGINT, name STRUCT<nick: STRING, formal: STRING, height: STRING>")
+    docs = _parsed_docs(spark, root, "id VARIANT, name VARIANT")
     parsed = F.col("_doc")
-    name = parsed.getField("name")
-    height = name.getField("height")
+    field = lambda key: F.try_variant_get(parsed.getField("name"), f"$.{key}", "variant")
     return docs.select(
-        "line_no", parsed.getField("id").alias("id"), name.getField("nick").alias("nick"),
-        name.getField("formal").alias("formal"),
-        F.when(height.rlike("^[+-]?[0-9]+$"), height.try_cast("int")).alias("height"))
+        "line_no", json_number(parsed.getField("id"), "bigint", quoted=False).alias("id"),
+        json_text(field("nick")).alias("nick"), json_text(field("formal")).alias("formal"),
+        json_number(field("height"), "int").alias("height"))
 
 
 def read_person_docs_friends(spark: SparkSession, root: str) -> DataFrame:
     """Person documents' friends array: its length and the first friend's name
     and address (array positions count from one)."""
-    docs = _parsed_docs(spark, root,
-                        "id BIGINT, friends ARRAY<STRUCT<name: STRING, info: MAP<STRING, STRING>>>")
+    docs = _parsed_docs(spark, root, "id VARIANT, friends VARIANT")
     parsed = F.col("_doc")
-    friends = parsed.getField("friends")
+    friends = F.try_variant_get(parsed.getField("friends"), "$", "array<variant>")
     first = F.try_element_at(friends, F.lit(1))
     return docs.select(
-        "line_no", parsed.getField("id").alias("id"),
+        "line_no", json_number(parsed.getField("id"), "bigint", quoted=False).alias("id"),
         F.when(friends.isNotNull(), F.size(friends)).cast("int").alias("n_friends"),
-        first.getField("name").alias("first_name"),
-        F.try_element_at(first.getField("info"), F.lit("addr")).alias("first_addr"))
+        json_text(F.try_variant_get(first, "$.name", "variant")).alias("first_name"),
+        F.try_element_at(json_map(F.try_variant_get(first, "$.info", "variant")), F.lit("addr")).alias("first_addr"))

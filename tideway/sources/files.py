@@ -1,7 +1,6 @@
 """Text-file records: headerless CSV lines and JSON documents.
 
-CSV lines are split JVM-side by a quote-aware pattern (commas inside
-double quotes do not split); malformed lines are routed to a quarantine
+CSV lines are split by Spark's own CSV parser; malformed lines are routed to a quarantine
 output with their line number instead of failing the job.
 """
 
@@ -12,24 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# a comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field
-_CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CSV_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "escape": '"',
+                "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
-def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line: split on commas outside double quotes, each
-    field trimmed of spaces, surrounding quotes removed and doubled quotes
-    unescaped. Empty trailing fields are kept."""
-    pieces = F.split(line, _CSV_SPLIT, -1)
-
-    def clean(piece: Column) -> Column:
-        t = F.trim(piece)
-        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
-        return F.when(quoted, F.trim(inner)).otherwise(t)
-
-    return F.transform(pieces, clean)
+def csv_fields(line: Column, count: int) -> Column:
+    """The ``count`` fields of one CSV line, trimmed, without quotes; empty fields
+    are empty text. NULL when the line has another number of fields."""
+    names = [f"f{i}" for i in range(count)]
+    parsed = F.from_csv(line, ", ".join(f"{n} STRING" for n in [*names, "_malformed"]), _CSV_OPTIONS)
+    fields = F.transform(F.array(parsed), lambda p: F.when(p["_malformed"].isNull(), F.array(
+        *[F.trim(F.coalesce(p[n], F.lit(""))) for n in names])))
+    return F.get(fields, F.lit(0))
 
 
 def typed_csv(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence[tuple[str, str]],
@@ -44,10 +37,10 @@ def typed_csv(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence
     """
     # the split runs once per line: the one-element explode keeps the
     # optimizer from copying the split into every field and the filter
-    lines = lines.select(*keep, line, F.explode(F.array(csv_fields(F.col(line)))).alias("_parts"))
+    lines = lines.select(*keep, line, F.explode(F.array(csv_fields(F.col(line), len(fields)))).alias("_parts"))
     parts = F.col("_parts")
     typed = []
-    ok = F.size(parts) == F.lit(len(fields))
+    ok = parts.isNotNull()
     for i, (name, dtype) in enumerate(fields):
         raw = F.try_element_at(parts, F.lit(i + 1))
         if dtype == "string":

@@ -13,39 +13,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideway.sources.tables import SCHEMAS
 
-DEFAULT_TIMEOUT_S = 900
-
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: either files
-    named ``<name>.parquet`` directly in it, or the files of a folder that
-    holds only that table (commits appended over time)."""
+    """Stream the Parquet files of table ``name`` in ``folder``: one file named
+    ``<name>.parquet``, the part files of a folder of that name, or else the
+    files of ``folder`` itself (commits appended over time)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", "*.parquet").parquet(folder) \
-        if not _has_table_file(spark, folder, name) else \
-        reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-
-def _has_table_file(spark: SparkSession, folder: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and not files.getFileStatus(path).isDirectory():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", "*.parquet").parquet(table if files.exists(path) else folder)
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S,
-                        path: str | None = None) -> StreamingQuery:
+def run_until_caught_up(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Start ``writer`` with an ``availableNow`` trigger, wait until it has
     processed all available input and stopped, and surface any failure."""
     query = writer.trigger(availableNow=True).start(path) if path else \
         writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
