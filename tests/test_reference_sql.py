@@ -12,7 +12,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from tideway.plans import bids, cars, cdc, events, joins, lateness, messages, people, streams
+from tideway.plans import bids, cars, cdc, events, joins, lateness, messages, people, rates, streams, traffic
 
 CASES = [
     (people.count_by_gender, people.COUNT_BY_GENDER_SQL),
@@ -84,6 +84,11 @@ CASES = [
     (streams.ingest_page_events, streams.INGEST_PAGE_EVENTS_SQL),
     (streams.events_to_lake_table, streams.EVENTS_TO_LAKE_TABLE_SQL),
     (streams.event_count_resume, streams.EVENT_COUNT_RESUME_SQL),
+    (streams.captured_word_counts, streams.CAPTURED_WORD_COUNTS_SQL),
+    (streams.topic_table_hourly_counts, streams.TOPIC_TABLE_HOURLY_COUNTS_SQL),
+    (traffic.session_page_transitions, traffic.SESSION_PAGE_TRANSITIONS_SQL),
+    (traffic.source_delivery_audit, traffic.SOURCE_DELIVERY_AUDIT_SQL),
+    (rates.fx_daily_weighted_rate, rates.FX_DAILY_WEIGHTED_RATE_SQL),
     (streams.stream_page_counts_with_grace, lateness.STREAM_PAGE_COUNTS_WITH_GRACE_SQL),
 ]
 

@@ -157,13 +157,13 @@ def test_count_changelog_stream_matches_batch(spark, small_dir, scratch_dir):
 
 def test_duplicates_stream_matches_batch(spark, small_dir, scratch_dir):
     from tideway.plans import events as event_jobs
-    from tideway.streaming.stateful import duplicates_stream
+    from tideway.streaming.stateful import duplicates_stream, read_duplicates
 
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     for part in _commit_in_parts(spark, small_dir, src):
         part.write.mode("append").parquet(src)
         duplicates_stream(table_stream(spark, src, "page_events"), out, ck)
-    assert_matches(spark.read.parquet(out), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)
+    assert_matches(read_duplicates(spark, out), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)
 
 
 def test_ttl_histories_stream_match_batch(spark, small_dir, scratch_dir):
@@ -227,3 +227,25 @@ def test_window_join_stream_matches_batch(spark, small_dir, scratch_dir):
         F.col("l_event_seq").alias("left_seq"), F.col("r_event_seq").alias("right_seq"),
         F.col("l_page_id").alias("left_page"), F.col("r_page_id").alias("right_page"))
     assert_matches(got, small_dir, joins.WINDOW_JOIN_INNER_SQL)
+
+
+def test_a_first_batch_without_valid_rows_does_no_harm(spark, small_dir, scratch_dir):
+    src, table, bad, ck = (os.path.join(scratch_dir, p) for p in ("src", "table", "bad", "ck"))
+    log = read_table(spark, small_dir, "page_events")
+    invalid = F.col("guid").isNull() | F.col("event_time").isNull()
+    for part in (log.where(invalid), log.where(~invalid)):
+        part.write.mode("append").parquet(src)
+        jobs.ingest_events(table_stream(spark, src, "page_events"), table, bad, ck)
+    assert_matches(jobs.read_ingested(spark, table), small_dir, streams.INGEST_PAGE_EVENTS_SQL)
+
+
+def test_sessions_merged_over_runs_write_only_what_changed(spark, small_dir, scratch_dir):
+    src, log, ck = (os.path.join(scratch_dir, p) for p in ("src", "log", "ck"))
+    for part in _commit_in_parts(spark, small_dir, src):
+        part.write.mode("append").parquet(src)
+        jobs.session_table_stream(table_stream(spark, src, "page_events"), log, ck)
+    assert_matches(jobs.read_session_table(spark, log), small_dir, streams.SESSIONS_UPSERT_TABLE_SQL)
+    changes = read_batches(spark, log)
+    seen = ["guid", "session_start", "last_time", "events"]
+    upserts = changes.where("not deleted")
+    assert upserts.count() == upserts.select(*seen).distinct().count()

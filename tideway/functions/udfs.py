@@ -9,6 +9,7 @@ equivalent (``posexplode`` over ``split_keep_inner``) is what the jobs use.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +49,17 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces") -> st
 
     spark.udtf.register(name, SplitPieces)
     return name
+
+
+def register_weighted_mean(spark: SparkSession, name: str = "weighted_mean") -> None:
+    """Register an aggregate for SQL: the mean of a column weighted by another.
+
+    Rows without a value or weight don't count; without any weight it is NULL. A
+    group meets in one task, so large groups should be averaged in parts first.
+    """
+    def weighted_mean(value: pd.Series, weight: pd.Series) -> float:
+        known = value.notna() & weight.notna()
+        total = float(weight[known].sum())
+        return float((value[known] * weight[known]).sum()) / total if total else None
+
+    spark.udf.register(name, F.pandas_udf(weighted_mean, "double"))

@@ -28,6 +28,14 @@ def repeats(df: DataFrame, payload: Sequence[str], order: Sequence[Column], buck
         .withColumn("copy_no", F.col("copy_no").cast("bigint")).drop("_first")
 
 
+def repeated_rows(df: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Rows whose ``payload`` may occur more than once: all that do, and by chance
+    a few others whose payload has the same hash. Only hashes are shuffled."""
+    code = F.xxhash64(*payload)
+    several = df.groupBy(code.alias("_code")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    return df.join(several, code == F.col("_code"), "left_semi")
+
+
 def history_refresh_on_access(df: DataFrame, key: str, clock_us: Column, order: Sequence[Column],
                               bucket: Column, ttl_us: int, seq: str) -> DataFrame:
     """A per-key history whose entries expire ``ttl`` after the key was last

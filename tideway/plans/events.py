@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tideway.functions.time import epoch_ms_to_timestamp, utc_clock_text
 from tideway.operators.keyed_state import (history_expire_after_write, history_refresh_on_access,
-                                           inactivity_timeouts, repeats)
-from tideway.operators.scan import bucket_of, time_bucket
+                                           inactivity_timeouts, repeated_rows, repeats)
+from tideway.operators.scan import bucket_of, cut_lineage, time_bucket
 from tideway.operators.sessions import assign_sessions
 from tideway.operators.windows import cumulate_counts, hop_counts, window_start
 from tideway.session import scan_width
@@ -347,7 +347,9 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Second and later copies of each event payload, in arrival order."""
     events = page_events(spark, root).select("event_seq", "guid", "event_id", "event_time",
                                              "page_id", "arrival_ts")
-    numbered = repeats(events, ["guid", "event_id", "event_time", "page_id"], arrival_order(),
+    payload = ["guid", "event_id", "event_time", "page_id"]
+    # few payloads repeat, so only their rows are numbered
+    numbered = repeats(cut_lineage(repeated_rows(events, payload)), payload, arrival_order(),
                        time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")), "event_seq")
     return numbered.where(F.col("copy_no") > 1).select("event_seq", "first_event_seq", "copy_no") \
         .withColumnRenamed("first_event_seq", "first_seq")

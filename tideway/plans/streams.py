@@ -3,50 +3,65 @@
 Each job streams its table from the data folder, writes below a fresh
 run folder inside the session's shared folder (``spark.checkpoint.dir``)
 and returns the written result read back.
+
+``commits`` stands for a table that grows: streams over it, each taken after
+new files came in. The job then runs once for each, on one checkpoint, and
+every run goes on where the one before it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideway.plans.cdc import CDC_TABLE_CURRENT_SQL
+from tideway.plans.messages import INGEST_EVENT_MESSAGES_SQL
 from tideway.sinks import run_folder
+from tideway.sources.messages import typed_event_messages
+from tideway.sources.tables import declare_table, read_table
 from tideway.streaming import jobs
-from tideway.streaming.runner import table_stream
-from tideway.streaming.sinks import read_batches
+from tideway.streaming.runner import run_until_caught_up, table_stream
+from tideway.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 
-def ingest_page_events(spark: SparkSession, root: str) -> DataFrame:
+def ingest_page_events(spark: SparkSession, root: str,
+                       commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """The collector log as a clean event table: validated, redeliveries
     removed, event time converted, bad rows quarantined."""
     run = run_folder(spark, "ingest_page_events")
-    jobs.ingest_events(table_stream(spark, root, "page_events"), f"{run}/table",
-                       f"{run}/quarantine", f"{run}/checkpoint")
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.ingest_events(events, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint")
     return jobs.read_ingested(spark, f"{run}/table")
 
 
-def events_to_lake_table(spark: SparkSession, root: str) -> DataFrame:
+def events_to_lake_table(spark: SparkSession, root: str,
+                         commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """The event stream appended to a lake table partitioned by event date,
     read back after the stream has consumed its input."""
     run = run_folder(spark, "events_to_lake_table")
-    jobs.append_to_lake_table(table_stream(spark, root, "page_events"), f"{run}/table",
-                              f"{run}/checkpoint")
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.append_to_lake_table(events, f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table").select(
         "event_seq", "guid", "event_id", "page_id", "event_time", "event_date")
 
 
-def event_count_resume(spark: SparkSession, root: str) -> DataFrame:
+def event_count_resume(spark: SparkSession, root: str,
+                       commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """Per-user event totals kept by a resumable streaming count."""
     run = run_folder(spark, "event_count_resume")
-    jobs.resumable_counts(table_stream(spark, root, "page_events"), "guid", f"{run}/state",
-                          f"{run}/checkpoint")
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.resumable_counts(events, "guid", f"{run}/state", f"{run}/checkpoint")
     return jobs.latest_counts(spark, f"{run}/state", "guid")
 
 
-def stream_page_counts_with_grace(spark: SparkSession, root: str) -> DataFrame:
+def stream_page_counts_with_grace(spark: SparkSession, root: str,
+                                  commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """Streaming per-page minute counts with one minute of grace for late rows."""
     run = run_folder(spark, "stream_page_counts_with_grace")
-    jobs.page_counts_with_grace(table_stream(spark, root, "page_events"), f"{run}/out",
-                                f"{run}/checkpoint")
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.page_counts_with_grace(events, f"{run}/out", f"{run}/checkpoint")
     return jobs.read_page_counts(spark, f"{run}/out")
 
 
@@ -66,11 +81,12 @@ FROM page_events WHERE event_time IS NOT NULL
 EVENT_COUNT_RESUME_SQL = "SELECT guid, count(*) AS total FROM page_events GROUP BY guid"
 
 
-def sessions_upsert_table(spark: SparkSession, root: str) -> DataFrame:
+def sessions_upsert_table(spark: SparkSession, root: str,
+                          commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """User sessions kept in a keyed table that each micro-batch merges into."""
     run = run_folder(spark, "sessions_upsert_table")
-    jobs.session_table_stream(table_stream(spark, root, "page_events"), f"{run}/log",
-                              f"{run}/checkpoint")
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.session_table_stream(events, f"{run}/log", f"{run}/checkpoint")
     return jobs.read_session_table(spark, f"{run}/log")
 
 
@@ -87,23 +103,80 @@ FROM s GROUP BY guid, sid
 """
 
 
-def cdc_table_current(spark: SparkSession, root: str) -> DataFrame:
+def cdc_table_current(spark: SparkSession, root: str,
+                      commits: Iterable[DataFrame] | None = None) -> DataFrame:
     """The captured table kept current by a streaming job that applies change
     envelopes in micro-batches and resumes after its last applied change."""
     run = run_folder(spark, "cdc_table_current")
-    jobs.apply_changes_stream(table_stream(spark, root, "cdc_envelopes"), f"{run}/log",
-                              f"{run}/checkpoint")
+    for envelopes in commits or [table_stream(spark, root, "cdc_envelopes")]:
+        jobs.apply_changes_stream(envelopes, f"{run}/log", f"{run}/checkpoint")
     return jobs.current_from_changes(spark, f"{run}/log")
 
 
-def lookup_join_profiles(spark: SparkSession, root: str) -> DataFrame:
+def lookup_join_profiles(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None,
+                         load_profiles: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Events enriched, batch by batch, with the profile table re-read as it
     stands when each batch is processed; events without a profile are dropped."""
-    from tideway.sources.tables import read_table
-
     run = run_folder(spark, "lookup_join_profiles")
-    jobs.lookup_join_stream(table_stream(spark, root, "page_events"),
-                            lambda: read_table(spark, root, "profile_updates"), f"{run}/out",
-                            f"{run}/checkpoint")
-    out = read_batches(spark, f"{run}/out")
+    load = load_profiles or (lambda: read_table(spark, root, "profile_updates"))
+    for events in commits or [table_stream(spark, root, "page_events")]:
+        jobs.lookup_join_stream(events, load, f"{run}/out", f"{run}/checkpoint")
+    out = read_batches(spark, f"{run}/out", jobs.ENRICHED_SCHEMA)
     return out.select("event_seq", "guid", "page_id", "age", "city")
+
+
+def captured_word_counts(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None) -> DataFrame:
+    """Words in the lines of a captured table: how often, and in how many lines.
+
+    Counted over the table as its applied changes leave it, so the words of
+    changed and deleted lines are gone. Spaces and commas part words.
+    """
+    lines = cdc_table_current(spark, root, commits)
+    words = lines.select("id", F.explode(F.split("line", "[ ,]")).alias("word")).where("word != ''")
+    return (words.groupBy("word", "id").agg(F.count("*").alias("n"))
+            .groupBy("word").agg(F.sum("n").alias("cnt"), F.count("*").alias("line_count")))
+
+
+CAPTURED_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS cnt, count(DISTINCT id) AS line_count
+FROM (SELECT id, unnest(regexp_split_to_array(line, '[ ,]')) AS word FROM ({CDC_TABLE_CURRENT_SQL}))
+WHERE word <> '' GROUP BY word
+"""
+
+
+def topic_table_hourly_counts(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None,
+                              delay: str = "2 days") -> DataFrame:
+    """Events and users per hour and event name, from the JSON event topic
+    declared as a table with event time and watermark and queried through its view.
+
+    The stream counts per user, so state leaves with the watermark and no task
+    holds all users of an hour; users are counted when the result is read.
+    """
+    run = run_folder(spark, "topic_table_hourly_counts")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{run}/counts", batch_id)
+
+    for messages in commits or [table_stream(spark, root, "event_messages")]:
+        declare_table(typed_event_messages(messages), {"event_ts": "timestamp_millis(event_time)"},
+                      "event_ts", delay, view="event_topic")
+        counts = spark.sql("""
+            SELECT unix_millis(hour.start) AS window_start, event_id, guid, events FROM (
+              SELECT window(event_ts, '1 hour') AS hour, event_id, guid, count(*) AS events
+              FROM event_topic WHERE event_ts IS NOT NULL GROUP BY 1, 2, 3)""")
+        run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(save)
+                            .option("checkpointLocation", f"{run}/checkpoint"))
+    log = read_batches(spark, f"{run}/counts",
+                       "window_start bigint, event_id string, guid bigint, events bigint, batch_id bigint")
+    latest = log.groupBy("window_start", "event_id", "guid").agg(F.max_by("events", BATCH_COL).alias("events"))
+    return latest.groupBy("window_start", "event_id").agg(
+        F.sum("events").alias("events"), F.count("guid").alias("users")).select(
+        "window_start", (F.col("window_start") + 3_600_000).alias("window_end"), "event_id", "events", "users")
+
+
+TOPIC_TABLE_HOURLY_COUNTS_SQL = f"""
+SELECT event_time - event_time % 3600000 AS window_start,
+       event_time - event_time % 3600000 + 3600000 AS window_end,
+       event_id, count(*) AS events, count(DISTINCT guid) AS users
+FROM ({INGEST_EVENT_MESSAGES_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""

@@ -18,7 +18,10 @@ BATCH_COL = "batch_id"
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id`` (replacing a previous
-    attempt of the same batch)."""
+    attempt of the same batch). Rows are dealt by the folders they go to, so a
+    folder gets few files; adaptive execution splits a folder that has many rows."""
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
     out = df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, BATCH_COL).parquet(path))
@@ -27,7 +30,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
 def read_batches(spark: SparkSession, path: str, schema: str | None = None,
                  before: int | None = None) -> DataFrame | None:
     """The rows of all written batches (only those below ``before`` when
-    given), or None when nothing was written yet."""
+    given), or None when nothing was written yet. Without ``schema`` the folder
+    must hold a file to infer it from."""
     if not _exists(spark, path):
         return None
     reader = spark.read

@@ -9,13 +9,20 @@ without repeating.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tideway.operators.keyed_state import repeats
+from tideway.operators.scan import cut_lineage, time_bucket
+from tideway.session import scan_width
 from tideway.streaming.runner import run_until_caught_up
+from tideway.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 ALERT_SCHEMA = "guid bigint, last_seen timestamp, alert_at timestamp"
 STATE_SCHEMA = "last_us bigint"
@@ -29,17 +36,14 @@ def _alerts(timeout_us: int):
             state.remove()
             yield _frame(guid, [last], timeout_us)
             return
-        last = state.get[0] if state.exists else None
-        fired = []
-        for pdf in batches:
-            clocks = pdf.sort_values(["arrival_us", "event_seq"])["arrival_us"].tolist()
-            for clock in clocks:
-                if last is not None and clock - last > timeout_us:
-                    fired.append(last)
-                last = clock
+        # a key's rows can span several Arrow batches in any order; their clocks are sorted together
+        known = [np.array(state.get, np.int64)] if state.exists else []
+        clocks = np.sort(np.concatenate([*known, *(pdf["arrival_us"].to_numpy() for pdf in batches)]))
+        fired = clocks[:-1][np.diff(clocks) > timeout_us]
+        last = int(clocks[-1])
         state.update((last,))
         state.setTimeoutTimestamp((last + timeout_us) // 1000)
-        if fired:
+        if len(fired):
             yield _frame(guid, fired, timeout_us)
 
     return step
@@ -102,36 +106,48 @@ def count_changelog_stream(people: DataFrame, out_path: str, checkpoint: str):
 
 # ---------------------------------------------------------------- duplicates
 
-REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint"
 PAYLOAD = ["guid", "event_id", "event_time", "page_id"]
+REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint, batch_id bigint"
+PAYLOAD_STATE = ("guid bigint, event_id string, event_time bigint, page_id string, "
+                 "seen bigint, first_seq bigint, batch_id bigint")
 
 
-def _repeats(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen, first = state.get if state.exists else (0, None)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_us", "event_seq"],
-                                                                  kind="stable")
-    seqs = pdf["event_seq"].tolist()
-    if first is None:
-        first = seqs[0]
-    copy_no = pd.Series(range(seen + 1, seen + len(seqs) + 1), dtype="int64")
-    state.update((seen + len(seqs), first))
-    out = pd.DataFrame({"event_seq": seqs, "first_seq": first, "copy_no": copy_no})
-    yield out[out["copy_no"] > 1].astype({"first_seq": "int64"})
+def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Emit only repeats of an event payload: a table beside the output keeps,
+    per payload and batch, the copies seen and the first one's event_seq.
 
-
-def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str):
-    """Emit only repeats of an event payload: per payload the state keeps
-    how many copies were seen and the first copy's event_seq."""
+    Nearly every payload is new, so state is a table joined once a batch rather
+    than a call per payload, and only rows of repeated payloads are numbered.
+    A payload's copies in one batch are numbered in buckets of arrival time.
+    """
     from pyspark.sql import functions as F
 
-    # the payload key goes through a struct so that NULL fields group together
-    keyed = events.select("event_seq", F.unix_micros("arrival_ts").alias("arrival_us"),
-                          F.struct(*PAYLOAD).alias("payload"))
-    repeats = keyed.groupBy("payload").applyInPandasWithState(
-        _repeats, REPEAT_SCHEMA, "seen bigint, first_seq bigint", "append",
-        GroupStateTimeout.NoTimeout)
-    writer = repeats.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return run_until_caught_up(writer, path=out_path)
+    spark, state_path = events.sparkSession, f"{out_path}_payloads"
+    bucket = time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds"))
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("event_seq", "arrival_ts", *PAYLOAD)
+        write_batch(rows.groupBy(*PAYLOAD).agg(
+            F.count("*").alias("seen"), F.min(F.struct("arrival_ts", "event_seq")).alias("first"))
+            .select(*PAYLOAD, "seen", F.col("first.event_seq").alias("first_seq")), state_path, batch_id)
+        state = read_batches(spark, state_path, PAYLOAD_STATE, before=batch_id + 1)
+        code = F.xxhash64(*PAYLOAD)
+        several = state.groupBy(code.alias("code")).agg(F.sum("seen").alias("n")).where("n > 1")
+        copies = cut_lineage(rows.join(several, code == F.col("code"), "left_semi"))
+        numbered = repeats(copies, PAYLOAD, [F.col("arrival_ts"), F.col("event_seq")], bucket, "event_seq")
+        known = state.where(F.col(BATCH_COL) < batch_id).groupBy(*[F.col(c).alias(f"known_{c}") for c in PAYLOAD]).agg(
+            F.sum("seen").alias("seen"), F.min_by("first_seq", BATCH_COL).alias("first_seq"))
+        same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in PAYLOAD])
+        found = numbered.join(known, same, "left").select(
+            "event_seq", F.coalesce("first_seq", "first_event_seq").alias("first_seq"),
+            (F.col("copy_no") + F.coalesce("seen", F.lit(0))).alias("copy_no"))
+        write_batch(found.where("copy_no > 1"), out_path, batch_id)
+
+    run_until_caught_up(events.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint))
+
+
+def read_duplicates(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_batches(spark, out_path, REPEAT_SCHEMA).drop(BATCH_COL)
 
 
 # ---------------------------------------------------------------- histories with TTL
