@@ -18,7 +18,7 @@ from tideway.operators.keyed_state import (history_expire_after_write, history_r
 from tideway.operators.lateness import lateness_status, with_slowest_watermark, with_watermark
 from tideway.operators.scan import (FOLLOWING_EXCLUSIVE, PRECEDING_EXCLUSIVE, bucket_of,
                                     ordered_scan)
-from tideway.operators.sessions import assign_sessions
+from tideway.operators.sessions import session_totals
 from tideway.operators.windows import cumulate_counts, hop_counts, window_start
 
 # made-up event log of a single user for the tests: (guid, eventId, timeStamp ms, pageId)
@@ -139,13 +139,18 @@ def test_delta_segments(spark):
     assert got == [(1, 1, 4, 191), (2, 5, 7, 124), (3, 8, 9, 134)]
 
 
-def test_sessions_split_only_when_gap_exceeded(spark):
-    rows = [("u", 0, 1), ("u", 10, 2), ("u", 25, 3), ("u", 25, 4), ("u", 36, 5), ("v", 5, 6),
-            ("u", 46, 7)]
-    df = spark.createDataFrame(rows, "k string, t bigint, seq bigint")
-    got = assign_sessions(df, ["k"], F.col("t"), [F.col("t"), F.col("seq")], bucket_of("t", 8), 10)
-    result = {r.seq: r.session for r in got.collect()}
-    assert result == {1: 0, 2: 0, 3: 25, 4: 25, 5: 36, 6: 5, 7: 36}
+@pytest.mark.parametrize("width", [1, 8, 1000])
+def test_sessions_split_only_when_gap_exceeded(spark, width):
+    rows = [("u", 0, "a"), ("u", 10, "a"), ("u", 25, "b"), ("u", 25, None), ("u", 36, "c"), ("v", 5, None),
+            ("u", 46, "d"), ("u", 56, "c"), (None, 7, "a"), (None, 17, "b")]
+    df = spark.createDataFrame(rows, "k string, t bigint, p string")
+    got = session_totals(df, ["k"], F.col("t"), bucket_of("t", width), 10,
+                         {"n": ("count", F.lit(1)), "top": ("max", F.col("p"))}, ("pages", F.col("p")))
+    assert {tuple(r) for r in got.collect()} == {
+        ("u", 0, 10, 2, "a", 1), ("u", 25, 25, 2, "b", 1), ("u", 36, 56, 3, "d", 2), ("v", 5, 5, 1, None, 0),
+        (None, 7, 17, 2, "b", 2)}
+    assert session_totals(df.limit(0), [], F.col("t"), bucket_of("t", width), 10,
+                          {"n": ("count", F.lit(1))}).count() == 0
 
 
 def test_window_anti_follows_not_in(spark):

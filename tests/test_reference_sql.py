@@ -12,7 +12,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from tideway.plans import bids, cars, cdc, events, joins, lateness, messages, people, rates, streams, traffic
+from tideway.plans import bids, cars, cdc, events, joins, lateness, messages, people, rates, streams, summaries, traffic
 
 CASES = [
     (people.count_by_gender, people.COUNT_BY_GENDER_SQL),
@@ -88,6 +88,7 @@ CASES = [
     (streams.topic_table_hourly_counts, streams.TOPIC_TABLE_HOURLY_COUNTS_SQL),
     (traffic.session_page_transitions, traffic.SESSION_PAGE_TRANSITIONS_SQL),
     (traffic.source_delivery_audit, traffic.SOURCE_DELIVERY_AUDIT_SQL),
+    (summaries.daily_page_summary_table, summaries.DAILY_PAGE_SUMMARY_TABLE_SQL),
     (rates.fx_daily_weighted_rate, rates.FX_DAILY_WEIGHTED_RATE_SQL),
     (streams.stream_page_counts_with_grace, lateness.STREAM_PAGE_COUNTS_WITH_GRACE_SQL),
 ]
@@ -113,6 +114,8 @@ NARROW_WIDTHS = {"arrivalSeconds": "7", "userArrivalSeconds": "60", "eventMillis
 
 @pytest.mark.parametrize("job,sql", [
     (events.sessions_per_user, events.SESSIONS_PER_USER_SQL),
+    (events.sessions_global, events.SESSIONS_GLOBAL_SQL),
+    (joins.daily_city_activity, joins.DAILY_CITY_ACTIVITY_SQL),
     (events.ttl_history_refresh, events.TTL_HISTORY_REFRESH_SQL),
     (lateness.late_window_firings, lateness.LATE_WINDOW_FIRINGS_SQL),
     (joins.temporal_join_fx, joins.TEMPORAL_JOIN_FX_SQL),

@@ -1,16 +1,17 @@
 """Gap-based sessions, computed without sending a key's rows to one task.
 
-A row starts a session when the gap to the previous row of its key (in
-the given order) exceeds ``gap`` (or reaches it, with ``split_on_equal``).
-Both the previous value and the session's start are ordered scans (see
-``tideway.operators.scan``), bucketed by ranges of the ordering column.
+A new session starts when the gap to the previous row of the key exceeds
+``gap``. Keys are cut into buckets, ranges of the ordering column, so a
+bucket's width bounds the rows one task sorts. ``session_totals`` gives a row
+per session and reads its input once; ``mark_session_starts`` flags the rows
+that open a session.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.operators.scan import PRECEDING_EXCLUSIVE, cut_lineage, ordered_scan
@@ -33,17 +34,48 @@ def mark_session_starts(df: DataFrame, keys: Sequence[str], clock: Column, order
     return with_prev.withColumn(start, F.col(prev).isNull() | opens).drop(prev)
 
 
-def assign_sessions(df: DataFrame, keys: Sequence[str], clock: Column, order: Sequence[Column],
-                    bucket: Column, gap: int, split_on_equal: bool = False,
-                    carry: Column | None = None, out: str = "session") -> DataFrame:
-    """Add ``out``: for each row, ``carry`` evaluated at its session's first row.
+def session_totals(df: DataFrame, keys: Sequence[str], clock: Column, bucket: Column, gap: int,
+                   totals: Mapping[str, tuple[str, Column]],
+                   different: tuple[str, Column] | None = None) -> DataFrame:
+    """One row per session: ``keys``, ``session_start`` and ``session_last`` (its
+    first and last ``clock``), the ``totals`` and a count of different values.
 
-    ``carry`` defaults to the clock and must increase from one session to
-    the next (a struct led by the clock or the row's rank works).
+    ``totals`` maps a name to ``(kind, column)``, kind one of sum, count, max, min;
+    ``different`` is a name and the column whose different non-NULL values are
+    counted. NULL keys form their own group; ``clock`` must not be NULL.
+
+    Each bucket's rows are first reduced to the pieces of sessions it holds, with
+    a row for each different value. Only a bucket's first piece can continue an
+    earlier one, and one row per bucket is enough to find the session it belongs to.
     """
-    carry = clock if carry is None else carry
-    starts = cut_lineage(mark_session_starts(df, keys, clock, order, bucket, gap, split_on_equal,
-                                             start="_is_start"))
-    return ordered_scan(starts, keys, order, bucket,
-                        {out: ("max", F.when(F.col("_is_start"), carry))},
-                        contributing=F.col("_is_start")).drop("_is_start")
+    keys, (label, value) = list(keys), different or ("_different", F.lit(None))
+    rows = df.select(*keys, bucket.alias("_bucket"), clock.alias("_clock"), value.alias("_value"),
+                     *[column.alias(f"_in_{name}") for name, (_, column) in totals.items()])
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_clock")
+    before = F.lag("_clock").over(in_bucket)
+    opens = F.when(before.isNull() | (F.col("_clock") - before > gap), F.col("_clock"))
+    pieces = cut_lineage(
+        rows.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(in_bucket))
+        .groupBy(*keys, "_bucket", "_start", "_value").agg(
+            F.max("_clock").alias("_last"),
+            *[getattr(F, kind)(f"_in_{name}").alias(name) for name, (kind, _) in totals.items()]))
+
+    in_key = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_bucket")
+    edges = pieces.groupBy(*keys, "_bucket").agg(
+        F.min("_start").alias("_first"), F.max("_start").alias("_latest"), F.max("_last").alias("_until"))
+    joined = edges.withColumn("_continues", F.coalesce(
+        F.col("_first") - F.lag("_until").over(in_key) <= gap, F.lit(False)))
+    opened = F.when(~F.col("_continues") | (F.col("_latest") > F.col("_first")), F.col("_latest"))
+    continued = joined.withColumn("_opened", opened).withColumn(
+        "_session", F.max("_opened").over(in_key.rowsBetween(Window.unboundedPreceding, -1))).where("_continues").select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], "_first", "_session")
+
+    same = F.col("_start") == F.col("_first")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    whole = pieces.join(continued, same, "left").withColumn("session_start", F.coalesce("_session", "_start"))
+    merged = {name: "sum" if kind == "count" else kind for name, (kind, _) in totals.items()}
+    return whole.groupBy(*keys, "session_start").agg(
+        F.max("_last").alias("session_last"),
+        *[getattr(F, kind)(name).alias(name) for name, kind in merged.items()],
+        *([F.count_distinct("_value").alias(label)] if different else []))

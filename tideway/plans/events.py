@@ -17,7 +17,7 @@ from tideway.functions.time import epoch_ms_to_timestamp, utc_clock_text
 from tideway.operators.keyed_state import (history_expire_after_write, history_refresh_on_access,
                                            inactivity_timeouts, repeated_rows, repeats)
 from tideway.operators.scan import bucket_of, cut_lineage, time_bucket
-from tideway.operators.sessions import assign_sessions
+from tideway.operators.sessions import session_totals
 from tideway.operators.windows import cumulate_counts, hop_counts, window_start
 from tideway.session import scan_width
 from tideway.sources.tables import read_table
@@ -134,22 +134,14 @@ FROM w JOIN r ON r.p = w.p AND r.event_time < w.e GROUP BY 1, 2
 """
 
 
-def user_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    """Tag each timed event with ``session_start``, the event time of the
-    first row of its user session (a new session after a gap above ``gap_ms``)."""
-    width = scan_width(events.sparkSession, "userEventMillis")
-    return assign_sessions(events, ["guid"], F.col("event_time"),
-                           [F.col("event_time"), F.col("event_seq")],
-                           bucket_of("event_time", width), gap_ms, out="session_start")
-
-
 def sessions_per_user(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Each user's sessions: activity separated by more than ``gap_ms`` of silence."""
-    tagged = user_sessions(timed_events(spark, root).select("event_seq", "guid", "event_time",
-                                                            "page_id"), gap_ms)
-    return tagged.groupBy("guid", "session_start").agg(
-        (F.max("event_time") + gap_ms).alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.count_distinct("page_id").alias("pages"))
+    found = session_totals(
+        timed_events(spark, root), ["guid"], F.col("event_time"),
+        bucket_of("event_time", scan_width(spark, "userEventMillis")), gap_ms,
+        {"events": ("count", F.lit(1))}, ("pages", F.col("page_id")))
+    return found.select("guid", "session_start", (F.col("session_last") + gap_ms).alias("session_end"),
+                        "events", "pages")
 
 
 SESSIONS_PER_USER_SQL = """
@@ -167,14 +159,12 @@ FROM s GROUP BY guid, sid
 
 def sessions_global(spark: SparkSession, root: str, gap_ms: int = 10_000) -> DataFrame:
     """Bursts of activity over the whole log, separated by more than ``gap_ms``."""
-    events = timed_events(spark, root).select("event_seq", "guid", "event_time")
-    tagged = assign_sessions(events, [], F.col("event_time"),
-                             [F.col("event_time"), F.col("event_seq")],
-                             bucket_of("event_time", scan_width(spark, "eventMillis")),
-                             gap_ms, out="session_start")
-    return tagged.groupBy("session_start").agg(
-        (F.max("event_time") + gap_ms).alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.count_distinct("guid").alias("users"))
+    found = session_totals(
+        timed_events(spark, root), [], F.col("event_time"),
+        bucket_of("event_time", scan_width(spark, "eventMillis")), gap_ms,
+        {"events": ("count", F.lit(1))}, ("users", F.col("guid")))
+    return found.select("session_start", (F.col("session_last") + gap_ms).alias("session_end"),
+                        "events", "users")
 
 
 SESSIONS_GLOBAL_SQL = """

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tideway.functions.time import utc_date_of_ms
 from tideway.operators.joins import asof_join, not_in_window_anti
-from tideway.operators.scan import cut_lineage
+from tideway.operators.scan import bucket_of
+from tideway.operators.sessions import session_totals
 from tideway.operators.windows import window_start
-from tideway.plans.events import page_events, timed_events, user_sessions
+from tideway.plans.events import page_events, timed_events
 from tideway.session import scan_width
 from tideway.sources.tables import read_table
 
@@ -216,27 +217,15 @@ def daily_city_activity(spark: SparkSession, root: str, gap_ms: int = 1_800_000)
         "event_seq", "guid", "event_time", "arrival_ts", "src_partition", "src_offset")).select(
         "event_seq", "guid", "event_time", "arrival_ts")
     profiles = read_table(spark, root, "profile_updates")
-    enriched = cut_lineage(profiles_at_arrival(events, profiles, "left")
-                           .withColumn("city", F.trim(F.col("city"))))
-    tagged = enriched.transform(lambda df: _sessions_with_city(df, gap_ms))
-    sessions = tagged.groupBy("guid", "_first").agg(F.count(F.lit(1)).alias("events"))
-    return sessions.groupBy(utc_date_of_ms(F.col("_first.event_time")).alias("day"),
-                            F.col("_first.city").alias("city")).agg(
+    enriched = profiles_at_arrival(events, profiles, "left").withColumn("city", F.trim(F.col("city")))
+    sessions = session_totals(
+        enriched, ["guid"], F.col("event_time"), bucket_of("event_time", scan_width(spark, "userEventMillis")),
+        gap_ms, {"events": ("count", F.lit(1)), "first": ("min", F.struct("event_time", "event_seq", "city"))})
+    return sessions.groupBy(utc_date_of_ms("session_start").alias("day"), F.col("first.city").alias("city")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("guid").alias("users"),
         F.sum("events").cast("bigint").alias("events"))
 
 
-def _sessions_with_city(df: DataFrame, gap_ms: int) -> DataFrame:
-    from tideway.operators.sessions import assign_sessions
-
-    return assign_sessions(df, ["guid"], F.col("event_time"),
-                           [F.col("event_time"), F.col("event_seq")],
-                           F.floor(F.col("event_time") / F.lit(
-                               scan_width(df.sparkSession, "userEventMillis"))).cast("bigint"),
-                           gap_ms,
-                           carry=F.struct("event_time", "event_seq", "city"), out="_first")
-
-
 DAILY_CITY_ACTIVITY_SQL = """
 WITH v AS (SELECT * FROM page_events WHERE guid IS NOT NULL AND event_time IS NOT NULL),
 d AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY src_partition, src_offset
