@@ -40,22 +40,24 @@ def load_encoder(path: str):
     """Encoder of a byte-level BPE vocabulary file, as text -> numpy ids.
 
     The file's own library would return the same ids several times slower.
-    Strings that look like special tokens are ordinary text.
+    Tokens that the file adds to its vocabulary, such as the end of a text,
+    keep their own id wherever they occur.
     """
     import json
 
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
+    vocabulary = file["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in file.get("added_tokens") or []}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
-    special = ranks.pop(b"<|endoftext|>", None)
-    del special
-    encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.asarray(encoding.encode_to_numpy(text, disallowed_special=()), "<u4")
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()
+             if token not in added and all(c in byte for c in token)}
+    encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: np.asarray(encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
 
 
 def pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
