@@ -8,6 +8,7 @@ few and looks random is taken for a live credential.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +32,48 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 #: A value held by at least this many repositories and owners is an example.
 EXAMPLE_REPOSITORIES = 3
 EXAMPLE_OWNERS = 4
-#: A live credential has at least this many different characters.
-LIVE_CHARACTERS = 8
+#: A value is no random one if random values have so few different characters more rarely than this.
+RARE = 1e-6
+#: Alphabets a value may be drawn from, the smallest first.
+ALPHABETS = ((re.compile(r"[0-9]+"), 10), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), (re.compile(r"[a-z]+|[A-Z]+"), 26),
+             (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 36), (re.compile(r"(?s:.+)"), 64))
+#: A short piece again and again, three times at least.
+REPEATED = re.compile(r"(?s:(.{1,8}?)\1{2,}(.{0,7}))")
+#: Values put together from these words alone stand for a credential.
+STAND_INS = re.compile(
+    r"(?i:(?:(?:your|my|the|an?|some|enter|insert|put|add|replace|change|with|me|this|here|example|sample|dummy|fake|test"
+    r"|demo|default|placeholder|redacted|hidden|removed|foo|bar|baz|qwerty|uiop|asdf|ghjkl|deadbeef|cafebabe|password"
+    r"|passwd|secret|token|access|api|key|value|string|x{3,}+|AKIAIOSFODNN7)[-_.=+/]*+)+[0-9]{0,4}[-_.=+/]*)")
 PLACEHOLDER = "[SECRET]"
 
 _COMPILED = {kind: (re.compile(pattern, re.ASCII), group, least)
              for kind, (pattern, group, least) in PATTERNS.items()}
 
 
+def looks_random(value: str) -> bool:
+    """Whether ``value`` may have been drawn at random, judged by its length and alphabet.
+
+    Repeated pieces, runs such as ``abcd`` or ``4321`` over three quarters of
+    it, and stand-ins such as ``your_api_key_here`` were written by hand.
+    """
+    size = next(n for pattern, n in ALPHABETS if pattern.fullmatch(value))
+    few = len(set(value))
+    if few < size and math.comb(size, few) * (few / size) ** len(value) < RARE:
+        return False
+    if STAND_INS.fullmatch(value) or ((m := REPEATED.fullmatch(value)) and m[1].startswith(m[2])):
+        return False
+    in_runs, run, last = 0, 1, None
+    for a, b in zip(value, value[1:] + "\0"):
+        step = ord(b) - ord(a)
+        if step == last or run == 1 and abs(step) <= 1:
+            run += 1
+        else:
+            in_runs += run if run >= 4 else 0
+            run = 2 if abs(step) <= 1 else 1
+        last = step if abs(step) <= 1 else None
+    return 4 * in_runs < 3 * len(value)
+
+
 def find_candidates(text: str) -> list[dict]:
     """Candidate spans in code points, ends exclusive, by start and kind; with the value's own span."""
     lowered = None
@@ -55,7 +90,7 @@ def find_candidates(text: str) -> list[dict]:
                 found.append((m.start(), order, {
                     "kind": kind, "start": m.start(), "end": m.end(), "value_start": start, "value_end": end,
                     "value_hash": hashlib.sha256(value.encode()).digest()[:16],
-                    "characters": len(set(value))}))
+                    "random": looks_random(value)}))
     return [c for _, _, c in sorted(found, key=lambda x: x[:2])]
 
 
@@ -63,24 +98,24 @@ def scan_candidates(docs: DataFrame, keep: list[Column]) -> DataFrame:
     """The columns ``keep`` of each document and its ``candidates``."""
     return map_texts(docs, keep,
                      "candidates array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,"
-                     "value_end:bigint,value_hash:binary,characters:int>>",
+                     "value_end:bigint,value_hash:binary,random:boolean>>",
                      lambda: lambda texts: [[find_candidates(t) for t in texts]])
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
     """``(value_hash, repositories, owners, live)`` of each value in
-    ``candidates(repository, owner, value_hash, characters)``. Occurrences are
+    ``candidates(repository, owner, value_hash, random)``. Occurrences are
     first reduced to one row per value, repository and owner, then per value
     and repository, so a value copied everywhere is counted in parts."""
-    each = candidates.groupBy("value_hash", "repository", "owner").agg(F.max("characters").alias("characters"))
+    each = candidates.groupBy("value_hash", "repository", "owner").agg(F.max("random").alias("random"))
     by_repository = each.groupBy("value_hash", "repository").agg(
-        F.count("*").alias("owners"), F.max("characters").alias("characters"))
+        F.count("*").alias("owners"), F.max("random").alias("random"))
     return by_repository.groupBy("value_hash").agg(
         F.count("*").alias("repositories"), F.sum("owners").alias("owners"),
-        F.max("characters").alias("characters")).select(
+        F.max("random").alias("random")).select(
         "value_hash", "repositories", "owners",
         (((F.col("repositories") < EXAMPLE_REPOSITORIES) | (F.col("owners") < EXAMPLE_OWNERS))
-         & (F.col("characters") >= LIVE_CHARACTERS)).alias("live"))
+         & F.col("random")).alias("live"))
 
 
 def judged_candidates(scanned: DataFrame) -> DataFrame:
