@@ -1,78 +1,132 @@
-"""Removal of passages that repeat across a corpus, by windows of lines.
+"""Removal of passages that repeat across a corpus, by windows of lines and of words.
 
-Every three consecutive lines of a document form a window. Windows with
-equal lines are found over the whole corpus; the first in document order
-stays and the lines under every later one go.
+Every three consecutive lines of a document form a window, and so do runs of
+words chosen by their content, wherever lines begin and end. Any passage of
+``PASSAGE_WORDS`` words therefore holds a window that each of its copies holds
+too. Equal windows are found over the whole corpus; the first in document order
+stays and the words under every later one go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm.texts import corpus_table, map_texts, whole_text
 from tideway.operators.scan import cut_lineage
 
 WINDOW_LINES = 3
+#: Repeated passages of this many words are found wherever they lie.
+PASSAGE_WORDS = 50
+#: Words in a window inside a passage. One of the windows that start at any
+#: ``PASSAGE_WORDS - RUN_WORDS + 1`` neighbouring words is chosen.
+RUN_WORDS = 25
+_POWERS = np.cumprod(np.full(RUN_WORDS, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def chosen_runs(words: list[str]) -> list[int]:
+    """First words of the runs whose hash is the least among their neighbours'."""
+    import xxhash
+
+    if len(words) < PASSAGE_WORDS:
+        return []
+    runs = np.convolve(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), _POWERS, "valid")
+    near = np.lib.stride_tricks.sliding_window_view(runs, PASSAGE_WORDS - RUN_WORDS + 1)
+    return np.unique(near.argmin(1) + np.arange(len(near))).tolist()
 
 
-def line_windows(text: str, size: int = WINDOW_LINES) -> list[dict]:
-    """Windows of ``size`` consecutive lines: a 128-bit hash, first and last line number.
+def passage_windows(text: str, size: int = WINDOW_LINES) -> list[dict]:
+    """Windows of ``size`` consecutive lines and of chosen runs of words: a
+    128-bit hash, numbers of the first and last word.
 
     Lines count without surrounding white space; blank lines are passed over.
+    A text of fewer lines forms one window of what it has.
     """
     import xxhash
 
-    lines = [(i, line) for i, raw in enumerate(text.split("\n")) if (line := raw.strip())]
-    return [{"hash": xxhash.xxh3_128_digest("\n".join(line for _, line in lines[k:k + size]).encode()),
-             "first": lines[k][0], "last": lines[k + size - 1][0]}
-            for k in range(len(lines) - size + 1)]
+    lines, words = [], []
+    for raw in text.split("\n"):
+        if own := raw.split():
+            lines.append((raw.strip(), len(words), len(words) + len(own) - 1))
+            words += own
+    size = min(size, len(lines))
+    found = [("\n".join(line for line, _, _ in lines[k:k + size]), lines[k][1], lines[k + size - 1][2])
+             for k in range(len(lines) - size + 1 if lines else 0)]
+    found += [(" ".join(words[i:i + RUN_WORDS]), i, i + RUN_WORDS - 1) for i in chosen_runs(words)]
+    return [{"hash": xxhash.xxh3_128_digest(part.encode()), "first": first, "last": last} for part, first, last in found]
+
+
+def without_words(text: str, passages: list) -> tuple[str, int]:
+    """``text`` without the words ``[first, last]`` of each passage, and how many lines went whole.
+
+    Blank lines inside a passage go with it.
+    """
+    end = max(last for _, last in passages) + 2
+    gone, inside = np.zeros(end, bool), np.zeros(end, bool)
+    for first, last in passages:
+        gone[first:last + 1] = True
+        inside[first + 1:last + 1] = True
+    kept, removed, at = [], 0, 0
+    for line in text.split("\n"):
+        n = len(line.split())
+        under = gone[at:at + n]
+        if under.sum() == n if n else inside[at:at + 1].any():
+            removed += 1
+        elif under.any():
+            words = re.findall(r"\S+\s*", line)
+            left = [w for i, w in enumerate(words) if i >= len(under) or not under[i]]
+            kept.append(line[:len(line) - len(line.lstrip())] + "".join(left))
+        else:
+            kept.append(line)
+        at += n
+    return "\n".join(kept), removed
 
 
 def repeated_passages(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``(id, text_hash, passages)``: line ranges ``[first, last]`` of each
-    document that lie under later occurrences of a window, merged where they
-    touch. Documents without any are not listed."""
+    """``(id, text_hash, passages)``: word ranges ``[first, last]`` of each
+    document that lie under later occurrences of a window. Documents without
+    any are not listed."""
     windows = cut_lineage(map_texts(
         docs, [F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text_hash")],
         "windows array<struct<hash:binary,first:int,last:int>>",
-        lambda: lambda texts: [[line_windows(t, size) for t in texts]])
+        lambda: lambda texts: [[passage_windows(t, size) for t in texts]])
         .select("id", "text_hash", F.explode("windows").alias("w")).select("id", "text_hash", "w.*"))
     place = F.struct("id", "text_hash", "first")
     kept = (windows.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("times"))
             .where("times > 1").select("hash", "kept"))
     later = windows.join(kept, "hash").where(place != F.col("kept"))
-
-    # a range starts where no earlier window of the document reaches the line before
-    doc = Window.partitionBy("id", "text_hash")
-    before = doc.orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True))
-    ranges = (later.select("id", "text_hash", "first", "last").distinct()
-              .withColumn("opens", opens.cast("int"))
-              .withColumn("range", F.sum("opens").over(doc.orderBy("first", "last")))
-              .groupBy("id", "text_hash", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")))
-    return ranges.groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("passages"))
+    return (later.select("id", "text_hash", "first", "last").distinct()
+            .groupBy("id", "text_hash").agg(F.collect_list(F.array("first", "last")).alias("passages")))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with later occurrences of repeated line windows cut from ``text``.
+    """``docs`` with later occurrences of repeated windows cut from ``text``.
 
     No document is dropped: one that repeats earlier ones throughout keeps an
-    empty text. Documents of fewer than ``size`` lines have no window and stay
-    as they are, as do NULL texts. Rows that repeat both id and text are one
+    empty text. NULL texts stay as they are. Rows that repeat both id and text are one
     document and get equal texts. ``n_chars``, where present, follows the text.
     """
     return _without_passages(docs, size, [])
 
 
+def _cut(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(None, 0) if p is None else without_words(t, p) for t, p in zip(texts, passages, strict=True)],
+                        columns=["text", "removed"])
+
+
 def _without_passages(docs: DataFrame, size: int, more: list[Column]) -> DataFrame:
     found = repeated_passages(docs, size)
     d, p = docs.alias("d"), found.alias("p")
     joined = d.join(p, F.col("d.doc_id").eqNullSafe(F.col("p.id"))
                     & (F.xxhash64(whole_text("d.text")) == F.col("p.text_hash")), "left")
-    under = lambda i: F.exists("p.passages", lambda r: (i >= r["first"]) & (i <= r["last"]))
-    lines = F.filter(F.split("d.text", "\n"), lambda line, i: ~under(i))
-    text = F.when(F.col("p.passages").isNull(), F.col("d.text")).otherwise(F.array_join(lines, "\n"))
+    changed = F.col("p.passages").isNotNull()
+    cut = F.pandas_udf(_cut, "text string, removed int")
+    joined = joined.withColumn("cut", cut(F.when(changed, F.col("d.text")), F.col("p.passages")))
+    text = F.when(changed, F.col("cut.text")).otherwise(F.col("d.text"))
     new = {"text": text}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col("p.passages").isNull(), F.col("d.n_chars")).otherwise(
@@ -82,7 +136,6 @@ def _without_passages(docs: DataFrame, size: int, more: list[Column]) -> DataFra
 
 def corpus_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ``documents`` table without repeated passages: id, text that
-    is left, and the number of lines removed."""
-    removed = F.coalesce(F.aggregate("p.passages", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
+    is left, and the number of lines removed whole."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return _without_passages(docs, WINDOW_LINES, [removed.alias("removed_lines")])
+    return _without_passages(docs, WINDOW_LINES, [F.col("cut.removed").alias("removed_lines")])
