@@ -1,98 +1,83 @@
 """Documents scored by the difference of two language models.
 
 A target model is counted from text known to be good, a background model from
-the whole corpus. Both are interpolated bigram models over one vocabulary, so
-the difference of their losses per token tells how much more a document
-resembles the target than the corpus.
+the whole corpus. Both are interpolated bigram models over every word of the
+corpus, so the difference of their losses per word tells how much more a
+document resembles the target than the corpus. Counts are tables keyed by word
+or pair of words, which grow with the corpus and are never held in one place.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.texts import corpus_table, map_texts, whole_text
+from tideway.llm.texts import BLOCK_ROWS, corpus_table, whole_text
 from tideway.operators.scan import cut_lineage
 
-#: Tokens of the shared vocabulary: the document edge, word shapes, and the most frequent words.
-VOCABULARY = 1024
-SHAPES = 32
-#: Tokens' worth of belief in the word alone when its neighbour is rare.
+#: Stands before the first word of a text and after the last.
+EDGE = 0
+#: Words' worth of belief in the word alone when its neighbour is rare.
 BACKOFF = 50.0
-#: Words whose token numbers a task remembers.
-REMEMBERED_WORDS = 1 << 18
+#: Times that every word counts as seen besides.
+UNSEEN = 0.5
+#: Counts of each model in each half of the corpus.
+COUNTS = ("background_0", "background_1", "target_0", "target_1")
 
 
-def word_shape(word: bytes) -> int:
-    """Class of a word outside the vocabulary: capitals, signs, digits, accents, length."""
-    bare = word.rstrip(b".,")
-    return (bare.isupper() + 2 * (not bare.isalnum() and bare.isascii()) + 4 * any(48 <= c < 58 for c in bare[:4])
-            + 8 * (not bare.isascii()) + 16 * (len(bare) > 10))
+def word_pairs(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``(before, word)`` beside the columns ``keep``: 64-bit hashes of all
+    neighbouring words of each whole text, edges included."""
+    source = docs.select(*keep, whole_text().alias("whole_text"))
 
-
-def frequent_words(docs: DataFrame, most: int = VOCABULARY - SHAPES - 1) -> list[str]:
-    """The ``most`` most frequent words of the whole corpus, counted by Spark."""
-    words = docs.select(F.explode(F.split(whole_text(), r"[ \t\n\x0B\f\r]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return [row.word for row in top.collect()]
-
-
-def encode_words(docs: DataFrame, words: list[str]) -> DataFrame:
-    """``(doc_id, tokens)``: 16-bit token numbers of each whole text."""
-    numbers = {w.encode(): i + SHAPES + 1 for i, w in enumerate(words)}
-
-    def start():
-        @functools.lru_cache(REMEMBERED_WORDS)
-        def number(word: bytes) -> int:
-            return numbers.get(word) or 1 + word_shape(word)
-
-        return lambda texts: [[np.fromiter(map(number, t.encode().split()), "<u2").tobytes() for t in texts]]
-
-    return map_texts(docs, [F.col("doc_id")], "tokens binary", start)
-
-
-def _cells(tokens: bytes) -> np.ndarray:
-    """Bigrams of one text as ``previous * VOCABULARY + next``; the edge precedes the first word."""
-    t = np.frombuffer(tokens, "<u2").astype(np.int64)
-    return np.append(0, t[:-1]) * VOCABULARY + t if len(t) else t
-
-
-def count_bigrams(encoded: DataFrame) -> DataFrame:
-    """``(cell, background_0, background_1, target_0, target_1)`` over
-    ``encoded(tokens, half, target)``. Each task adds up its own texts in a table
-    of fixed size before anything is shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((4, VOCABULARY ** 2), np.int64)
+        import xxhash
+
         for batch in batches:
-            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
-            grouped: dict[int, list] = {}
-            for tokens, half, target in rows:
-                for table in (half, 2 + half) if target else (half,):
-                    grouped.setdefault(table, []).append(_cells(tokens))
-            for table, cells in grouped.items():
-                total[table] += np.bincount(np.concatenate(cells), minlength=VOCABULARY ** 2)
-        used = np.flatnonzero(total.any(0))
-        for first in range(0, len(used), 1 << 16):
-            part = used[first:first + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(t[part]) for t in total)], names=names)
-
-    names = ["cell", "background_0", "background_1", "target_0", "target_1"]
-    each = encoded.select("tokens", "half", "target").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
-    return each.groupBy("cell").agg(*[F.sum(n).alias(n) for n in names[1:]])
-
-
-def losses(counts: np.ndarray, tokens: float) -> np.ndarray:
-    """Loss of every bigram under a model of ``counts``, scaled to a total of ``tokens``."""
-    counts = counts.reshape(VOCABULARY, VOCABULARY) * (tokens / max(1.0, counts.sum()))
-    alone = counts.sum(0) + 0.5
-    alone /= alone.sum()
-    given = (counts + BACKOFF * alone) / (counts.sum(1, keepdims=True) + BACKOFF)
-    return -np.log(given).astype(np.float32).ravel()
+            for first in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(first, BLOCK_ROWS)
+                texts = [t.encode().split() for t in block.column(block.num_columns - 1).to_pylist()]
+                row = np.repeat(np.arange(len(texts)), [len(t) + 1 if t else 0 for t in texts])
+                # the edge that closes a text also opens the next
+                word = np.fromiter((h for t in texts if t for h in (*map(xxhash.xxh3_64_intdigest, t), EDGE)),
+                                   np.uint64, len(row)).view(np.int64)
+                before = np.append(EDGE, word[:-1])[:len(word)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(pa.array(row)) for c in block.columns[:-1]), pa.array(before), pa.array(word)],
+                    names=[*keep, "before", "word"])
+
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
+    return source.mapInArrow(run, ", ".join([*kinds, "before bigint", "word bigint"]))
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``(before, word)`` with its ``COUNTS`` over ``docs(text, half, target)``."""
+    return word_pairs(docs, ["half", "target"]).groupBy("before", "word").agg(
+        *[F.count_if((F.col("half") == half) & (F.col("target") | F.lit(model == "background")))
+          .alias(f"{model}_{half}") for model in ("background", "target") for half in (0, 1)])
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """``(before, word)`` with its loss under each of the four models, all scaled to equal totals."""
+    # every word of a text stands before another or the edge, so one count serves for both places
+    words = cut_lineage(pairs.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS]))
+    totals = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS]).first()
+    size = float(max(1, min(totals["target_0"], totals["target_1"])))
+
+    def loss(c: str) -> Column:
+        scale = F.lit(size / max(1, totals[c]))
+        # a model without any text knows all words equally
+        whole = (size if totals[c] else 0.0) + UNSEEN * totals["words"]
+        alone = (F.col(f"w.{c}") * scale + UNSEEN) / F.lit(whole)
+        return -F.log((F.col(f"p.{c}") * scale + BACKOFF * alone) / (F.col(f"b.{c}") * scale + BACKOFF))
+
+    return (pairs.alias("p").join(words.alias("w"), F.col("p.word") == F.col("w.word"))
+            .join(words.alias("b"), F.col("p.before") == F.col("b.word"))
+            .select("p.before", "p.word", *[loss(c).alias(c) for c in COUNTS]))
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -101,35 +86,26 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     ``target_ids(doc_id)`` names the documents the target model is counted
     from. Models are matched: each document is scored by two models counted
     from the other half of the corpus and scaled to equal totals, so none has
-    seen it. ``score`` is the background loss less the target loss per token,
+    seen it. ``score`` is the background loss less the target loss per word,
     higher for text like the target; texts without words have losses and score 0.
     """
-    encoded = cut_lineage(encode_words(docs, frequent_words(docs))
-                          .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
+    half = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(2)), F.lit(0)).cast("int")
+    source = docs.select("doc_id", "text", half.alias("half"), F.xxhash64(whole_text()).alias("text_hash"))
     wanted = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    known = encoded.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    found = count_bigrams(known).toPandas().to_numpy(np.int64).reshape(-1, 5)
-    counts = np.zeros((4, VOCABULARY ** 2))
-    counts[:, found[:, 0]] = found[:, 1:].T
-    size = max(1.0, counts[2:].sum(1).min())
-    # a document of one half reads the tables of the other
-    tables = [(losses(counts[2 + other], size), losses(counts[other], size)) for other in (1, 0)]
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = np.zeros((4, batch.num_rows))
-            for i, (tokens, half) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                if len(cells := _cells(tokens)):
-                    target, background = (float(t[cells].mean()) for t in shared.value[half])
-                    made[:, i] = len(cells), target, background, background - target
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(made[0].astype(np.int64)), *map(pa.array, made[1:])], names=names)
-
-    names = ["doc_id", "tokens", "target_loss", "background_loss", "score"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "tokens", "half").mapInArrow(
-        run, f"doc_id {kind}, tokens bigint, target_loss double, background_loss double, score double")
+    known = source.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    losses = pair_losses(cut_lineage(count_pairs(known)))
+
+    # a document of one half reads the counts of the other
+    other = lambda model: F.when(F.col("half") == 0, F.col(f"{model}_1")).otherwise(F.col(f"{model}_0"))
+    found = (word_pairs(source, ["doc_id", "text_hash", "half"]).join(losses, ["before", "word"])
+             .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+             .agg(F.avg(other("target")).alias("target"), F.avg(other("background")).alias("background")))
+    words = F.filter(F.split(whole_text(), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
+    rows = source.select("doc_id", "text_hash", F.size(words).cast("bigint").alias("tokens"))
+    target, background = (F.coalesce(c, F.lit(0.0)) for c in ("target", "background"))
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select(
+        "doc_id", "tokens", target.alias("target_loss"), background.alias("background_loss"),
+        (background - target).alias("score"))
 
 
 def corpus_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
