@@ -110,7 +110,7 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             if len(v):
                 scores, ids = nearest(np.stack(q["vector"]), q["vec_id"].to_numpy(), q["floor"].to_numpy(float),
                                       np.stack(v["vector"]), v["vec_id"].to_numpy(), k)
-                some = ids >= 0
+                some = scores > -np.inf
                 parts.append(pd.DataFrame({"query_id": np.repeat(q["vec_id"].to_numpy(), some.sum(1)),
                                            "vec_id": ids[some], "score": scores[some].astype(np.int64)}))
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
@@ -130,7 +130,7 @@ def top_products(vectors: DataFrame, asks: Column, k: int = NEAREST) -> DataFram
     ``k`` highest inner products with other vectors of its length.
 
     Queries meet shards in blocks of bounded size. ``vectors`` is as
-    ``whole_vectors`` gives it, with ids of 0 or more.
+    ``whole_vectors`` gives it.
     """
     held = cut_lineage(vectors.withColumn("asks", asks))
     rows, queries = held.agg(F.count("*"), F.count_if("asks")).first()
