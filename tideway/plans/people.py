@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.functions.accumulators import MEAN, partial_states, register_accumulator
 from tideway.functions.strings import non_empty_split, split_keep_inner
 from tideway.functions.udfs import call, register_first_char
 from tideway.operators.changelog import count_changelog
@@ -126,10 +127,12 @@ FIRST_LETTER_OF_NAME_SQL = "SELECT id, name, substring(name, 1, 1) AS first_char
 
 
 def mean_score_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    """Mean of the non-NULL scores per gender, from a mergeable (sum, count) accumulator."""
-    acc = _people(spark, root).groupBy("gender").agg(
-        F.sum("score").alias("_sum"), F.count("score").alias("scored"))
-    return acc.select("gender", (F.col("_sum") / F.col("scored")).alias("avg_score"), "scored")
+    """Mean of the non-NULL scores per gender through a registered accumulator.
+    Scores are added up where they are read, so only one state per gender and task is shuffled."""
+    register_accumulator(spark, MEAN)
+    states = partial_states(_people(spark, root), ["gender"], ["score"], MEAN)
+    return spark.sql("""SELECT gender, mean_of(state) AS avg_score, known_of(state) AS scored
+                        FROM {states} GROUP BY gender""", states=states)
 
 
 MEAN_SCORE_BY_GENDER_SQL = """
