@@ -134,7 +134,7 @@ def test_delta_segments(spark):
     df = spark.createDataFrame([("car1", *r) for r in rows],
                                "car string, minute int, position int, speed int")
     got = [(r.segment_no, r.first_minute, r.last_minute, r.top_speed) for r in
-           delta_segments(df, "car", "minute", "position", "speed", 10000).orderBy("segment_no")
+           delta_segments(df, "car", "minute", "position", "speed", 10000, F.col("minute")).orderBy("segment_no")
            .collect()]
     assert got == [(1, 1, 4, 191), (2, 5, 7, 124), (3, 8, 9, 134)]
 

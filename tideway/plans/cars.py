@@ -123,7 +123,7 @@ def delta_segments_top_speed(spark: SparkSession, root: str,
     """Cut each car's trip where it has moved more than ``threshold`` past the
     segment's anchor; report each closed segment's top speed."""
     cars = _cars(spark, root).select("car", "minute", "position", "speed")
-    return delta_segments(cars, "car", "minute", "position", "speed", threshold)
+    return delta_segments(cars, "car", "minute", "position", "speed", threshold, _minute_bucket(spark))
 
 
 def max_speed_per_segment(spark: SparkSession, root: str, block: int = 10) -> DataFrame:
