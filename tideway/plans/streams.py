@@ -86,7 +86,7 @@ def sessions_upsert_table(spark: SparkSession, root: str,
     """User sessions kept in a keyed table that each micro-batch merges into."""
     run = run_folder(spark, "sessions_upsert_table")
     for events in commits or [table_stream(spark, root, "page_events")]:
-        jobs.session_table_stream(events, f"{run}/log", f"{run}/checkpoint")
+        jobs.session_table_stream(events, f"{run}/log", f"{run}/checkpoint", snapshot_every=2)
     return jobs.read_session_table(spark, f"{run}/log")
 
 
@@ -109,7 +109,7 @@ def cdc_table_current(spark: SparkSession, root: str,
     envelopes in micro-batches and resumes after its last applied change."""
     run = run_folder(spark, "cdc_table_current")
     for envelopes in commits or [table_stream(spark, root, "cdc_envelopes")]:
-        jobs.apply_changes_stream(envelopes, f"{run}/log", f"{run}/checkpoint")
+        jobs.apply_changes_stream(envelopes, f"{run}/log", f"{run}/checkpoint", snapshot_every=2)
     return jobs.current_from_changes(spark, f"{run}/log")
 
 
