@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideway.sources.tables import SCHEMAS
-from tideway.streaming import jobs
+from tideway.streaming import jobs, stateful
 from tideway.streaming.change_logs import ChangeLog
 from tideway.streaming.runner import table_stream
 
@@ -76,3 +77,27 @@ def test_redelivered_changes_of_any_earlier_batch_are_ignored(spark, scratch_dir
         spark.createDataFrame(rows, SCHEMAS["cdc_envelopes"]).coalesce(1).write.mode("append").parquet(src)
         jobs.apply_changes_stream(table_stream(spark, src, "cdc_envelopes"), log, ck, snapshot_every=2)
     assert {r.id: r.line for r in jobs.current_from_changes(spark, log).collect()} == {1: "new", 2: "b", 3: "c", 9: "x"}
+
+
+def test_repeats_are_found_in_any_earlier_batch(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    rng, arrival, rows = random.Random(4), 0, []
+    for _ in range(4):
+        part = []
+        for _ in range(60):
+            arrival += 1
+            # made-up events over three days, some without a time, user or page
+            time = rng.choice([None, rng.randrange(3) * stateful.DAY_MS + 5])
+            part.append((arrival, rng.choice([None, 1, 2, 3]), rng.choice("ab"), time, rng.choice([None, "p", "q"]),
+                         datetime.datetime.fromtimestamp(arrival * 60, datetime.UTC), 0, arrival))
+        rows += part
+        spark.createDataFrame(part, SCHEMAS["page_events"]).write.mode("append").parquet(src)
+        stateful.duplicates_stream(table_stream(spark, src, "page_events"), out, ck, snapshot_every=2)
+    copies, expected = {}, set()
+    for seq, *payload, _, _, _ in rows:
+        first, n = copies.get(tuple(payload), (seq, 0))
+        copies[tuple(payload)] = first, n + 1
+        expected |= {(seq, first, n + 1)} if n else set()
+    assert {tuple(r) for r in stateful.read_duplicates(spark, out).collect()} == expected
+    day = stateful.payload_log(f"{out}_payloads", 2).changes(spark, where=F.col("event_day") == 1)
+    assert {r.event_time for r in day.collect()} == {stateful.DAY_MS + 5}

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideway.operators.keyed_state import repeats
 from tideway.operators.scan import cut_lineage, time_bucket
 from tideway.session import scan_width
+from tideway.streaming.change_logs import SNAPSHOT_EVERY, ChangeLog
 from tideway.streaming.runner import run_until_caught_up
 from tideway.streaming.sinks import BATCH_COL, read_batches, write_batch
 
@@ -59,8 +61,6 @@ def inactivity_alerts_stream(events: DataFrame, out_path: str, checkpoint: str,
                              timeout_s: int = 1800, delay: str = "0 seconds"):
     """Alert once whenever a user has been silent for ``timeout_s`` seconds of
     arrival time. Rows must arrive in arrival order (within ``delay``)."""
-    from pyspark.sql import functions as F
-
     timeout_us = timeout_s * 1_000_000
     keyed = (events.withWatermark("arrival_ts", delay)
              .select("guid", "event_seq", "arrival_ts",
@@ -109,39 +109,60 @@ def count_changelog_stream(people: DataFrame, out_path: str, checkpoint: str):
 PAYLOAD = ["guid", "event_id", "event_time", "page_id"]
 REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint, batch_id bigint"
 PAYLOAD_STATE = ("guid bigint, event_id string, event_time bigint, page_id string, "
-                 "seen bigint, first_seq bigint, batch_id bigint")
+                 "seen bigint, first_seq bigint, event_day bigint, batch_id bigint")
+DAY_MS = 86_400_000
+
+
+def _known_payloads(log: DataFrame) -> DataFrame:
+    """Per payload all copies seen, and the first row of the earliest batch that held it."""
+    return log.groupBy(*PAYLOAD, "event_day").agg(
+        F.sum("seen").alias("seen"), F.min(F.struct(BATCH_COL, "first_seq")).alias("_first")).select(
+        *PAYLOAD, "seen", "_first.first_seq", "event_day", f"_first.{BATCH_COL}")
+
 
+def payload_log(path: str, every: int = SNAPSHOT_EVERY) -> ChangeLog:
+    """Copies seen of each payload. Equal payloads have equal event times, so the log
+    is parted by their day (-1 without a time) and a batch reads only the days it holds."""
+    return ChangeLog(path, PAYLOAD_STATE, _known_payloads, ("event_day",), every)
 
-def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Emit only repeats of an event payload: a table beside the output keeps,
-    per payload and batch, the copies seen and the first one's event_seq.
+
+def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str,
+                      snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Emit only repeats of an event payload: ``payload_log`` keeps, per payload,
+    the copies seen and the first one's event_seq.
 
     Nearly every payload is new, so state is a table joined once a batch rather
     than a call per payload, and only rows of repeated payloads are numbered.
     A payload's copies in one batch are numbered in buckets of arrival time.
     """
-    from pyspark.sql import functions as F
-
-    spark, state_path = events.sparkSession, f"{out_path}_payloads"
+    spark, log = events.sparkSession, payload_log(f"{out_path}_payloads", snapshot_every)
     bucket = time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds"))
 
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return functools.reduce(operator.and_, [left[c].eqNullSafe(right[c]) for c in PAYLOAD])
+
     def number(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("event_seq", "arrival_ts", *PAYLOAD)
-        write_batch(rows.groupBy(*PAYLOAD).agg(
-            F.count("*").alias("seen"), F.min(F.struct("arrival_ts", "event_seq")).alias("first"))
-            .select(*PAYLOAD, "seen", F.col("first.event_seq").alias("first_seq")), state_path, batch_id)
-        state = read_batches(spark, state_path, PAYLOAD_STATE, before=batch_id + 1)
-        code = F.xxhash64(*PAYLOAD)
-        several = state.groupBy(code.alias("code")).agg(F.sum("seen").alias("n")).where("n > 1")
-        copies = cut_lineage(rows.join(several, code == F.col("code"), "left_semi"))
+        own = cut_lineage(rows.groupBy(*PAYLOAD).agg(
+            F.count("*").alias("seen"), F.min(F.struct("arrival_ts", "event_seq")).alias("_first")).select(
+            *PAYLOAD, "seen", F.col("_first.event_seq").alias("first_seq"),
+            F.coalesce(F.floor(F.col("event_time") / DAY_MS), F.lit(-1)).alias("event_day")))
+        days = [r[0] for r in own.select("event_day").distinct().collect()]
+        known = log.table(spark, batch_id, F.col("event_day").isin(days))
+        before = [F.lit(0).cast("bigint").alias("before"), F.lit(None).cast("bigint").alias("earliest")]
+        if known is None:
+            met = own.select("*", *before)
+        else:
+            known = known.select(*PAYLOAD, F.col("seen").alias("before"), F.col("first_seq").alias("earliest"))
+            met = own.join(known, same(own, known), "left").select(own["*"], F.coalesce("before", F.lit(0)).alias("before"), "earliest")
+        met = cut_lineage(met.where("seen + before > 1").select(*PAYLOAD, "before", "earliest"))
+        copies = cut_lineage(rows.join(met, same(rows, met), "left_semi"))
         numbered = repeats(copies, PAYLOAD, [F.col("arrival_ts"), F.col("event_seq")], bucket, "event_seq")
-        known = state.where(F.col(BATCH_COL) < batch_id).groupBy(*[F.col(c).alias(f"known_{c}") for c in PAYLOAD]).agg(
-            F.sum("seen").alias("seen"), F.min_by("first_seq", BATCH_COL).alias("first_seq"))
-        same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in PAYLOAD])
-        found = numbered.join(known, same, "left").select(
-            "event_seq", F.coalesce("first_seq", "first_event_seq").alias("first_seq"),
-            (F.col("copy_no") + F.coalesce("seen", F.lit(0))).alias("copy_no"))
+        found = numbered.join(met, same(numbered, met)).select(
+            "event_seq", F.coalesce("earliest", "first_event_seq").alias("first_seq"),
+            (F.col("copy_no") + F.col("before")).alias("copy_no"))
         write_batch(found.where("copy_no > 1"), out_path, batch_id)
+        log.append(own, batch_id)
 
     run_until_caught_up(events.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint))
 
@@ -190,8 +211,6 @@ def ttl_history_stream(events: DataFrame, out_path: str, checkpoint: str, ttl_s:
     arrival clock, reported for every event: entries expire ``ttl_s`` after
     the last access (``refresh_on_access``) or after their own write. The
     state holds only live entries, so it is bounded by the TTL window."""
-    from pyspark.sql import functions as F
-
     keyed = events.select("guid", "event_seq", F.unix_micros("arrival_ts").alias("arrival_us"))
     histories = keyed.groupBy("guid").applyInPandasWithState(
         _history(ttl_s * 1_000_000, refresh_on_access), HISTORY_SCHEMA, HISTORY_STATE, "append",
