@@ -98,6 +98,6 @@ def test_repeats_are_found_in_any_earlier_batch(spark, scratch_dir):
         first, n = copies.get(tuple(payload), (seq, 0))
         copies[tuple(payload)] = first, n + 1
         expected |= {(seq, first, n + 1)} if n else set()
-    assert {tuple(r) for r in stateful.read_duplicates(spark, out).collect()} == expected
+    assert {tuple(r) for r in stateful.read_output(spark, out, stateful.REPEAT_SCHEMA).collect()} == expected
     day = stateful.payload_log(f"{out}_payloads", 2).changes(spark, where=F.col("event_day") == 1)
     assert {r.event_time for r in day.collect()} == {stateful.DAY_MS + 5}

@@ -247,3 +247,21 @@ def test_running_sum_ignores_bucket_width(spark, rows, width):
     sums = _brute_scan(data, "sum", "inclusive")
     counts = _brute_scan([(k, s, 1) for k, s, _ in data], "count", "inclusive")
     assert result == {s: (sums[(k, s)], counts[(k, s)]) for k, s, _ in data}
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_top_list_changes_equal_a_running_list(spark, n):
+    import random
+
+    from tideway.operators.ranking import top_list_changes
+
+    rng, lists, expected = random.Random(n), {}, set()
+    rows = [(i, rng.choice(["a", "a", "a", None, "b"]), rng.randrange(30)) for i in range(400)]
+    for i, k, x in rows:
+        held = lists.setdefault(k, [])
+        lists[k] = sorted([*held, (-x, i)])[:n]
+        if (-x, i) in lists[k]:
+            expected |= {(i, 2, "+I", x, i)} | {(i, 1, "-D", -y, j) for y, j in set(held) - set(lists[k])}
+    table = spark.createDataFrame(rows, "id int, k string, x int")
+    found = top_list_changes(table, ["k"], [F.col("id")], bucket_of("id", 32), F.struct("x", (-F.col("id")).alias("i")), n)
+    assert {(r.id, r.ord, r.op, r.entry.x, -r.entry.i) for r in found.collect()} == expected

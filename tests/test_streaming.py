@@ -117,7 +117,7 @@ def test_lookup_join_over_batches(spark, small_dir, scratch_dir):
 
 def test_inactivity_alerts_with_state_and_timers(spark, small_dir, scratch_dir):
     from tideway.plans import events as event_jobs
-    from tideway.streaming.stateful import inactivity_alerts_stream
+    from tideway.streaming.stateful import ALERT_SCHEMA, inactivity_alerts_stream, read_output
 
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     log = read_table(spark, small_dir, "page_events")
@@ -136,7 +136,7 @@ def test_inactivity_alerts_with_state_and_timers(spark, small_dir, scratch_dir):
                              out, ck)
     # a further run moves nothing but lets the last timers fire
     inactivity_alerts_stream(table_stream(spark, src, "page_events"), out, ck)
-    got = {(r.guid, r.last_seen) for r in spark.read.parquet(out).collect()}
+    got = {(r.guid, r.last_seen) for r in read_output(spark, out, ALERT_SCHEMA).collect()}
     want = {(r.guid, r.last_seen) for r in
             event_jobs.inactivity_alerts(spark, small_dir).collect()}
     assert got == want
@@ -144,7 +144,7 @@ def test_inactivity_alerts_with_state_and_timers(spark, small_dir, scratch_dir):
 
 def test_count_changelog_stream_matches_batch(spark, small_dir, scratch_dir):
     from tideway.plans import people
-    from tideway.streaming.stateful import count_changelog_stream
+    from tideway.streaming.stateful import CHANGELOG_SCHEMA, count_changelog_stream, read_output
 
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     rows = read_table(spark, small_dir, "people")
@@ -152,23 +152,23 @@ def test_count_changelog_stream_matches_batch(spark, small_dir, scratch_dir):
     for part in (rows.where(F.col("id") <= cuts[0]), rows.where(F.col("id") > cuts[0])):
         part.write.mode("append").parquet(src)
         count_changelog_stream(table_stream(spark, src, "people"), out, ck)
-    assert_matches(spark.read.parquet(out), small_dir, people.GENDER_COUNT_CHANGELOG_SQL)
+    assert_matches(read_output(spark, out, CHANGELOG_SCHEMA), small_dir, people.GENDER_COUNT_CHANGELOG_SQL)
 
 
 def test_duplicates_stream_matches_batch(spark, small_dir, scratch_dir):
     from tideway.plans import events as event_jobs
-    from tideway.streaming.stateful import duplicates_stream, read_duplicates
+    from tideway.streaming.stateful import REPEAT_SCHEMA, duplicates_stream, read_output
 
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     for part in _commit_in_parts(spark, small_dir, src):
         part.write.mode("append").parquet(src)
         duplicates_stream(table_stream(spark, src, "page_events"), out, ck)
-    assert_matches(read_duplicates(spark, out), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)
+    assert_matches(read_output(spark, out, REPEAT_SCHEMA), small_dir, event_jobs.DUPLICATE_PAYLOADS_SQL)
 
 
 def test_ttl_histories_stream_match_batch(spark, small_dir, scratch_dir):
     from tideway.plans import events as event_jobs
-    from tideway.streaming.stateful import ttl_history_stream
+    from tideway.streaming.stateful import HISTORY_SCHEMA, read_output, ttl_history_stream, written_history_stream
 
     src = os.path.join(scratch_dir, "src")
     events = read_table(spark, small_dir, "page_events")
@@ -176,15 +176,14 @@ def test_ttl_histories_stream_match_batch(spark, small_dir, scratch_dir):
         .first()["m"]
     early = events.where(F.unix_micros("arrival_ts") <= median)
     late = events.where(F.unix_micros("arrival_ts") > median)
-    for refresh, sql in ((True, event_jobs.TTL_HISTORY_REFRESH_SQL),
-                         (False, event_jobs.TTL_HISTORY_WRITE_SQL)):
-        out, ck = (os.path.join(scratch_dir, f"{p}-{refresh}") for p in ("out", "ck"))
-        folder = f"{src}-{refresh}"
+    for job, sql in ((ttl_history_stream, event_jobs.TTL_HISTORY_REFRESH_SQL),
+                     (written_history_stream, event_jobs.TTL_HISTORY_WRITE_SQL)):
+        out, ck = (os.path.join(scratch_dir, f"{p}-{job.__name__}") for p in ("out", "ck"))
+        folder = f"{src}-{job.__name__}"
         for part in (early, late):
             part.write.mode("append").parquet(folder)
-            ttl_history_stream(table_stream(spark, folder, "page_events"), out, ck,
-                               refresh_on_access=refresh)
-        assert_matches(spark.read.parquet(out), small_dir, sql)
+            job(table_stream(spark, folder, "page_events"), out, ck)
+        assert_matches(read_output(spark, out, HISTORY_SCHEMA), small_dir, sql)
 
 
 def test_running_aggregates_stream_match_batch(spark, small_dir, scratch_dir):

@@ -7,6 +7,8 @@ the changelog in order gives the batch result.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,16 @@ from tideway.operators.scan import ordered_scan
 
 
 def count_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-                    cause: str) -> DataFrame:
+                    cause: str, known: DataFrame | None = None) -> DataFrame:
     """Group counts as changes: ``+I`` for a group's first row, then a
     ``-U``/``+U`` pair for each later row. ``cause`` names the column that
-    identifies the row causing the change."""
+    identifies the row causing the change. ``known`` holds the keys and count
+    ``cnt`` of rows that came earlier."""
     counted = ordered_scan(df, keys, order, bucket, {"_k": ("count", F.lit(1))})
+    if known is not None:
+        before = known.select(*[F.col(k).alias(f"_known_{k}") for k in keys], F.col("cnt").alias("_before"))
+        same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys])
+        counted = counted.join(before, same, "left").withColumn("_k", F.col("_k") + F.coalesce("_before", F.lit(0)))
     k = F.col("_k").cast("bigint")
     first = F.array(F.struct(F.lit(1).alias("ord"), F.lit("+I").alias("op"), k.alias("cnt")))
     later = F.array(F.struct(F.lit(1).alias("ord"), F.lit("-U").alias("op"), (k - 1).alias("cnt")),

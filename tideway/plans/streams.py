@@ -16,14 +16,17 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.operators.scan import cut_lineage
 from tideway.plans.cdc import CDC_TABLE_CURRENT_SQL
-from tideway.plans.messages import INGEST_EVENT_MESSAGES_SQL
+from tideway.plans.messages import INGEST_EVENT_MESSAGES_SQL, joined_before_and_after, person_messages
 from tideway.sinks import run_folder
 from tideway.sources.messages import typed_event_messages
 from tideway.sources.tables import declare_table, read_table
 from tideway.streaming import jobs
+from tideway.streaming.change_logs import ChangeLog
 from tideway.streaming.runner import run_until_caught_up, table_stream
 from tideway.streaming.sinks import BATCH_COL, read_batches, write_batch
+from tideway.streaming.stateful import read_output, run_with_state
 
 
 def ingest_page_events(spark: SparkSession, root: str,
@@ -144,6 +147,46 @@ WHERE word <> '' GROUP BY word
 """
 
 
+PERSON_CHANGES = ("topic string, msg_partition int, msg_offset bigint, ord int, op string, id bigint, "
+                  "gender string, name string")
+LATEST_MESSAGES = ("topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, id bigint, "
+                   "removed boolean, attr string, batch_id bigint")
+
+
+def _latest_messages(log: DataFrame) -> DataFrame:
+    """The last message of each topic and id, removals included."""
+    held = [c for c in log.columns if c not in ("topic", "id")]
+    return log.groupBy("topic", "id").agg(F.max_by(
+        F.struct(*held), F.struct("msg_timestamp", "msg_partition", "msg_offset")).alias("_last")).select("topic", "id", "_last.*")
+
+
+def stream_person_join_changes(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None) -> DataFrame:
+    """Genders left-joined to names while both topics run, as changes of the joined rows.
+
+    A person is shown as soon as they have a gender. When a name arrives, or
+    either side changes, their old row is taken back (``-D``) and the new one given
+    (``+I``). State holds the last message of each id and topic; a batch puts
+    those of the ids it touches before its own messages.
+    """
+    run = run_folder(spark, "stream_person_join_changes")
+    log = ChangeLog(f"{run}/latest", LATEST_MESSAGES, _latest_messages, every=2)
+
+    def step(batch: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        own = cut_lineage(person_messages(batch))
+        known = latest.drop(BATCH_COL).join(own.select("id").distinct(), "id", "left_semi")
+        rows = joined_before_and_after(own.withColumn("fresh", F.lit(True)).unionByName(known.withColumn("fresh", F.lit(False))))
+        change = lambda place, op, row: F.struct(F.lit(place).alias("ord"), F.lit(op).alias("op"), row.alias("row"))
+        changes = F.filter(F.array(change(1, "-D", F.col("old")), change(2, "+I", F.col("new"))), lambda c: c["row"].isNotNull())
+        found = rows.where(F.col("fresh") & ~F.col("old").eqNullSafe(F.col("new"))).select(
+            "topic", "msg_partition", "msg_offset", "id", F.inline(changes))
+        return (found.select("topic", "msg_partition", "msg_offset", "ord", "op", "id", "row.gender", "row.name"),
+                _latest_messages(own))
+
+    for topics in commits or [table_stream(spark, root, "person_topics")]:
+        run_with_state(topics, log, f"{run}/out", f"{run}/checkpoint", step)
+    return read_output(spark, f"{run}/out", PERSON_CHANGES)
+
+
 def topic_table_hourly_counts(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None,
                               delay: str = "2 days") -> DataFrame:
     """Events and users per hour and event name, from the JSON event topic

@@ -1,116 +1,156 @@
-"""Keyed state with timers on streams.
-
-``inactivity_alerts_stream`` keeps, per key, the clock of its last row in
-Spark's state store and arms an event-time timer at ``last + timeout``;
-each later row re-arms it, and a timer that fires emits one alert. State
-and timers are checkpointed with the query, so alerts survive restarts
-without repeating.
+"""Keyed state on streams: alerts, changelogs, top lists, histories and repeats.
+
+State is a small keyed table beside the output (``ChangeLog``). Each micro-batch
+reads it, puts what it holds before its own rows as if it had just arrived, and
+runs the same ordered scans as the batch operators. A key's rows are thus spread
+over tasks however many a batch has, results don't depend on how the input is cut
+into batches, and a batch that runs again after a failure finds the state it
+found at first.
 """
 
 from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tideway.operators.keyed_state import repeats
-from tideway.operators.scan import cut_lineage, time_bucket
+from tideway.operators.changelog import count_changelog
+from tideway.operators.keyed_state import history_expire_after_write, history_refresh_on_access, repeats
+from tideway.operators.ranking import top_list_changes, top_n
+from tideway.operators.scan import FOLLOWING_EXCLUSIVE, bucket_of, cut_lineage, ordered_scan, time_bucket
 from tideway.session import scan_width
 from tideway.streaming.change_logs import SNAPSHOT_EVERY, ChangeLog
 from tideway.streaming.runner import run_until_caught_up
 from tideway.streaming.sinks import BATCH_COL, read_batches, write_batch
 
+DAY_MS = 86_400_000
+
+#: What each job writes, read back with ``read_output``.
 ALERT_SCHEMA = "guid bigint, last_seen timestamp, alert_at timestamp"
-STATE_SCHEMA = "last_us bigint"
+CHANGELOG_SCHEMA = "id bigint, ord int, op string, gender string, cnt bigint"
+TOP_SCHEMA = "id bigint, ord int, op string, gender string, person_id bigint, name string, score double"
+HISTORY_SCHEMA = "event_seq bigint, guid bigint, history_len bigint, oldest_seq bigint"
+REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint"
 
 
-def _alerts(timeout_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        guid = key[0]
-        if state.hasTimedOut:
-            (last,) = state.get
-            state.remove()
-            yield _frame(guid, [last], timeout_us)
-            return
-        # a key's rows can span several Arrow batches in any order; their clocks are sorted together
-        known = [np.array(state.get, np.int64)] if state.exists else []
-        clocks = np.sort(np.concatenate([*known, *(pdf["arrival_us"].to_numpy() for pdf in batches)]))
-        fired = clocks[:-1][np.diff(clocks) > timeout_us]
-        last = int(clocks[-1])
-        state.update((last,))
-        state.setTimeoutTimestamp((last + timeout_us) // 1000)
-        if len(fired):
-            yield _frame(guid, fired, timeout_us)
+def read_output(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """What the batches of a job wrote, without the batch ids."""
+    rows = read_batches(spark, out_path, f"{schema}, {BATCH_COL} bigint")
+    if rows is None:
+        raise FileNotFoundError(out_path)
+    return rows.drop(BATCH_COL)
 
-    return step
 
+def run_with_state(stream: DataFrame, log: ChangeLog, out_path: str, checkpoint: str,
+                   step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> None:
+    """Run ``step(rows, state)`` on every micro-batch; it gives the rows to write and the changes of the state."""
+    spark = stream.sparkSession
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        state = log.table(spark, batch_id)
+        found, changes = step(batch, spark.createDataFrame([], log.schema) if state is None else state)
+        write_batch(found, out_path, batch_id)
+        log.append(changes, batch_id)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint))
 
-def _frame(guid, lasts, timeout_us: int) -> pd.DataFrame:
-    seen = pd.to_datetime(pd.Series(lasts, dtype="int64"), unit="us")
-    return pd.DataFrame({"guid": [guid] * len(lasts), "last_seen": seen,
-                         "alert_at": seen + pd.Timedelta(microseconds=timeout_us)})
-
-
-def inactivity_alerts_stream(events: DataFrame, out_path: str, checkpoint: str,
-                             timeout_s: int = 1800, delay: str = "0 seconds"):
-    """Alert once whenever a user has been silent for ``timeout_s`` seconds of
-    arrival time. Rows must arrive in arrival order (within ``delay``)."""
-    timeout_us = timeout_s * 1_000_000
-    keyed = (events.withWatermark("arrival_ts", delay)
-             .select("guid", "event_seq", "arrival_ts",
-                     F.unix_micros("arrival_ts").alias("arrival_us"))
-             .groupBy("guid")
-             .applyInPandasWithState(_alerts(timeout_us), ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                     GroupStateTimeout.EventTimeTimeout))
-    writer = keyed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return run_until_caught_up(writer, path=out_path)
+
+def _latest(key: str, held: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that keeps each key's row of the latest batch while ``held`` is true of it."""
+    def fold(log: DataFrame) -> DataFrame:
+        columns = [c for c in log.columns if c != key]
+        return log.groupBy(key).agg(F.max_by(F.struct(*columns), BATCH_COL).alias("_row")).select(key, "_row.*").where(held)
+
+    return fold
+
+
+# ---------------------------------------------------------------- inactivity alerts
+
+def inactivity_alerts_stream(events: DataFrame, out_path: str, checkpoint: str, timeout_s: int = 1800,
+                             snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Alert once whenever a user has been silent for more than ``timeout_s`` seconds
+    of arrival time. Rows arrive in arrival order; their clock is that of the last
+    one. State holds the users whose deadline has not passed."""
+    timeout = timeout_s * 1_000_000
+    log = ChangeLog(f"{out_path}_waiting", "guid bigint, last_us bigint, alerted boolean, batch_id bigint",
+                    _latest("guid", "not alerted"), every=snapshot_every)
+    width = scan_width(events.sparkSession, "userArrivalSeconds") * 1_000_000
+
+    def step(batch: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = batch.select("guid", F.unix_micros("arrival_ts").alias("last_us"), "event_seq", F.lit(True).alias("new"))
+        rows = rows.unionByName(waiting.select("guid", "last_us", F.lit(-1).alias("event_seq"), F.lit(False).alias("new")))
+        scanned = ordered_scan(rows, ["guid"], [F.col("last_us"), F.col("event_seq")], bucket_of("last_us", width),
+                               {"next": ("min", F.col("last_us"))}, frame=FOLLOWING_EXCLUSIVE)
+        silent = cut_lineage(scanned.where(F.col("next").isNull() | (F.col("next") - F.col("last_us") > timeout)))
+        clock = silent.agg(F.max("last_us")).first()[0]
+        passed = F.coalesce(F.col("last_us") + timeout < F.lit(clock).cast("bigint"), F.lit(False))
+        alerts = silent.where(F.col("next").isNotNull() | passed).select(
+            "guid", F.timestamp_micros("last_us").alias("last_seen"), F.timestamp_micros(F.col("last_us") + timeout).alias("alert_at"))
+        changes = silent.where(F.col("next").isNull()).withColumn("alerted", passed).where("new or alerted")
+        return alerts, changes.select("guid", "last_us", "alerted")
+
+    run_with_state(events, log, out_path, checkpoint, step)
 
 
 # ---------------------------------------------------------------- count changelog
 
-CHANGELOG_SCHEMA = "id bigint, ord int, op string, gender string, cnt bigint"
+def _added_up(log: DataFrame) -> DataFrame:
+    return log.groupBy("gender").agg(F.sum("cnt").alias("cnt"), F.max(BATCH_COL).alias(BATCH_COL))
 
 
-def _count_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    k = count + pd.Series(range(1, len(pdf) + 1), index=pdf.index)
-    first = pdf[k == 1]
-    later = pdf[k > 1]
-    later_k = k[k > 1]
-    out = pd.concat([
-        pd.DataFrame({"id": first["id"], "ord": 1, "op": "+I", "cnt": 1}),
-        pd.DataFrame({"id": later["id"], "ord": 1, "op": "-U", "cnt": later_k - 1}),
-        pd.DataFrame({"id": later["id"], "ord": 2, "op": "+U", "cnt": later_k}),
-    ], ignore_index=True)
-    out["gender"] = key[0]
-    state.update((count + len(pdf),))
-    yield out[["id", "ord", "op", "gender", "cnt"]].astype({"ord": "int32", "cnt": "int64"})
-
-
-def count_changelog_stream(people: DataFrame, out_path: str, checkpoint: str):
+def count_changelog_stream(people: DataFrame, out_path: str, checkpoint: str,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Per-gender counts of an append-only stream of people as a changelog:
-    ``+I`` for a group's first row, then a ``-U``/``+U`` pair per row. The
-    count per group lives in the state store; rows arrive in id order."""
-    changes = people.select("id", "gender").groupBy("gender").applyInPandasWithState(
-        _count_changes, CHANGELOG_SCHEMA, "cnt bigint", "append", GroupStateTimeout.NoTimeout)
-    writer = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return run_until_caught_up(writer, path=out_path)
+    ``+I`` for a group's first row, then a ``-U``/``+U`` pair per row. State holds
+    each group's count; rows arrive in id order."""
+    log = ChangeLog(f"{out_path}_counts", "gender string, cnt bigint, batch_id bigint", _added_up, every=snapshot_every)
+    width = scan_width(people.sparkSession, "sequenceRows")
+
+    def step(batch: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        changes = count_changelog(batch.select("id", "gender"), ["gender"], [F.col("id")], bucket_of("id", width), "id",
+                                  counts.select("gender", "cnt"))
+        return (changes.select("id", "ord", "op", "gender", "cnt"),
+                batch.groupBy("gender").agg(F.count("*").alias("cnt")))
 
+    run_with_state(people, log, out_path, checkpoint, step)
 
-# ---------------------------------------------------------------- duplicates
+
+# ---------------------------------------------------------------- top lists
+
+def top_scores_stream(people: DataFrame, out_path: str, checkpoint: str, n: int = 3,
+                      snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Who enters each gender's list of the ``n`` best scores, and who drops out.
+
+    Higher scores come first, of equal ones the smaller id. State holds the
+    listed people only. Rows arrive in id order; those without a score don't count."""
+    log = ChangeLog(f"{out_path}_lists", "gender string, listed array<struct<id: bigint, name: string, score: double>>, batch_id bigint",
+                    _latest("gender", "true"), every=snapshot_every)
+    width = scan_width(people.sparkSession, "sequenceRows")
+
+    def step(batch: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = batch.where(F.col("score").isNotNull()).select("gender", "id", "name", "score", F.lit(True).alias("new"))
+        known = lists.select("gender", F.inline("listed")).withColumn("new", F.lit(False))
+        rows = cut_lineage(rows.unionByName(known))
+        person = F.struct("score", (-F.col("id")).alias("before"), "id", "name")
+        changes = top_list_changes(rows, ["gender"], [F.col("id")], bucket_of("id", width), person, n)
+        best = top_n(rows, ["gender"], [F.desc("score"), F.col("id")], n).groupBy("gender").agg(
+            F.collect_list(F.struct("id", "name", "score")).alias("listed"))
+        return changes.where("new").select(
+            "id", "ord", "op", "gender", F.col("entry.id").alias("person_id"), "entry.name", "entry.score"), best
+
+    run_with_state(people, log, out_path, checkpoint, step)
+
+
+# ---------------------------------------------------------------- repeated payloads
 
 PAYLOAD = ["guid", "event_id", "event_time", "page_id"]
-REPEAT_SCHEMA = "event_seq bigint, first_seq bigint, copy_no bigint, batch_id bigint"
 PAYLOAD_STATE = ("guid bigint, event_id string, event_time bigint, page_id string, "
                  "seen bigint, first_seq bigint, event_day bigint, batch_id bigint")
-DAY_MS = 86_400_000
 
 
 def _known_payloads(log: DataFrame) -> DataFrame:
@@ -167,56 +207,63 @@ def duplicates_stream(events: DataFrame, out_path: str, checkpoint: str,
     run_until_caught_up(events.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint))
 
 
-def read_duplicates(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_batches(spark, out_path, REPEAT_SCHEMA).drop(BATCH_COL)
-
-
 # ---------------------------------------------------------------- histories with TTL
 
-HISTORY_SCHEMA = "event_seq bigint, guid bigint, history_len bigint, oldest_seq bigint"
-HISTORY_STATE = "clocks array<bigint>, seqs array<bigint>"
-
-
-def _history(ttl_us: int, refresh_on_access: bool):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clocks, seqs = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["arrival_us", "event_seq"], kind="stable")
-        out_seq, out_len, out_old = [], [], []
-        for clock, seq in zip(pdf["arrival_us"].tolist(), pdf["event_seq"].tolist()):
-            if refresh_on_access:
-                # every access refreshes all entries: the history empties only
-                # after a silence of at least the TTL
-                if clocks and clock - clocks[-1] >= ttl_us:
-                    clocks, seqs = [], []
-            else:
-                # each entry expires on its own, TTL after it was written
-                keep = next((i for i, c in enumerate(clocks) if c > clock - ttl_us), len(clocks))
-                clocks, seqs = clocks[keep:], seqs[keep:]
-            clocks.append(clock)
-            seqs.append(seq)
-            out_seq.append(seq)
-            out_len.append(len(clocks))
-            out_old.append(seqs[0])
-        state.update((clocks, seqs))
-        yield pd.DataFrame({"event_seq": out_seq, "guid": key[0], "history_len": out_len,
-                            "oldest_seq": out_old})
-
-    return step
-
-
 def ttl_history_stream(events: DataFrame, out_path: str, checkpoint: str, ttl_s: int = 600,
-                       refresh_on_access: bool = True):
-    """Per-user page history kept in list state with a time-to-live on the
-    arrival clock, reported for every event: entries expire ``ttl_s`` after
-    the last access (``refresh_on_access``) or after their own write. The
-    state holds only live entries, so it is bounded by the TTL window."""
-    keyed = events.select("guid", "event_seq", F.unix_micros("arrival_ts").alias("arrival_us"))
-    histories = keyed.groupBy("guid").applyInPandasWithState(
-        _history(ttl_s * 1_000_000, refresh_on_access), HISTORY_SCHEMA, HISTORY_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    writer = histories.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return run_until_caught_up(writer, path=out_path)
+                       snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Per-user page history that every row reads and extends, reported for each.
+    It is forgotten once ``ttl_s`` seconds of arrival time pass without a row of the
+    user. Rows arrive in arrival order. State holds a line for each live history:
+    its length, its first entry and its last."""
+    ttl = ttl_s * 1_000_000
+    log = ChangeLog(f"{out_path}_histories",
+                    "guid bigint, last_seq bigint, last_us bigint, history_len bigint, oldest_seq bigint, batch_id bigint",
+                    _latest("guid", "history_len > 0"), every=snapshot_every)
+    bucket = time_bucket("arrival_ts", scan_width(events.sparkSession, "userArrivalSeconds"))
+
+    def step(batch: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = batch.select("event_seq", "guid", "arrival_ts", F.lit(True).alias("new")).unionByName(live.select(
+            F.col("last_seq").alias("event_seq"), "guid", F.timestamp_micros("last_us").alias("arrival_ts"), F.lit(False).alias("new")))
+        scanned = history_refresh_on_access(rows, "guid", F.unix_micros("arrival_ts"),
+                                            [F.col("arrival_ts"), F.col("event_seq")], bucket, ttl, "event_seq")
+        # a history that begins with the last row of a live one goes on with it
+        earlier = live.select("last_seq", (F.col("history_len") - 1).alias("more"), F.col("oldest_seq").alias("first"))
+        found = cut_lineage(scanned.join(earlier, F.col("oldest_event_seq") == F.col("last_seq"), "left").select(
+            "event_seq", "guid", "new", F.unix_micros("arrival_ts").alias("us"),
+            (F.col("history_len") + F.coalesce("more", F.lit(0))).alias("history_len"),
+            F.coalesce("first", "oldest_event_seq").alias("oldest_seq")))
+        clock = found.agg(F.max("us")).first()[0]
+        last = found.groupBy("guid").agg(F.max_by(F.struct(
+            F.col("event_seq").alias("last_seq"), F.col("us").alias("last_us"), "history_len", "oldest_seq"),
+            F.struct("us", "event_seq")).alias("_last"), F.bool_or("new").alias("new")).select("guid", "new", "_last.*")
+        over = F.col("last_us") + ttl <= F.lit(clock).cast("bigint")
+        changes = last.where(F.col("new") | over).withColumn("history_len", F.when(over, 0).otherwise(F.col("history_len")))
+        return found.where("new").select("event_seq", "guid", "history_len", "oldest_seq"), changes.drop("new")
+
+    run_with_state(events, log, out_path, checkpoint, step)
+
+
+def written_history_stream(events: DataFrame, out_path: str, checkpoint: str, ttl_s: int = 600) -> None:
+    """Per-user page history whose entries expire ``ttl_s`` seconds after they were
+    written, reported for each row. Rows arrive in arrival order. A batch reads
+    only the days of earlier entries that can still be live."""
+    spark, ttl, entries = events.sparkSession, ttl_s * 1_000_000, f"{out_path}_entries"
+    clock = F.unix_micros("arrival_ts")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("event_seq", "guid", "arrival_ts", F.floor(clock / (DAY_MS * 1000)).alias("day"))
+        low = rows.agg(F.min(clock)).first()[0]
+        known = read_batches(spark, entries, "event_seq bigint, guid bigint, arrival_ts timestamp, day bigint, batch_id bigint", batch_id)
+        every = rows.withColumn("new", F.lit(True))
+        if known is not None and low is not None:
+            live = known.where((F.col("day") >= (low - ttl) // (DAY_MS * 1000)) & (clock > low - ttl))
+            every = every.unionByName(live.drop(BATCH_COL).withColumn("new", F.lit(False)))
+        found = history_expire_after_write(every, "guid", clock, "event_seq", ttl)
+        write_batch(found.where("new").select("event_seq", "guid", "history_len", F.col("oldest_event_seq").alias("oldest_seq")),
+                    out_path, batch_id)
+        write_batch(rows, entries, batch_id, ("day",))
+
+    run_until_caught_up(events.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- running aggregates
