@@ -198,11 +198,28 @@ def test_watermark_and_lateness_classes(spark):
 def test_slowest_partition_watermark(spark):
     rows = [(1, 0, 100), (2, 0, 500), (3, 1, 50), (4, 0, 900), (5, 1, 400), (6, 1, 60)]
     df = spark.createDataFrame(rows, "seq bigint, p int, et bigint")
-    got = with_slowest_watermark(df, "et", "p", [F.col("seq")], bucket_of("seq", 2), 10)
+    got = with_slowest_watermark(df, "et", "p", [F.col("seq")], bucket_of("seq", 2), bucket_of("et", 100), 10)
     assert {r.seq: r.wm for r in got.collect()} == {1: None, 2: None, 3: None, 4: 40, 5: 40,
                                                    6: 390}
 
 
+@pytest.mark.parametrize("sources", [1, 7, 60])
+def test_slowest_watermark_of_many_sources(spark, sources):
+    import random
+
+    rng, latest, expected = random.Random(sources), {}, {}
+    rows = [(i, rng.randrange(sources), rng.choice([None, i * 3 + rng.randrange(200)])) for i in range(700)]
+    present = {p for _, p, t in rows if t is not None}
+    for i, p, t in rows:
+        expected[i] = min(latest.values()) - 10 if set(latest) == present else None
+        if t is not None:
+            latest[p] = max(latest.get(p, t), t)
+    df = spark.createDataFrame(rows, "seq bigint, p int, et bigint")
+    got = with_slowest_watermark(df, "et", "p", [F.col("seq")], bucket_of("seq", 50), bucket_of("et", 90), 10)
+    assert got.columns == ["seq", "p", "et", "wm"]
+    assert {r.seq: r.wm for r in got.collect()} == expected
+
+
 def test_repeats_and_state_helpers(spark):
     rows = [(1, "a", 0), (2, "b", 100), (3, "a", 200), (4, None, 300), (5, None, 400),
             (6, "a", 1_000_000)]

@@ -20,11 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.operators.scan import PRECEDING_EXCLUSIVE, ordered_scan
+from tideway.operators.scan import FOLLOWING_EXCLUSIVE, PRECEDING_EXCLUSIVE, cut_lineage, ordered_scan
 
 ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
 TOO_LATE = "too_late"
+_NOTHING = -(1 << 63)
 
 
 def with_watermark(df: DataFrame, event_time: str, order: Sequence[Column], bucket: Column,
@@ -37,26 +38,40 @@ def with_watermark(df: DataFrame, event_time: str, order: Sequence[Column], buck
 
 
 def with_slowest_watermark(df: DataFrame, event_time: str, source: str, order: Sequence[Column],
-                           bucket: Column, delay_ms: int, out: str = "wm") -> DataFrame:
+                           bucket: Column, time_bucket: Column, delay_ms: int, out: str = "wm") -> DataFrame:
     """Add ``out``: the combined watermark over parallel sources, that of the
     slowest one; NULL until every source present in the input has had an
-    earlier row.
-
-    The set of sources (log partitions) is read first; it is metadata of
-    the source log, one value per partition.
+    earlier row (sources without any event time don't count). ``time_bucket``
+    coarsens the event time as ``bucket`` does the order.
+
+    The slowest source stays at or below a time until the last source passes it.
+    A source passes a time with the next row that sets a new maximum in it, so the
+    moment when all have is a running maximum over such rows in order of their
+    time. Each row then takes the least time not yet passed by all. The plan is
+    the same for any number of sources.
     """
-    sources = sorted(r[0] for r in df.select(source).distinct().collect())
-    aggs = {f"_src_{i}": ("max", F.when(F.col(source) == F.lit(s), F.col(event_time)))
-            for i, s in enumerate(sources)}
-    scanned = ordered_scan(df, [], order, bucket, aggs, frame=PRECEDING_EXCLUSIVE)
-    cols = [F.col(name) for name in aggs]
-    if not cols:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    all_seen = cols[0].isNotNull()
-    for c in cols[1:]:
-        all_seen = all_seen & c.isNotNull()
-    slowest = F.least(*cols) if len(cols) > 1 else cols[0]
-    return scanned.withColumn(out, F.when(all_seen, slowest - F.lit(delay_ms))).drop(*aggs)
+    at = F.struct(F.lit(False).alias("never"), *[o.alias(f"o{i}") for i, o in enumerate(order)], bucket.alias("bucket"))
+    rows = df.withColumn("_at", at)
+    seen = ordered_scan(rows.where(F.col(event_time).isNotNull()), [source], order, bucket,
+                        {"_seen": ("max", F.col(event_time))}, frame=PRECEDING_EXCLUSIVE)
+    raising = cut_lineage(seen.where(F.col("_seen").isNull() | (F.col(event_time) > F.col("_seen"))).select(
+        F.col(source).alias("source"), F.col(event_time).alias("time"), "_at", F.col("_seen").isNull().alias("first"),
+        time_bucket.alias("time_bucket")))
+    passed = ordered_scan(raising, ["source"], [F.col("_at")], F.col("_at.bucket"), {"next": ("min", F.col("_at"))},
+                          frame=FOLLOWING_EXCLUSIVE)
+    never = F.struct(F.lit(True).alias("never"), *[F.col(f"_at.o{i}") for i in range(len(order))],
+                     F.lit((1 << 63) - 1).alias("bucket"))
+    by_all = ordered_scan(cut_lineage(passed.withColumn("next", F.coalesce("next", never))), [],
+                          [F.col("time"), F.col("_at")], F.col("time_bucket"), {"by_all": ("max", F.col("next"))})
+    # no time has been passed by all before every source has had a row
+    started = raising.where("first").agg(F.max("_at").alias("_at")).where(F.col("_at").isNotNull())
+    marks = by_all.select(F.col("by_all").alias("_at"), F.col("time").alias("_time")).unionByName(
+        started.withColumn("_time", F.lit(_NOTHING)))
+    merged = rows.withColumn("_mark", F.lit(0)).unionByName(marks.withColumn("_mark", F.lit(1)), allowMissingColumns=True)
+    met = ordered_scan(merged, [], [F.col("_at"), F.col("_mark")], F.col("_at.bucket"), {"_slowest": ("min", F.col("_time"))},
+                       frame=FOLLOWING_EXCLUSIVE, contributing=F.col("_mark") == 1)
+    return met.where("_mark = 0").select(
+        *df.columns, F.when(F.col("_slowest") != _NOTHING, F.col("_slowest") - delay_ms).alias(out))
 
 
 def lateness_status(wm: Column, window_end: Column, grace_ms: int) -> Column:

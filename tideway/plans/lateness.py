@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideway.operators.lateness import (TOO_LATE, lateness_status, window_firings,
                                         with_slowest_watermark, with_watermark)
-from tideway.operators.scan import cut_lineage, time_bucket
+from tideway.operators.scan import bucket_of, cut_lineage, time_bucket
 from tideway.operators.windows import window_start
 from tideway.plans.events import arrival_order, timed_events
 from tideway.session import scan_width
@@ -62,7 +62,7 @@ def watermark_slowest_partition(spark: SparkSession, root: str,
     events = timed_events(spark, root).select("event_seq", "event_time", "arrival_ts",
                                               "src_partition")
     return with_slowest_watermark(events, "event_time", "src_partition", arrival_order(),
-                                  _arrival_bucket(spark), delay_ms) \
+                                  _arrival_bucket(spark), bucket_of("event_time", scan_width(spark, "eventMillis")), delay_ms) \
         .select("event_seq", "src_partition", "wm")
 
 
