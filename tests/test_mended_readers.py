@@ -73,3 +73,16 @@ def test_stream_reads_a_table_of_several_files(spark, scratch_dir):
     stream = table_stream(spark, f"{scratch_dir}/in", "people_lines")
     run_until_caught_up(stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/c"), f"{scratch_dir}/out")
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 20
+
+
+def test_delimited_lines_keep_any_text(spark):
+    from tideway.sources.files import typed_delimited_lines
+
+    # made-up lines: commas, quotes, spaces and line ends inside text, and four that are malformed
+    good = {'> 1,"a,b"': (1, "a,b"), '> 2,"say ""hi"""': (2, 'say "hi"'), '> 3," x "': (3, " x "), "> ,": (None, None),
+            '> 4,""': (4, ""), "> 5,plain": (5, "plain"), '> 6,"two\nlines"': (6, "two\nlines"), '> 7,"é,🙂"': (7, "é,🙂")}
+    bad = ["> x,a", "> 1", "> 1,a,b", "1,a", None]
+    lines = spark.createDataFrame([*enumerate([*good, *bad])], "n int, line string")
+    rows, malformed = typed_delimited_lines(lines, "line", [("id", "int"), ("word", "string")], "> ", ["n"])
+    assert {r.n: (r.id, r.word) for r in rows.collect()} == dict(enumerate(good.values()))
+    assert sorted(r.n for r in malformed.collect()) == list(range(len(good), len(good) + len(bad)))

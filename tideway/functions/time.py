@@ -21,10 +21,6 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_c(ms))
 
 
-def timestamp_to_epoch_ms(ts: Column | str) -> Column:
-    return F.unix_millis(_c(ts))
-
-
 def utc_clock_text(ms: Column | str) -> Column:
     """24-hour ``HH:mm:ss`` UTC clock text of an epoch-millisecond value."""
     second_of_day = F.floor(F.pmod(_c(ms), F.lit(DAY_MS)) / 1000).cast("int")
@@ -33,11 +29,6 @@ def utc_clock_text(ms: Column | str) -> Column:
         F.pmod((second_of_day / 60).cast("int"), F.lit(60)), F.pmod(second_of_day, F.lit(60))))
 
 
-def clock_text(ts: Column | str) -> Column:
-    """24-hour ``HH:mm:ss`` text of a timestamp in the session time zone."""
-    return F.date_format(_c(ts), "HH:mm:ss")
-
-
 def utc_date_of_ms(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
     return F.date_from_unix_date(F.floor(_c(ms) / F.lit(DAY_MS)).cast("int"))

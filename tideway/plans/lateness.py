@@ -133,21 +133,6 @@ SELECT event_seq, guid, event_time, s AS window_start, wm FROM w WHERE wm >= s +
 """
 
 
-def page_counts_with_grace(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (page, window) counts of accepted rows and the too-late side output,
-    with rows lacking a page or event time dropped before the watermark."""
-    usable = events.where(F.col("event_time").isNotNull() & F.col("page_id").isNotNull())
-    classified = classified_events(usable)
-    counts = classified.where(F.col("status") != TOO_LATE).groupBy("page_id", "window_start").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("status") == "late_accepted").alias("late_events"))
-    counts = counts.select("page_id", "window_start",
-                           (F.col("window_start") + WINDOW_MS).alias("window_end"),
-                           "events", "late_events")
-    side = classified.where(F.col("status") == TOO_LATE)
-    return counts, side
-
-
 STREAM_PAGE_COUNTS_WITH_GRACE_SQL = """
 WITH w AS (SELECT page_id, event_time - (event_time % 60000) AS s,
   max(event_time) OVER (ORDER BY arrival_ts, event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -73,15 +73,18 @@ def load_arrival_day(arrivals: DataFrame, loaded: datetime.date, database: str)
 
 
 def daily_page_summary_table(spark: SparkSession, root: str) -> DataFrame:
-    """Views and users per day and page after loading each arrival day in turn."""
-    database = f"page_traffic_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{run_folder(spark, 'page_traffic')}'")
+    """Views and users per day and page after loading each arrival day in turn.
+    Arrivals are dealt out by day once, so each load reads only its own."""
+    run, database = run_folder(spark, "page_traffic"), f"page_traffic_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}/tables'")
     create_summary_tables(spark, database)
-    events = read_table(spark, root, "page_events")
-    days = events.select(F.to_date("arrival_ts").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
-        start, end = (F.lit(d).cast("timestamp") for d in (day, day + datetime.timedelta(days=1)))
-        load_arrival_day(events.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end)), day, database)
+    events = read_table(spark, root, "page_events").select(
+        "event_seq", "guid", "event_time", "page_id", "arrival_ts", "src_partition", "src_offset",
+        F.to_date("arrival_ts").alias("arrived"))
+    events.hint("rebalance", F.col("arrived")).write.partitionBy("arrived").parquet(f"{run}/arrivals")
+    arrivals = spark.read.schema(events.schema).parquet(f"{run}/arrivals")
+    for (day,) in arrivals.select("arrived").distinct().orderBy("arrived").collect():
+        load_arrival_day(arrivals.where(F.col("arrived") == F.lit(day)), day, database)
     return spark.table(f"{database}.daily_page_summary").select(
         "day", "page_id", "views", "users", "first_time", "last_time")
 

@@ -32,13 +32,6 @@ def write_keyed_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_partitioned(table: DataFrame, path: str, partition_col: str,
-                      mode: str = "append") -> None:
-    """Append rows to a Parquet table partitioned by ``partition_col``; the
-    table is created on first write."""
-    table.write.mode(mode).partitionBy(partition_col).parquet(path)
-
-
 def write_topic(messages: DataFrame, topic: str, path: str | None = None,
                 bootstrap_servers: str | None = None) -> None:
     """Publish ``key``/``value`` string messages to ``topic``.

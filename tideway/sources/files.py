@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _CSV_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "escape": '"',
                 "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
+#: Stands for an empty field while a line is parsed, so that quoted empty text differs from it.
+_ABSENT = "\0absent\0"
+
 
 def csv_fields(line: Column, count: int) -> Column:
     """The ``count`` fields of one CSV line, trimmed, without quotes; empty fields
@@ -60,37 +63,16 @@ def typed_csv(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence
 def typed_delimited_lines(lines: DataFrame, line: str, fields: Sequence[tuple[str, str]],
                           label: str = "", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Parse lines of comma-separated fields, optionally led by a ``label``
-    prefix, into typed columns (empty fields are NULL); malformed lines are
-    returned separately. Text fields keep their spaces."""
-    body = F.col(line)
-    stripped = F.substring(body, len(label) + 1, 1 << 30) if label else body
-    # split once per line (see typed_csv)
-    lines = lines.select(*keep, line, F.explode(F.array(F.split(stripped, ",", -1))).alias("_parts"))
-    parts = F.col("_parts")
-    ok = F.col(line).startswith(label) if label else F.lit(True)
-    ok = ok & (F.size(parts) == F.lit(len(fields)))
-    typed = []
-    for i, (name, dtype) in enumerate(fields):
-        raw = F.try_element_at(parts, F.lit(i + 1))
-        value = F.when(raw != F.lit(""), raw if dtype == "string" else raw.try_cast(dtype))
-        if dtype != "string":
-            ok = ok & (raw.isNull() | (raw == F.lit("")) | value.isNotNull())
-        typed.append(value.alias(name))
-    parsed = lines.select(*keep, line, ok.alias("_ok"), *typed)
-    return (parsed.where(F.col("_ok")).select(*keep, *[n for n, _ in fields]),
-            parsed.where(~F.col("_ok")).select(*keep, line))
-
-
-def read_csv_folder(spark, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Scan a folder of headerless CSV files with a declared schema; with
-    ``mode="DROPMALFORMED"`` malformed lines are skipped, with ``FAILFAST``
-    the job stops on the first one."""
-    return spark.read.schema(schema).option("header", "false").option("mode", mode).csv(path)
-
-
-def read_json_folder(spark, path: str, schema: str, lenient: bool = True) -> DataFrame:
-    """Scan a folder of JSON-lines files with a declared (possibly nested)
-    schema. Lenient reading makes missing fields NULL and skips unparsable
-    records; strict reading stops the job on the first bad record."""
-    return spark.read.schema(schema).option("mode", "DROPMALFORMED" if lenient else "FAILFAST") \
-        .json(path)
+    prefix, into typed columns; malformed lines are returned separately.
+
+    Text in double quotes can hold commas, line ends and doubled quotes, and keeps
+    its spaces. An empty field is NULL, a quoted empty one is empty text."""
+    body = F.substring(F.col(line), len(label) + 1, 1 << 30)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*fields, ("_malformed", "string")])
+    parsed = F.from_csv(body, schema, {"columnNameOfCorruptRecord": "_malformed", "escape": '"',
+                                       "nullValue": _ABSENT})
+    # parsed once per line (see typed_csv)
+    parsed = lines.select(*keep, line, F.explode(F.array(parsed)).alias("_row"))
+    ok = F.coalesce(F.col(line).startswith(label) & F.col("_row._malformed").isNull(), F.lit(False))
+    return (parsed.where(ok).select(*keep, *[F.col(f"_row.{name}").alias(name) for name, _ in fields]),
+            parsed.where(~ok).select(*keep, line))

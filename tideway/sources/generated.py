@@ -1,6 +1,5 @@
 """Generated tables: rows of fixed-length strings and ranged integers,
-derived deterministically from the row number and a seed, as a batch of
-a given size or as a rate-limited stream.
+derived deterministically from the row number and a seed.
 
 Values are hashes of (seed, row id), so a rerun or a retried task yields
 the same rows.
@@ -33,15 +32,3 @@ def generated_rows(spark: SparkSession, rows: int, seed: int = 0, string_length:
     rid = F.col("id")
     return spark.range(rows).select(rid, _chars(seed, rid, string_length).alias("word"),
                                     _ranged(seed, rid, *int_range).alias("value"))
-
-
-def generated_stream(spark: SparkSession, rows_per_second: int, seed: int = 0,
-                     string_length: int = 5, int_range: tuple[int, int] = (0, 100),
-                     limit: int | None = None) -> DataFrame:
-    """The same rows as a stream at ``rows_per_second`` (Spark's rate
-    source); ``limit`` keeps the first ``limit`` rows."""
-    stream = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-    rid = F.col("value")
-    out = stream.select(rid.alias("id"), _chars(seed, rid, string_length).alias("word"),
-                        _ranged(seed, rid, *int_range).alias("value"))
-    return out.where(F.col("id") < limit) if limit is not None else out

@@ -38,20 +38,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a folder of Parquet files holding table ``name``.
-
-    New files are picked up as they are committed; the file source records
-    the files it consumed in the query's checkpoint, so a restart reads
-    only files it has not seen.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def declare_table(df: DataFrame, computed: dict[str, str] | None = None,
                   event_time: str | None = None, watermark_delay: str | None = None,
                   view: str | None = None) -> DataFrame:
