@@ -3,21 +3,24 @@
 A target model is counted from text known to be good, a background model from
 the whole corpus. Both are interpolated bigram models over every word of the
 corpus, so the difference of their losses per word tells how much more a
-document resembles the target than the corpus. Counts are tables keyed by word
-or pair of words, which grow with the corpus and are never held in one place.
+document resembles the target than the corpus.
+
+Documents are dealt into blocks, and blocks into two halves; each is scored by the
+counts of the other half, so no model has seen it. A block sends one count for
+each of its different words and pairs, and gets back those that the other half
+holds too: what occurs in one half only counts as unseen there. Counts are keyed
+by hash, grow with the corpus and are never held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideway.llm.texts import BLOCK_ROWS, corpus_table, whole_text
-from tideway.operators.scan import cut_lineage
+from tideway.llm.texts import corpus_table, whole_text
 
 #: Stands before the first word of a text and after the last.
 EDGE = 0
@@ -25,59 +28,54 @@ EDGE = 0
 BACKOFF = 50.0
 #: Times that every word counts as seen besides.
 UNSEEN = 0.5
-#: Counts of each model in each half of the corpus.
-COUNTS = ("background_0", "background_1", "target_0", "target_1")
-
-
-def word_pairs(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``(before, word)`` beside the columns ``keep``: 64-bit hashes of all
-    neighbouring words of each whole text, edges included."""
-    source = docs.select(*keep, whole_text().alias("whole_text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(first, BLOCK_ROWS)
-                texts = [t.encode().split() for t in block.column(block.num_columns - 1).to_pylist()]
-                row = np.repeat(np.arange(len(texts)), [len(t) + 1 if t else 0 for t in texts])
-                # the edge that closes a text also opens the next
-                word = np.fromiter((h for t in texts if t for h in (*map(xxhash.xxh3_64_intdigest, t), EDGE)),
-                                   np.uint64, len(row)).view(np.int64)
-                before = np.append(EDGE, word[:-1])[:len(word)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(row)) for c in block.columns[:-1]), pa.array(before), pa.array(word)],
-                    names=[*keep, "before", "word"])
-
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    return source.mapInArrow(run, ", ".join([*kinds, "before bigint", "word bigint"]))
-
-
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """``(before, word)`` with its ``COUNTS`` over ``docs(text, half, target)``."""
-    return word_pairs(docs, ["half", "target"]).groupBy("before", "word").agg(
-        *[F.count_if((F.col("half") == half) & (F.col("target") | F.lit(model == "background")))
-          .alias(f"{model}_{half}") for model in ("background", "target") for half in (0, 1)])
-
-
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """``(before, word)`` with its loss under each of the four models, all scaled to equal totals."""
-    # every word of a text stands before another or the edge, so one count serves for both places
-    words = cut_lineage(pairs.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS]))
-    totals = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS]).first()
-    size = float(max(1, min(totals["target_0"], totals["target_1"])))
-
-    def loss(c: str) -> Column:
-        scale = F.lit(size / max(1, totals[c]))
-        # a model without any text knows all words equally
-        whole = (size if totals[c] else 0.0) + UNSEEN * totals["words"]
-        alone = (F.col(f"w.{c}") * scale + UNSEEN) / F.lit(whole)
-        return -F.log((F.col(f"p.{c}") * scale + BACKOFF * alone) / (F.col(f"b.{c}") * scale + BACKOFF))
-
-    return (pairs.alias("p").join(words.alias("w"), F.col("p.word") == F.col("w.word"))
-            .join(words.alias("b"), F.col("p.before") == F.col("b.word"))
-            .select("p.before", "p.word", *[loss(c).alias(c) for c in COUNTS]))
+#: Bytes of text in a block.
+BLOCK_BYTES = 1 << 24
+#: Documents read together.
+BLOCK_ROWS = 512
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def neighbours(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the text, hash of the word and of the one before it, for all words of
+    ``texts`` and the edges that close them. Word hashes are odd; edges are 0."""
+    import xxhash
+
+    split = [t.encode().split() for t in texts]
+    row = np.repeat(np.arange(len(split)), [len(words) + 1 if words else 0 for words in split])
+    # the edge that closes a text also opens the next
+    word = np.fromiter((h for words in split if words for h in (*(xxhash.xxh3_64_intdigest(w) | 1 for w in words), EDGE)),
+                       np.uint64, len(row))
+    return row, word, np.append(np.uint64(EDGE), word[:-1])[:len(word)]
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One even hash for each pair of neighbours."""
+    mixed = (before ^ before >> np.uint64(29)) * _MIX + word
+    return (mixed ^ mixed >> np.uint64(32)) * _MIX << np.uint64(1)
+
+
+def count_block(texts: list[str], target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and pairs, each once, and how often all texts and the target ones hold them."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for first in range(0, len(texts), BLOCK_ROWS):
+        row, word, before = neighbours(texts[first:first + BLOCK_ROWS])
+        wanted = target[first:first + BLOCK_ROWS][row].astype(np.int64)
+        parts += [(word, wanted), (pair_keys(before, word), wanted)]
+    keys, wanted = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    every = np.diff(np.append(begins, len(keys)))
+    return keys[begins], np.stack([every, np.add.reduceat(wanted[order], begins) if len(keys) else every], axis=1)
+
+
+def losses(pair: np.ndarray, word: np.ndarray, before: np.ndarray, total: float, words: int, size: float) -> np.ndarray:
+    """Loss of each word after its neighbour, from how often a text of ``total`` words holds the
+    pair, the word and the neighbour. Counts are scaled to a text of ``size`` words."""
+    scale = size / max(1, total)
+    # a model without any text knows all words equally
+    alone = (word * scale + UNSEEN) / ((size if total else 0.0) + UNSEEN * words)
+    return -np.log((pair * scale + BACKOFF * alone) / (before * scale + BACKOFF))
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -89,23 +87,69 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     seen it. ``score`` is the background loss less the target loss per word,
     higher for text like the target; texts without words have losses and score 0.
     """
-    half = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(2)), F.lit(0)).cast("int")
-    source = docs.select("doc_id", "text", half.alias("half"), F.xxhash64(whole_text()).alias("text_hash"))
-    wanted = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    known = source.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    losses = pair_losses(cut_lineage(count_pairs(known)))
-
-    # a document of one half reads the counts of the other
-    other = lambda model: F.when(F.col("half") == 0, F.col(f"{model}_1")).otherwise(F.col(f"{model}_0"))
-    found = (word_pairs(source, ["doc_id", "text_hash", "half"]).join(losses, ["before", "word"])
-             .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-             .agg(F.avg(other("target")).alias("target"), F.avg(other("background")).alias("background")))
-    words = F.filter(F.split(whole_text(), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-    rows = source.select("doc_id", "text_hash", F.size(words).cast("bigint").alias("tokens"))
-    target, background = (F.coalesce(c, F.lit(0.0)) for c in ("target", "background"))
-    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select(
-        "doc_id", "tokens", target.alias("target_loss"), background.alias("background_loss"),
-        (background - target).alias("score"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 2 * (int(total) // (2 * BLOCK_BYTES) + 1)
+    dealt = lambda what: F.pmod(F.xxhash64(what), F.lit(blocks)).cast("int").alias("block")
+    source = docs.select("doc_id", whole_text().alias("text"), dealt(F.coalesce(F.col("doc_id").cast("string"), "text")))
+    wanted = target_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    wanted = wanted.select("doc_id", dealt(F.col("doc_id").cast("string")))
+
+    def count(held: pa.Table, marked: pa.Table) -> pa.Table:
+        if not len(held):
+            return pa.table([[], [], [], []], pa.schema([("key", pa.int64()), ("block", pa.int32()), ("n", pa.int64()), ("t", pa.int64())]))
+        target = pc.is_in(held["doc_id"], marked["doc_id"].combine_chunks())
+        keys, counts = count_block(held["text"].to_pylist(), target.to_numpy())
+        # the edge is always there, so every block has a row that brings it the totals
+        if not len(keys) or keys[0] != EDGE:
+            keys, counts = np.append(np.uint64(EDGE), keys), np.concatenate([[[0, 0]], counts])
+        return pa.table({"key": keys.view(np.int64), "block": np.full(len(keys), held["block"][0].as_py(), np.int32),
+                         "n": counts[:, 0], "t": counts[:, 1]})
+
+    counts = source.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(count, "key bigint, block int, n bigint, t bigint")
+    same = Window.partitionBy("key")
+    half = F.col("block") % 2
+    shared = counts.select("key", "block", "n", "t", *[
+        F.coalesce(F.sum(F.when(half == h, F.col(c))).over(same), F.lit(0)).alias(f"{c}{h}") for c in "nt" for h in (0, 1)],
+        F.min("block").over(same).alias("lowest"))
+    # conditions inside the sums rather than a filter, so that both readers share one shuffle
+    is_word = ((F.col("key") % 2 != 0) | (F.col("key") == EDGE)) & (F.col("block") == F.col("lowest"))
+    totals = shared.agg(F.struct(F.count_if(is_word & (F.col("n0") + F.col("n1") > 0)).alias("words"), *[
+        F.sum(F.when(is_word, F.col(c)).otherwise(0)).alias(c) for c in ("n0", "n1", "t0", "t1")]))
+    other = lambda c: F.when(half == 0, F.col(f"{c}1")).otherwise(F.col(f"{c}0"))
+    met = shared.select("key", "block", other("n").alias("n"), other("t").alias("t")).where((F.col("n") > 0) | (F.col("key") == EDGE))
+    met = met.withColumn("totals", F.when(F.col("key") == EDGE, totals.scalar()))
+
+    def score(held: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(keys := known["key"].to_numpy().view(np.uint64))
+        keys, counts_of = keys[order], {c: known[c].to_numpy()[order] for c in "nt"}
+        whole = next(t for t in known["totals"].to_pylist() if t)
+        away = 1 - held["block"][0].as_py() % 2
+        size = float(max(1, min(whole["t0"], whole["t1"])))
+        made = []
+        for first in range(0, len(held), BLOCK_ROWS):
+            texts = held["text"].slice(first, BLOCK_ROWS).to_pylist()
+            row, word, before = neighbours(texts)
+            places = np.bincount(row, minlength=len(texts))
+
+            def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                return at, keys[at] == wanted
+
+            at_word, at_pair, at_edge = map(find, (word, pair_keys(before, word), np.full(1, EDGE, np.uint64)))
+
+            def mean_loss(column: str) -> np.ndarray:
+                pair, single, edge = (np.where(there, counts_of[column][at], 0) for at, there in (at_pair, at_word, at_edge))
+                found = losses(pair, single, np.append(edge, single[:-1])[:len(word)], whole[f"{column}{away}"], whole["words"], size)
+                return np.bincount(row, found, len(texts)) / np.maximum(places, 1)
+
+            made.append([np.maximum(places - 1, 0), mean_loss("t"), mean_loss("n")])
+        tokens, target, background = map(np.concatenate, zip(*made))
+        return pa.table({"doc_id": held["doc_id"], "tokens": tokens, "target_loss": target, "background_loss": background,
+                         "score": background - target})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return source.groupBy("block").cogroup(met.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, tokens bigint, target_loss double, background_loss double, score double")
 
 
 def corpus_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
