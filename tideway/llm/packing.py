@@ -11,6 +11,7 @@ its length.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 
@@ -29,8 +30,10 @@ VOCABULARY = "byte_bpe_50k.json"
 GRAIN = 16
 #: Most lengths in one of its combinations.
 DEPTH = 3
-#: Pieces of a length are ranked within this many groups, so that no length meets in one task.
+#: Pieces of a length are ranked within at least this many groups, so that no length meets in one task.
 RANK_GROUPS = 64
+#: Pieces of a length for each further group.
+GROUP_ROWS = 1 << 18
 
 # words, numbers and signs with the space before them, as byte-level vocabularies of this kind split text
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,7 +60,21 @@ def load_encoder(path: str):
     ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()
              if token not in added and all(c in byte for c in token)}
     encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: np.asarray(encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return np.asarray(encoding.encode_to_numpy(text, allowed_special="all"), "<u4")
+        except ValueError:  # white space too long for the encoder's splitting
+            return np.array(_file_library(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
+
+
+@functools.lru_cache(maxsize=1)
+def _file_library(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
@@ -172,7 +189,12 @@ def pack(cut: DataFrame, window: int = WINDOW) -> DataFrame:
     """Pieces with ``sequence_id`` and ``offset``: no sequence is longer than
     ``window``, has gaps or shares a place, and every piece is placed once."""
     order = ["doc_id", "start", "ids_crc32", "doc_tokens"]
-    grouped = cut_lineage(cut.withColumn("rank_group", F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS))))
+    cut = cut_lineage(cut)
+    groups = np.full(window + 1, RANK_GROUPS)
+    for length, n in cut.groupBy("length").count().collect():
+        groups[length] = max(RANK_GROUPS, n // GROUP_ROWS)
+    code = F.xxhash64(*order, F.monotonically_increasing_id())  # copies of a piece part as well
+    grouped = cut.withColumn("rank_group", F.pmod(code, F.get(F.lit(groups.tolist()), F.col("length").cast("int"))))
     counts = grouped.groupBy("length", "rank_group").agg(F.count("*").alias("n")).toPandas()
     counts = counts.sort_values(["length", "rank_group"])
     counts["before"] = counts.groupby("length")["n"].cumsum() - counts["n"]

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.texts import corpus_table, map_texts
+from tideway.llm.texts import corpus_table, map_texts, whole_text
 from tideway.operators.scan import cut_lineage
 
 #: kind -> (pattern, group that holds the value, fewest characters of it), in the order of the results
@@ -22,7 +22,7 @@ PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "jwt": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    "jwt": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 60),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -32,6 +32,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 #: A value held by at least this many repositories and owners is an example.
 EXAMPLE_REPOSITORIES = 3
 EXAMPLE_OWNERS = 4
+#: Parts that the holders of a value are dealt into.
+HOLDER_SHARES = 16
 #: A value is no random one if random values have so few different characters more rarely than this.
 RARE = 1e-6
 #: Alphabets a value may be drawn from, the smallest first.
@@ -118,14 +120,31 @@ def ownership(candidates: DataFrame) -> DataFrame:
          & F.col("random")).alias("live"))
 
 
+def scanned_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, source, candidates)`` of every document."""
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    return scan_candidates(docs, [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), source.alias("source")])
+
+
 def judged_candidates(scanned: DataFrame) -> DataFrame:
-    """One row per candidate of ``scanned(doc_id, source, candidates)`` with ``live``.
+    """One row per candidate of ``scanned_documents`` with ``owner`` and ``live``.
 
-    The source stands for the repository and the document for the owner.
+    The source stands for the repository and the document for the owner; rows that
+    share an id but not the text are documents of their own.
     """
-    each = (scanned.select("doc_id", "source", F.explode("candidates").alias("c")).distinct()
-            .select(F.col("doc_id").alias("owner"), F.col("source").alias("repository"), "c.*"))
-    return each.join(ownership(each), "value_hash")
+    owner = F.struct("doc_id", "text_hash").alias("owner")
+    each = (scanned.select(owner, F.col("source").alias("repository"), F.explode("candidates").alias("c")).distinct()
+            .select("owner", "repository", "c.*"))
+    # values are few next to documents: each is there once per share, so that no value's holders meet in one task
+    shares = F.explode(F.sequence(F.lit(0), F.lit(HOLDER_SHARES - 1))).alias("share")
+    return each.withColumn("share", F.pmod(F.hash("owner"), F.lit(HOLDER_SHARES))).join(
+        ownership(each).select("*", shares), ["value_hash", "share"]).drop("share")
+
+
+def _of(owner: str, doc: str = "") -> Column:
+    """Whether a document is the one of ``owner``."""
+    return F.col(f"{doc}doc_id").eqNullSafe(F.col(f"{owner}.doc_id")) & (
+        (F.xxhash64(whole_text(f"{doc}text")) if doc else F.col("text_hash")) == F.col(f"{owner}.text_hash"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -134,15 +153,14 @@ def secret_report(docs: DataFrame) -> DataFrame:
     ``base_sha256`` digests the spans of the three base kinds. NULL and empty
     texts have no spans; repeated rows get equal results.
     """
-    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
-    scanned = cut_lineage(scan_candidates(docs, [F.col("doc_id"), source.alias("source")]))
+    scanned = cut_lineage(scanned_documents(docs))
     counts = (judged_candidates(scanned).groupBy(F.col("owner"))
               .agg(F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_examples")))
     spelled = lambda spans: F.array_join(
         F.transform(spans, lambda c: F.concat_ws(":", c["kind"], c["start"], c["end"])), ",")
     base = F.filter("candidates", lambda c: c["kind"].isin(*BASE_KINDS))
     number = lambda kind: F.size(F.filter("candidates", lambda c: c["kind"] == kind)).cast("bigint")
-    return (scanned.join(counts, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select(
+    return (scanned.join(counts, _of("owner"), "left").select(
         "doc_id", *[number(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("candidates")).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples")))
@@ -153,9 +171,7 @@ def redact_live_secrets(docs: DataFrame) -> DataFrame:
 
     Copied examples stay. No row is dropped, and ``n_chars`` follows the text.
     """
-    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
-    scanned = cut_lineage(scan_candidates(docs, [F.col("doc_id"), source.alias("source")])
-                          .where(F.size("candidates") > 0))
+    scanned = cut_lineage(scanned_documents(docs).where(F.size("candidates") > 0))
     span = F.struct(F.col("value_end").alias("end"), (-F.col("value_start")).alias("minus_start"))
     live = (judged_candidates(scanned).where("live").groupBy("owner")
             .agg(F.sort_array(F.collect_set(span), asc=False).alias("spans")))
@@ -168,7 +184,7 @@ def redact_live_secrets(docs: DataFrame) -> DataFrame:
         return F.when(start < end, F.struct(shorter.alias("text"), start.alias("limit"))).otherwise(state)
 
     d = docs.alias("d")
-    joined = d.join(live.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.owner")), "left")
+    joined = d.join(live.alias("s"), _of("s.owner", "d."), "left")
     begin = F.struct(F.col("d.text").alias("text"), F.lit(1 << 62).cast("bigint").alias("limit"))
     text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(
         F.aggregate("s.spans", begin, cut, lambda state: state["text"]))

@@ -53,7 +53,7 @@ def spot_signatures(text: Column) -> Column:
         return F.filter(marked, lambda w: w.isNotNull())
 
     def chains(ws: Column) -> Column:
-        hashed = F.transform(ws, lambda w, i: F.when(F.instr(w, " ") > 0, F.hash(w, F.get(ws, i + 1))))
+        hashed = F.transform(ws, lambda w, i: F.when(F.instr(w, " ") > 0, F.hash(F.ltrim(w), F.ltrim(F.get(ws, i + 1)))))
         return F.sort_array(F.array_distinct(F.filter(hashed, lambda h: h.isNotNull())))
 
     return named(named(words, content), chains)

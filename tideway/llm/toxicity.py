@@ -70,7 +70,7 @@ class Classifier:
             total = bank[0][rows[:, 0]] + bank[0][rows[:, 1]]
             for k in range(1, len(bank)):
                 total[:-k] += bank[k][rows[k:, 0]] + bank[k][rows[k:, 1]]
-            out.append(np.maximum.reduceat(total, starts, axis=0))
+            out.append(np.maximum.reduceat(_within(total, starts, len(bank)), starts, axis=0))
         return np.concatenate(out, axis=1)
 
     def tables(self) -> list[list[np.ndarray]]:
@@ -86,12 +86,20 @@ class Classifier:
 
 
 def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts end to end, each followed by padding as wide as the widest filter reaches."""
-    pad = np.full((max(WIDTHS) - 1, 2), BUCKETS, np.int32)
+    """Texts end to end, each followed by padding as wide as the widest filter."""
+    pad = np.full((max(WIDTHS), 2), BUCKETS, np.int32)
     lengths = np.array([len(t) + len(pad) for t in texts])
     return np.concatenate([x for t in texts for x in (t, pad)]), np.concatenate([[0], np.cumsum(lengths)[:-1]])
 
 
+def _within(total: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """``total`` without the places where a filter of this width would reach into the next text."""
+    ends = np.append(starts[1:], len(total))
+    for k in range(1, width):
+        total[ends - k] = -np.inf
+    return total
+
+
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> Classifier:
     """Fit by Adagrad on the logistic loss; gradients flow through each filter's highest place.
 
@@ -136,6 +144,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed
                 total = words @ bank[0]
                 for k in range(1, len(bank)):
                     total[:-k] += words[k:] @ bank[k]
+                _within(total, starts, len(bank))
                 reach.append(np.stack([a + total[a:b].argmax(0) for a, b in zip(starts, ends, strict=True)]))
             high = np.concatenate([
                 sum(np.einsum("nfd,df->nf", words[np.minimum(at + k, len(rows) - 1)], bank[k]) for k in range(len(bank)))
