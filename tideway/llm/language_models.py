@@ -6,10 +6,10 @@ corpus, so the difference of their losses per word tells how much more a
 document resembles the target than the corpus.
 
 Documents are dealt into blocks, and blocks into two halves; each is scored by the
-counts of the other half, so no model has seen it. A block sends one count for
-each of its different words and pairs, and gets back those that the other half
-holds too: what occurs in one half only counts as unseen there. Counts are keyed
-by hash, grow with the corpus and are never held in one place.
+counts of the other half, so no model has seen it. A block sends a count for each
+of its different words and pairs, in ranges of their hashes, and gets back how
+often the other half holds them, in the same order. Counts grow with the corpus
+and are never held in one place.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm.texts import corpus_table, whole_text
@@ -32,6 +32,7 @@ UNSEEN = 0.5
 BLOCK_BYTES = 1 << 24
 #: Documents read together.
 BLOCK_ROWS = 512
+_SUMS = ("words", "n0", "n1", "t0", "t1")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +70,28 @@ def count_block(texts: list[str], target: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[begins], np.stack([every, np.add.reduceat(wanted[order], begins) if len(keys) else every], axis=1)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of equal rank side by side: sorted hashes and small counts shrink well."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def other_half(keys: np.ndarray, counts: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """How often the half that each key is not in holds it, in the order given. Then the
+    different words among the keys, and all words of each half in each model."""
+    different, place = np.unique(keys, return_inverse=True)
+    sums = np.stack([np.bincount(place, c * (half == h), len(different)).astype(np.int64) for c in counts.T for h in (0, 1)])
+    is_word = (different % 2 == 1) | (different == EDGE)
+    away = 1 - half
+    return (np.stack([np.where(away, sums[2 * c + 1][place], sums[2 * c][place]) for c in (0, 1)], axis=1),
+            [int(is_word.sum()), *sums[:, is_word].sum(1).tolist()])
+
+
 def losses(pair: np.ndarray, word: np.ndarray, before: np.ndarray, total: float, words: int, size: float) -> np.ndarray:
     """Loss of each word after its neighbour, from how often a text of ``total`` words holds the
     pair, the word and the neighbour. Counts are scaled to a text of ``size`` words."""
@@ -94,53 +117,63 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     wanted = target_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     wanted = wanted.select("doc_id", dealt(F.col("doc_id").cast("string")))
 
+    # as many ranges of hashes as blocks, so that both take about as much memory
+    bits = max(1, (blocks - 1).bit_length())
+    cut = (np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+
     def count(held: pa.Table, marked: pa.Table) -> pa.Table:
-        if not len(held):
-            return pa.table([[], [], [], []], pa.schema([("key", pa.int64()), ("block", pa.int32()), ("n", pa.int64()), ("t", pa.int64())]))
-        target = pc.is_in(held["doc_id"], marked["doc_id"].combine_chunks())
-        keys, counts = count_block(held["text"].to_pylist(), target.to_numpy())
-        # the edge is always there, so every block has a row that brings it the totals
-        if not len(keys) or keys[0] != EDGE:
-            keys, counts = np.append(np.uint64(EDGE), keys), np.concatenate([[[0, 0]], counts])
-        return pa.table({"key": keys.view(np.int64), "block": np.full(len(keys), held["block"][0].as_py(), np.int32),
-                         "n": counts[:, 0], "t": counts[:, 1]})
-
-    counts = source.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(count, "key bigint, block int, n bigint, t bigint")
-    same = Window.partitionBy("key")
-    half = F.col("block") % 2
-    shared = counts.select("key", "block", "n", "t", *[
-        F.coalesce(F.sum(F.when(half == h, F.col(c))).over(same), F.lit(0)).alias(f"{c}{h}") for c in "nt" for h in (0, 1)],
-        F.min("block").over(same).alias("lowest"))
-    # conditions inside the sums rather than a filter, so that both readers share one shuffle
-    is_word = ((F.col("key") % 2 != 0) | (F.col("key") == EDGE)) & (F.col("block") == F.col("lowest"))
-    totals = shared.agg(F.struct(F.count_if(is_word & (F.col("n0") + F.col("n1") > 0)).alias("words"), *[
-        F.sum(F.when(is_word, F.col(c)).otherwise(0)).alias(c) for c in ("n0", "n1", "t0", "t1")]))
-    other = lambda c: F.when(half == 0, F.col(f"{c}1")).otherwise(F.col(f"{c}0"))
-    met = shared.select("key", "block", other("n").alias("n"), other("t").alias("t")).where((F.col("n") > 0) | (F.col("key") == EDGE))
-    met = met.withColumn("totals", F.when(F.col("key") == EDGE, totals.scalar()))
+        made = {"range": [], "block": [], "size": [], "keys": [], "n": [], "t": []}
+        if len(held):
+            target = pc.is_in(held["doc_id"], marked["doc_id"].combine_chunks())
+            keys, counts = count_block(held["text"].to_pylist(), target.to_numpy())
+            ends = [0, *np.searchsorted(keys, cut).tolist(), len(keys)]
+            for part, (first, last) in enumerate(zip(ends, ends[1:])):
+                if first < last:
+                    row = part, held["block"][0].as_py(), last - first, packed(keys[first:last]), *(packed(c[first:last].copy()) for c in counts.T)
+                    for column, value in zip(made.values(), row, strict=True):
+                        column.append(value)
+        return pa.table(list(made.values()), pa.schema(list(zip(made, [pa.int32()] * 3 + [pa.binary()] * 3, strict=True))))
+
+    def meet(held: pa.Table) -> pa.Table:
+        sizes = held["size"].to_numpy()
+        keys, n, t = (np.concatenate([unpacked(d, z, kind) for d, z in zip(held[c].to_pylist(), sizes, strict=True)])
+                      for c, kind in (("keys", np.uint64), ("n", np.int64), ("t", np.int64)))
+        away, sums = other_half(keys, np.stack([n, t], axis=1), np.repeat(held["block"].to_numpy() % 2, sizes))
+        parts = [np.split(c, np.cumsum(sizes)[:-1]) for c in away.T]
+        # the range's own sums go with one of its rows
+        return pa.table({"range": held["range"], "block": held["block"], "size": held["size"],
+                         "n": [packed(c.copy()) for c in parts[0]], "t": [packed(c.copy()) for c in parts[1]],
+                         **{name: [value, *[0] * (len(held) - 1)] for name, value in zip(_SUMS, sums, strict=True)}})
+
+    counts = source.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+        count, "range int, block int, size int, keys binary, n binary, t binary")
+    met = counts.groupBy("range").applyInArrow(
+        meet, f"range int, block int, size int, n binary, t binary, {', '.join(f'{c} bigint' for c in _SUMS)}")
+    totals = met.agg(F.struct(*[F.sum(c).alias(c) for c in _SUMS])).scalar()
+    known = met.select("range", "block", "size", "n", "t").withColumn("totals", totals)
 
     def score(held: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(keys := known["key"].to_numpy().view(np.uint64))
-        keys, counts_of = keys[order], {c: known[c].to_numpy()[order] for c in "nt"}
-        whole = next(t for t in known["totals"].to_pylist() if t)
+        known = known.sort_by("range")
+        texts = held["text"].to_pylist()
+        keys, _ = count_block(texts, np.zeros(len(texts), bool))
+        counts_of = {c: np.concatenate([np.zeros(0, np.int64), *(unpacked(d, z, np.int64) for d, z in zip(
+            known[c].to_pylist(), known["size"].to_pylist(), strict=True))]) for c in "nt"}
+        whole = known["totals"][0].as_py() if len(known) else dict.fromkeys(_SUMS, 0)
         away = 1 - held["block"][0].as_py() % 2
         size = float(max(1, min(whole["t0"], whole["t1"])))
         made = []
-        for first in range(0, len(held), BLOCK_ROWS):
-            texts = held["text"].slice(first, BLOCK_ROWS).to_pylist()
-            row, word, before = neighbours(texts)
-            places = np.bincount(row, minlength=len(texts))
-
-            def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                return at, keys[at] == wanted
-
-            at_word, at_pair, at_edge = map(find, (word, pair_keys(before, word), np.full(1, EDGE, np.uint64)))
+        for first in range(0, len(texts), BLOCK_ROWS):
+            row, word, before = neighbours(texts[first:first + BLOCK_ROWS])
+            rows = min(BLOCK_ROWS, len(texts) - first)
+            places = np.bincount(row, minlength=rows)
+            at_word, at_pair = np.searchsorted(keys, word), np.searchsorted(keys, pair_keys(before, word))
 
             def mean_loss(column: str) -> np.ndarray:
-                pair, single, edge = (np.where(there, counts_of[column][at], 0) for at, there in (at_pair, at_word, at_edge))
-                found = losses(pair, single, np.append(edge, single[:-1])[:len(word)], whole[f"{column}{away}"], whole["words"], size)
-                return np.bincount(row, found, len(texts)) / np.maximum(places, 1)
+                single = counts_of[column][at_word]
+                # every text opens after an edge, whose own place is that of the last word
+                found = losses(counts_of[column][at_pair], single, np.append(single[-1:], single[:-1]),
+                               whole[f"{column}{away}"], whole["words"], size)
+                return np.bincount(row, found, rows) / np.maximum(places, 1)
 
             made.append([np.maximum(places - 1, 0), mean_loss("t"), mean_loss("n")])
         tokens, target, background = map(np.concatenate, zip(*made))
@@ -148,7 +181,7 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
                          "score": background - target})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return source.groupBy("block").cogroup(met.groupBy("block")).applyInArrow(
+    return source.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, tokens bigint, target_loss double, background_loss double, score double")
 
 
