@@ -29,7 +29,7 @@ BACKOFF = 50.0
 #: Times that every word counts as seen besides.
 UNSEEN = 0.5
 #: Bytes of text in a block.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 #: Documents read together.
 BLOCK_ROWS = 512
 _SUMS = ("words", "n0", "n1", "t0", "t1")
