@@ -12,7 +12,8 @@ import os
 import pytest
 
 from oracle import assert_matches
-from tideway.plans import bids, cars, cdc, events, joins, lateness, messages, people, rates, streams, summaries, traffic
+from tideway.plans import (audience, bids, cars, cdc, events, joins, lateness, messages, people, rates, streams, summaries,
+                           traffic)
 
 CASES = [
     (people.count_by_gender, people.COUNT_BY_GENDER_SQL),
@@ -91,6 +92,10 @@ CASES = [
     (summaries.daily_page_summary_table, summaries.DAILY_PAGE_SUMMARY_TABLE_SQL),
     (rates.fx_daily_weighted_rate, rates.FX_DAILY_WEIGHTED_RATE_SQL),
     (streams.stream_page_counts_with_grace, lateness.STREAM_PAGE_COUNTS_WITH_GRACE_SQL),
+    (streams.captured_line_history, streams.CAPTURED_LINE_HISTORY_SQL),
+    (lateness.watermark_delay_report, lateness.WATERMARK_DELAY_REPORT_SQL),
+    (audience.user_retention_daily, audience.USER_RETENTION_DAILY_SQL),
+    (audience.related_pages, audience.RELATED_PAGES_SQL),
 ]
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tideway.operators.lateness import (TOO_LATE, lateness_status, window_firings,
                                         with_slowest_watermark, with_watermark)
-from tideway.operators.scan import bucket_of, cut_lineage, time_bucket
+from tideway.operators.scan import bucket_of, cut_lineage, ordered_scan, time_bucket
 from tideway.operators.windows import window_start
-from tideway.plans.events import arrival_order, timed_events
+from tideway.plans.events import HOUR_MS, arrival_order, timed_events
 from tideway.session import scan_width
 
 DELAY_MS = 10_000
@@ -144,3 +144,38 @@ SELECT page_id, s AS window_start, s + 60000 AS window_end, count(*) AS events,
        count(*) FILTER (WHERE status = 'late_accepted') AS late_events
 FROM c WHERE status <> 'too_late' GROUP BY page_id, s
 """
+
+
+def watermark_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of arrival, how far events come out of order: the watermark delays
+    that 99 % and 99.9 % of the rows, and all of them, would have kept to.
+
+    A row's lag is its distance from the largest event time that arrived before it.
+    Rows of equal lag become one count, and a running sum over the counts finds the
+    exact quantiles however many rows an hour has.
+    """
+    marked = watermarked_events(timed_events(spark, root).select("event_seq", "event_time", "arrival_ts"), 0)
+    hour = F.floor(F.unix_millis("arrival_ts") / HOUR_MS) * HOUR_MS
+    lags = cut_lineage(marked.groupBy(
+        hour.alias("hour_start"), F.greatest(F.col("wm") - F.col("event_time"), F.lit(0)).alias("lag"))
+        .agg(F.count("*").alias("n")))
+    running = ordered_scan(lags, ["hour_start"], [F.col("lag")], bucket_of("lag", scan_width(spark, "eventMillis")),
+                           {"upto": ("sum", F.col("n"))})
+    totals = lags.groupBy("hour_start").agg(F.sum("n").alias("events"))
+    reached = lambda thousandths: F.min(F.when(F.col("upto") * 1000 >= F.col("events") * thousandths, F.col("lag")))
+    return running.join(totals, "hour_start").groupBy("hour_start", "events").agg(
+        F.coalesce(F.sum(F.when(F.col("lag") > 0, F.col("n"))), F.lit(0)).alias("disordered"),
+        reached(990).alias("delay_99"), reached(999).alias("delay_999"), F.max("lag").alias("max_lag"))
+
+
+WATERMARK_DELAY_REPORT_SQL = """
+WITH l AS (SELECT epoch_ms(arrival_ts) // 3600000 * 3600000 AS hour_start, greatest(0, coalesce(
+             max(event_time) OVER (ORDER BY arrival_ts, event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - event_time, 0)) AS lag
+           FROM page_events WHERE event_time IS NOT NULL),
+r AS (SELECT *, count(*) OVER (PARTITION BY hour_start ORDER BY lag) AS upto, count(*) OVER (PARTITION BY hour_start) AS n FROM l)
+SELECT hour_start, count(*) AS events, count(*) FILTER (WHERE lag > 0) AS disordered,
+       min(lag) FILTER (WHERE upto * 100 >= n * 99) AS delay_99,
+       min(lag) FILTER (WHERE upto * 1000 >= n * 999) AS delay_999, max(lag) AS max_lag
+FROM r GROUP BY hour_start
+"""

@@ -116,6 +116,28 @@ def cdc_table_current(spark: SparkSession, root: str,
     return jobs.current_from_changes(spark, f"{run}/log")
 
 
+def captured_line_history(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None) -> DataFrame:
+    """Every version of the captured table's lines with the changes and times it was
+    valid between, so that the table can be read as it stood after any change.
+
+    The versions with ``from_seq <= s`` and no ``to_seq`` up to ``s`` are the table
+    after change ``s``. A restarted job resumes after its last applied change.
+    """
+    run = run_folder(spark, "captured_line_history")
+    for envelopes in commits or [table_stream(spark, root, "cdc_envelopes")]:
+        jobs.apply_changes_stream(envelopes, f"{run}/log", f"{run}/checkpoint")
+    return jobs.versions_from_changes(spark, f"{run}/log")
+
+
+CAPTURED_LINE_HISTORY_SQL = """
+WITH f AS (SELECT min(change_seq) AS seq, envelope::JSON AS j FROM cdc_envelopes GROUP BY envelope),
+e AS (SELECT seq, j->>'op' AS op, CAST(j->>'ts_ms' AS BIGINT) AS ms, j->'after'->>'line' AS line,
+             CAST(CASE WHEN j->>'op' = 'd' THEN j->'before'->>'id' ELSE j->'after'->>'id' END AS BIGINT) AS id FROM f),
+n AS (SELECT *, lead(seq) OVER w AS to_seq, lead(ms) OVER w AS to_ms FROM e WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, line, seq AS from_seq, to_seq, ms AS from_ms, to_ms FROM n WHERE op <> 'd'
+"""
+
+
 def lookup_join_profiles(spark: SparkSession, root: str, commits: Iterable[DataFrame] | None = None,
                          load_profiles: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Events enriched, batch by batch, with the profile table re-read as it

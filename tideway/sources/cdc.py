@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideway.operators.scan import FOLLOWING_EXCLUSIVE, bucket_of, ordered_scan
+from tideway.session import scan_width
+
 ENVELOPE_FIELDS = ("before STRUCT<id: BIGINT, line: STRING>, after STRUCT<id: BIGINT, line: STRING>, "
                    "op STRING, ts_ms BIGINT")
 
@@ -51,3 +54,20 @@ def current_rows(changes: DataFrame, seq: str = "change_seq") -> DataFrame:
                                               F.struct(seq, "ord")).alias("_last"))
     return last.where(F.col("_last.op_kind").isin("+I", "+U")).select(
         "id", F.col("_last.line").alias("line"), F.col("_last.ts_ms").alias("last_ts_ms"))
+
+
+def row_versions(changes: DataFrame, seq: str = "change_seq") -> DataFrame:
+    """Every version a changelog gives a row, with the changes that began and ended it.
+
+    ``+I`` and ``+U`` begin a version of their id, and the next change of the id ends
+    it; ``-U`` only repeats what its ``+U`` replaces. One scan finds each change's
+    successor, in ranges of the sequence, so that an id changed all the time is
+    spread over tasks. ``to_seq`` and ``to_ms`` are NULL for current versions.
+    """
+    effects = changes.where("op_kind != '-U'").select("id", "line", seq, "ts_ms", "op_kind")
+    width = scan_width(changes.sparkSession, "sequenceRows")
+    followed = ordered_scan(effects, ["id"], [F.col(seq)], bucket_of(seq, width),
+                            {"next": ("min", F.struct(seq, "ts_ms"))}, frame=FOLLOWING_EXCLUSIVE)
+    return followed.where("op_kind != '-D'").select(
+        "id", "line", F.col(seq).alias("from_seq"), F.col(f"next.{seq}").alias("to_seq"),
+        F.col("ts_ms").alias("from_ms"), F.col("next.ts_ms").alias("to_ms"))
