@@ -59,6 +59,21 @@ def test_window_start_negative_and_boundaries(spark):
     assert got == [-60000, 0, 0, 60000]
 
 
+def frames_open_to_the_end(df) -> bool:
+    """Whether a window of ``df`` is added up anew for every row, in time that grows with its square."""
+    return "unboundedfollowing" in df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_later_rows_are_added_up_once(spark):
+    rows = spark.range(10).select(F.col("id").alias("seq"), (F.col("id") % 2).alias("source"), (F.col("id") * 10).alias("t"))
+    later = ordered_scan(rows, ["source"], [F.col("seq")], bucket_of("seq", 4), {"next": ("min", F.col("seq"))},
+                         frame=FOLLOWING_EXCLUSIVE)
+    assert not frames_open_to_the_end(later)
+    assert {(r.seq, r.next) for r in later.collect()} == {(i, i + 2 if i < 8 else None) for i in range(10)}
+    assert not frames_open_to_the_end(with_slowest_watermark(
+        rows, "t", "source", [F.col("seq")], bucket_of("seq", 4), bucket_of("t", 40), 0))
+
+
 def _brute_scan(rows, kind, frame):
     """rows: (key, seq, value); returns {(key, seq): aggregate}."""
     out = {}

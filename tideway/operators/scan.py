@@ -60,8 +60,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  contributing: Column | None = None) -> DataFrame:
     """Add one column per entry of ``aggs`` holding a scan over ``keys``.
 
-    ``order`` must be a total order within a key and ``bucket`` must be
-    non-decreasing along it (a coarsening of the order). ``aggs`` maps an
+    ``order`` must be a total, ascending order within a key and ``bucket`` must
+    be non-decreasing along it (a coarsening of the order). ``aggs`` maps an
     output name to ``(kind, column)``, kind one of sum, count, max, min.
     ``frame`` is ``inclusive`` (rows up to and including this one),
     ``exclusive`` (strictly earlier rows) or ``following`` (strictly later
@@ -92,17 +92,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     base = base.withColumns({values[name]: col for name, (_, col) in aggs.items()})
     gcols = list(group_cols)
 
-    local_w = Window.partitionBy(*gcols, _BUCKET).orderBy(*order)
-    bucket_w = Window.partitionBy(*gcols).orderBy(_BUCKET)
-    if frame == PRECEDING_INCLUSIVE:
-        local_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bucket_w = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == PRECEDING_EXCLUSIVE:
-        local_w = local_w.rowsBetween(Window.unboundedPreceding, -1)
-        bucket_w = bucket_w.rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        local_w = local_w.rowsBetween(1, Window.unboundedFollowing)
-        bucket_w = bucket_w.rowsBetween(1, Window.unboundedFollowing)
+    # later rows are the earlier ones of the reverse order: a frame that ends with
+    # the partition is added up anew for every row, one that starts with it is not
+    along = [o.desc() for o in order] if frame == FOLLOWING_EXCLUSIVE else order
+    buckets_along = F.desc(_BUCKET) if frame == FOLLOWING_EXCLUSIVE else F.asc(_BUCKET)
+    local_w = Window.partitionBy(*gcols, _BUCKET).orderBy(*along).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if frame == PRECEDING_INCLUSIVE else -1)
+    bucket_w = Window.partitionBy(*gcols).orderBy(buckets_along).rowsBetween(Window.unboundedPreceding, -1)
 
     local = base.select(
         "*", *[_AGG[kind](F.col(values[name])).over(local_w).alias(f"_scan_l_{values[name]}")
