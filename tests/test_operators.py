@@ -74,6 +74,13 @@ def test_later_rows_are_added_up_once(spark):
         rows, "t", "source", [F.col("seq")], bucket_of("seq", 4), bucket_of("t", 40), 0))
 
 
+def test_silences_of_a_busy_user_are_found_in_one_pass(spark):
+    rows = spark.range(6).select(F.lit(7).alias("guid"), (F.col("id") * F.col("id") * 10).alias("t"))
+    quiet = inactivity_timeouts(rows, "guid", F.col("t"), [F.col("t")], bucket_of("t", 1000), 50)
+    assert not frames_open_to_the_end(quiet)
+    assert {r.t for r in quiet.collect()} == {90, 160, 250}
+
+
 def _brute_scan(rows, kind, frame):
     """rows: (key, seq, value); returns {(key, seq): aggregate}."""
     out = {}
