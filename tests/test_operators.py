@@ -81,6 +81,29 @@ def test_silences_of_a_busy_user_are_found_in_one_pass(spark):
     assert {r.t for r in quiet.collect()} == {90, 160, 250}
 
 
+def test_silences_in_a_stream_are_found_in_one_pass(spark, scratch_dir, monkeypatch):
+    from tideway.sources.tables import SCHEMAS
+    from tideway.streaming import stateful
+    from tideway.streaming.runner import table_stream
+
+    # made-up events: minutes of arrival of one user
+    events = spark.createDataFrame([(i, 7, m * 60) for i, m in enumerate((0, 10, 50, 60))], "event_seq bigint, guid bigint, s bigint")
+    events = events.withColumn("arrival_ts", F.timestamp_seconds("s"))
+    nothing = spark.createDataFrame([], SCHEMAS["page_events"])
+    nothing.unionByName(events.drop("s"), allowMissingColumns=True).write.parquet(f"{scratch_dir}/in")
+    repeated = []
+
+    def scan(*args, **more):
+        found = ordered_scan(*args, **more)
+        repeated.append(frames_open_to_the_end(found))
+        return found
+
+    monkeypatch.setattr(stateful, "ordered_scan", scan)
+    stateful.inactivity_alerts_stream(table_stream(spark, f"{scratch_dir}/in", "page_events"), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert repeated and not any(repeated)
+    assert [r.last_seen.minute for r in stateful.read_output(spark, f"{scratch_dir}/out", stateful.ALERT_SCHEMA).collect()] == [10]
+
+
 def _brute_scan(rows, kind, frame):
     """rows: (key, seq, value); returns {(key, seq): aggregate}."""
     out = {}
