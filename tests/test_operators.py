@@ -104,6 +104,21 @@ def test_silences_in_a_stream_are_found_in_one_pass(spark, scratch_dir, monkeypa
     assert [r.last_seen.minute for r in stateful.read_output(spark, f"{scratch_dir}/out", stateful.ALERT_SCHEMA).collect()] == [10]
 
 
+def test_next_pages_are_found_in_one_pass(spark, scratch_dir):
+    from tideway.plans.traffic import session_page_transitions
+    from tideway.sources.tables import SCHEMAS
+
+    # made-up events of one user, a second apart
+    events = spark.createDataFrame([(i, 7, i * 1000, page, i) for i, page in enumerate("abab")],
+                                   "event_seq bigint, guid bigint, event_time bigint, page_id string, src_offset bigint")
+    events = events.withColumns({"arrival_ts": F.timestamp_millis("event_time"), "src_partition": F.lit(0)})
+    spark.createDataFrame([], SCHEMAS["page_events"]).unionByName(events, allowMissingColumns=True).write.parquet(
+        f"{scratch_dir}/page_events.parquet")
+    moves = session_page_transitions(spark, scratch_dir)
+    assert not frames_open_to_the_end(moves)
+    assert {tuple(r) for r in moves.collect()} == {("a", "b", 2, 1), ("b", "a", 1, 1)}
+
+
 def _brute_scan(rows, kind, frame):
     """rows: (key, seq, value); returns {(key, seq): aggregate}."""
     out = {}
