@@ -34,3 +34,20 @@ def test_late_events_correct_earlier_days_and_repeats_change_nothing(spark):
     assert load(1) == after
     assert load(2) == after
     assert load(3) == after
+
+
+def test_a_load_of_one_day_is_written_by_several_tasks(spark):
+    database = f"summary_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    create_summary_tables(spark, database)
+    events = spark.range(200).select(
+        F.col("id").alias("event_seq"), F.col("id").alias("guid"), F.lit(DAY).alias("event_time"), F.lit("a").alias("page_id"),
+        F.timestamp_seconds(F.lit(86_400)).alias("arrival_ts"), F.lit(0).alias("src_partition"), F.col("id").alias("src_offset"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        load_arrival_day(events, datetime.date(1970, 1, 2), database)
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(spark.table(f"{database}.page_users").inputFiles()) > 1
+    assert [(r.views, r.users) for r in spark.table(f"{database}.daily_page_summary").collect()] == [(200, 200)]

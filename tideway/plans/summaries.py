@@ -60,8 +60,9 @@ def load_arrival_day(arrivals: DataFrame, loaded: datetime.date, database: str)
     views = spark.table(f"{database}.first_arrivals").where((F.col("loaded") == day) & F.col("page_id").isNotNull())
     per_user = views.groupBy("page_id", "guid", utc_date_of_ms("event_time").alias("day")).agg(
         F.count("*").alias("views"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-    insert_select(per_user.select("page_id", "guid", "views", "first_time", "last_time", "day", day)
-                  .hint("rebalance", F.col("day")), f"{database}.page_users", overwrite=True)
+    # written as they were added up: dealt out by day, a load's few days would keep only few tasks busy
+    insert_select(per_user.select("page_id", "guid", "views", "first_time", "last_time", "day", day),
+                  f"{database}.page_users", overwrite=True)
 
     users = spark.table(f"{database}.page_users")
     touched = [row.day for row in users.where(F.col("loaded") == day).select("day").distinct().collect()]
