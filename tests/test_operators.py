@@ -15,7 +15,7 @@ from tideway.operators.delta import delta_segments
 from tideway.operators.joins import asof_join, not_in_window_anti
 from tideway.operators.keyed_state import (history_expire_after_write, history_refresh_on_access,
                                            inactivity_timeouts, repeats)
-from tideway.operators.lateness import lateness_status, with_slowest_watermark, with_watermark
+from tideway.operators.lateness import lateness_status, window_firings, with_slowest_watermark, with_watermark
 from tideway.operators.scan import (FOLLOWING_EXCLUSIVE, PRECEDING_EXCLUSIVE, bucket_of,
                                     ordered_scan)
 from tideway.operators.sessions import session_totals
@@ -119,6 +119,14 @@ def test_next_pages_are_found_in_one_pass(spark, scratch_dir):
     assert {tuple(r) for r in moves.collect()} == {("a", "b", 2, 1), ("b", "a", 1, 1)}
 
 
+def test_window_firings_follow_from_two_counts(spark):
+    rows = [(1, "on_time")] * 3 + [(1, "late_accepted")] * 2 + [(2, "late_accepted")] * 2 + [(3, "too_late"), (4, "on_time")]
+    fired = window_firings(spark.createDataFrame(rows, "w int, status string"), ["w"])
+    plan = fired._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    assert sorted(map(tuple, fired.collect())) == [(1, 1, 3), (1, 2, 4), (1, 3, 5), (2, 1, 1), (2, 2, 2), (4, 1, 1)]
+
+
 def _brute_scan(rows, kind, frame):
     """rows: (key, seq, value); returns {(key, seq): aggregate}."""
     out = {}

@@ -81,25 +81,22 @@ def lateness_status(wm: Column, window_end: Column, grace_ms: int) -> Column:
             .otherwise(F.lit(TOO_LATE)))
 
 
-def window_firings(classified: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   bucket: Column, status: str = "status") -> DataFrame:
+def window_firings(classified: DataFrame, keys: Sequence[str], status: str = "status") -> DataFrame:
     """Counts a window emits at its first firing and at each re-firing.
 
     Once the watermark passes a window's end no later row can be on time,
     so the first firing counts all on-time rows; each accepted late row
     then fires the window again with the full count so far. Too-late rows
     never count. Returns keys, ``firing`` (1-based) and ``cnt``.
+
+    Both counts of a window thus tell all its firings. With a NULL among the
+    keys, late rows belong to no window that fired before.
     """
     keys = list(keys)
-    on_time = classified.where(F.col(status) == ON_TIME).groupBy(*keys) \
-        .agg(F.count(F.lit(1)).alias("_n_on"))
-    first = on_time.select(*keys, F.lit(1).alias("firing"), F.col("_n_on").alias("cnt"))
-    late = classified.where(F.col(status) == LATE_ACCEPTED)
-    numbered = ordered_scan(late, keys, order, bucket, {"_k": ("count", F.lit(1))})
-    refired = numbered.join(on_time, on=keys, how="left").select(
-        *keys,
-        (F.col("_k") + F.when(F.col("_n_on").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-        .cast("int").alias("firing"),
-        (F.col("_k") + F.coalesce(F.col("_n_on"), F.lit(0))).cast("bigint").alias("cnt"))
-    return first.select(*keys, F.col("firing").cast("int"), F.col("cnt").cast("bigint")) \
-        .unionByName(refired)
+    no_window = F.concat(*keys).isNull() & (F.col(status) == LATE_ACCEPTED)
+    counts = classified.where(F.col(status) != TOO_LATE).groupBy(*keys, no_window.alias("_apart")).agg(
+        F.count_if(F.col(status) == ON_TIME).alias("_on"), F.count_if(F.col(status) == LATE_ACCEPTED).alias("_late"))
+    fired = F.when(F.col("_on") > 0, 1).otherwise(0)
+    late = F.explode(F.sequence((1 - fired).cast("bigint"), F.col("_late")))
+    return counts.select(*keys, fired.alias("_fired"), "_on", late.alias("_k")).select(
+        *keys, (F.col("_k") + F.col("_fired")).cast("int").alias("firing"), (F.col("_on") + F.col("_k")).alias("cnt"))

@@ -88,8 +88,7 @@ def late_window_firings(spark: SparkSession, root: str) -> DataFrame:
     """Per user and window, the count at the first firing and at each re-firing."""
     events = timed_events(spark, root).select("event_seq", "guid", "event_time", "arrival_ts")
     classified = classified_events(events)
-    return window_firings(classified, ["guid", "window_start"], arrival_order(),
-                          time_bucket("arrival_ts", scan_width(spark, "userArrivalSeconds")))
+    return window_firings(classified, ["guid", "window_start"])
 
 
 LATE_WINDOW_FIRINGS_SQL = """
