@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tideway.operators.overlaps import member_overlaps
+from tideway.operators.overlaps import MATRIX_MEMBERS, _common_members, member_overlaps
 from tideway.plans.audits import person_sources_audit
 from tideway.plans.files import read_people_csv
 from tideway.plans.messages import upsert_log_current
@@ -33,6 +36,17 @@ def test_overlaps_equal_those_of_plain_sets(spark, group_sets, block_rows):
     assert {frozenset((r.a, r.b)): (r.shared, r.similarity) for r in found} == want
 
 
+def test_a_task_holds_its_matrix_once():
+    ids = np.arange(20_000)
+    rows = pd.DataFrame({"number": ids % 1000, "member": ids // 2, "group": ids % 2})
+    tracemalloc.start()
+    found = _common_members((0, 1, 0), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["shared"].sum() == 10_000
+    assert peak < 2 * MATRIX_MEMBERS * 1000 * 4
+
+
 def test_overlaps_of_an_empty_table(spark):
     assert member_overlaps(spark.createDataFrame([], "name string, member bigint"), "name", "member").count() == 0
 

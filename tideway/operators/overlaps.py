@@ -29,43 +29,50 @@ def member_overlaps(df: DataFrame, set_col: str, member_col: str, min_shared: in
     ``b`` in no particular order, with ``shared`` and ``similarity``, the share of
     common members among all members of the two.
     """
-    kind = df.schema[set_col].dataType.simpleString()
     belongs = cut_lineage(df.select(F.col(set_col).alias("set"), F.col(member_col).alias("member")).dropna().distinct())
-    # a set smaller than the least overlap is in no pair
-    sizes = cut_lineage(belongs.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared))
+    # a set smaller than the least overlap is in no pair; tasks get the others by number
+    sizes = cut_lineage(belongs.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+                        .withColumn("number", F.monotonically_increasing_id()))
     sets, rows = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     groups, blocks = -(-sets // group_sets) or 1, -(-rows // block_rows) or 1
 
     # two seeds, so that groups and blocks don't follow the shuffle's own hash
-    dealt = belongs.join(sizes.select("set"), "set").select(
-        "set", "member", F.pmod(F.xxhash64(F.lit(1), "set"), F.lit(groups)).alias("group"),
+    dealt = belongs.join(sizes.select("set", "number"), "set").select(
+        "number", "member", F.pmod(F.xxhash64(F.lit(1), "set"), F.lit(groups)).alias("group"),
         F.pmod(F.xxhash64(F.lit(2), "member"), F.lit(blocks)).alias("block"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).select(
-        "set", "member", "group", "block", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
-    counts = tiles.groupBy("low", "high", "block").applyInPandas(_common_members, f"a {kind}, b {kind}, shared bigint")
+        "number", "member", "group", "block", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
+    counts = tiles.groupBy("low", "high", "block").applyInPandas(_common_members, "a bigint, b bigint, shared bigint")
     pairs = counts.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
-    size_of = lambda side: sizes.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"))
-    return pairs.join(size_of("a"), "a").join(size_of("b"), "b").select(
-        "a", "b", "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
+    named = lambda side: sizes.select(F.col("number").alias(side), F.col("set").alias(f"set_{side}"), F.col("size").alias(f"size_{side}"))
+    return pairs.join(named("a"), "a").join(named("b"), "b").select(
+        F.col("set_a").alias("a"), F.col("set_b").alias("b"), "shared",
+        (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
 
 
 def _common_members(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Common members, within one block, of each set of group ``low`` and each of group ``high``."""
     low, high, _ = key
-    column, sets = pd.factorize(rows["set"], sort=True)
+    # in order of number, so that a pair comes the same way round from every block
+    column, sets = pd.factorize(rows["number"], sort=True)
     member, members = pd.factorize(rows["member"])
+    group = np.empty(len(sets), np.int64)
+    group[column] = rows["group"].to_numpy()
+    # the sets of group low stand first, so that either side is a slice of the matrix and not a copy
+    places = np.argsort(group != low, kind="stable")
+    sets, column = np.asarray(sets)[places], np.argsort(places)[column]
     order = np.argsort(member, kind="stable")
     column, member = column[order], member[order]
-    group = np.empty(len(sets), np.int64)
-    group[column] = rows["group"].to_numpy()[order]
-    left, right = np.flatnonzero(group == low), np.flatnonzero(group == high)
-    shared = np.zeros((left.size, right.size), np.int64)
+    first = int((group == low).sum())
+    left, right = slice(0, first), slice(0 if low == high else first, len(sets))
+    shared = np.zeros((first, right.stop - right.start), np.int32)
+    belongs = np.empty((min(MATRIX_MEMBERS, len(members)), len(sets)), np.float32)
     for start in range(0, len(members), MATRIX_MEMBERS):
         part = slice(*np.searchsorted(member, [start, start + MATRIX_MEMBERS]))
-        belongs = np.zeros((MATRIX_MEMBERS, len(sets)), np.float32)
+        belongs[:] = 0
         belongs[member[part] - start, column[part]] = 1
-        shared += (belongs[:, left].T @ belongs[:, right]).astype(np.int64)
+        shared += (belongs[:, left].T @ belongs[:, right]).astype(np.int32)
     if low == high:
         shared = np.triu(shared, 1)
     a, b = np.nonzero(shared)
-    return pd.DataFrame({"a": sets[left[a]], "b": sets[right[b]], "shared": shared[a, b]})
+    return pd.DataFrame({"a": sets[left][a], "b": sets[right][b], "shared": shared[a, b].astype(np.int64)})
