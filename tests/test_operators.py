@@ -221,6 +221,20 @@ def test_sessions_split_only_when_gap_exceeded(spark, width):
                           {"n": ("count", F.lit(1))}).count() == 0
 
 
+def test_session_rows_are_added_up_before_they_are_sorted(spark, monkeypatch):
+    from tideway.operators import sessions
+
+    plans = []
+    monkeypatch.setattr(sessions, "cut_lineage", lambda df: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    df = spark.range(1000).select((F.col("id") % 2).alias("k"), F.col("id").alias("t"), F.col("id").cast("string").alias("p"))
+    got = session_totals(df, ["k"], F.col("t"), bucket_of("t", 100), 10,
+                         {"n": ("count", F.lit(1)), "first": ("min", F.struct("t", "p"))})
+    assert {(r.k, r.session_start, r.session_last, r.n, r.first.p) for r in got.collect()} == {
+        (0, 0, 998, 500, "0"), (1, 1, 999, 500, "1")}
+    assert plans[0].index("Window") < plans[0].index("Aggregate")
+
+
 def test_window_anti_follows_not_in(spark):
     left = spark.createDataFrame([(1, 0, "a"), (3, 0, "c"), (None, 0, "n"), (1, 5, "x"),
                                   (None, 9, "m")], "k int, w int, p string")

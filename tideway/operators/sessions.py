@@ -44,21 +44,23 @@ def session_totals(df: DataFrame, keys: Sequence[str], clock: Column, bucket: Co
     ``different`` is a name and the column whose different non-NULL values are
     counted. NULL keys form their own group; ``clock`` must not be NULL.
 
-    Each bucket's rows are first reduced to the pieces of sessions it holds, with
-    a row for each different value. Only a bucket's first piece can continue an
-    earlier one, and one row per bucket is enough to find the session it belongs to.
+    Rows in one slot of ``gap`` width are never further apart than that, so they
+    share a session: they are first added up to a row per slot and different value,
+    before any of them are sorted. Only the first session of a bucket can continue
+    an earlier one, and one row per bucket is enough to find which.
     """
     keys, (label, value) = list(keys), different or ("_different", F.lit(None))
-    rows = df.select(*keys, bucket.alias("_bucket"), clock.alias("_clock"), value.alias("_value"),
+    slot = clock - F.pmod(clock, F.lit(gap)) if gap > 0 else clock
+    rows = df.select(*keys, bucket.alias("_bucket"), slot.alias("_slot"), clock.alias("_clock"), value.alias("_value"),
                      *[column.alias(f"_in_{name}") for name, (_, column) in totals.items()])
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_clock")
-    before = F.lag("_clock").over(in_bucket)
-    opens = F.when(before.isNull() | (F.col("_clock") - before > gap), F.col("_clock"))
-    pieces = cut_lineage(
-        rows.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(in_bucket))
-        .groupBy(*keys, "_bucket", "_start", "_value").agg(
-            F.max("_clock").alias("_last"),
-            *[getattr(F, kind)(f"_in_{name}").alias(name) for name, (kind, _) in totals.items()]))
+    slots = rows.groupBy(*keys, "_bucket", "_slot", "_value").agg(
+        F.min("_clock").alias("_from"), F.max("_clock").alias("_last"),
+        *[getattr(F, kind)(f"_in_{name}").alias(name) for name, (kind, _) in totals.items()])
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_from")
+    before = F.max("_last").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col("_from") - before > gap), F.col("_from"))
+    pieces = cut_lineage(slots.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(in_bucket))
+                         .drop("_slot", "_from", "_opens"))
 
     in_key = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_bucket")
     edges = pieces.groupBy(*keys, "_bucket").agg(

@@ -209,6 +209,10 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+#: About how many events one task of ``daily_city_activity`` sorts into sessions.
+SESSION_ROWS_PER_TASK = 1_500_000
+
+
 def daily_city_activity(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Daily sessions, users and events per city: events enriched with the
     profile known at arrival, split into 30-minute-gap user sessions; a
@@ -217,10 +221,14 @@ def daily_city_activity(spark: SparkSession, root: str, gap_ms: int = 1_800_000)
         "event_seq", "guid", "event_time", "arrival_ts", "src_partition", "src_offset")).select(
         "event_seq", "guid", "event_time", "arrival_ts")
     profiles = read_table(spark, root, "profile_updates")
-    enriched = profiles_at_arrival(events, profiles, "left").withColumn("city", F.trim(F.col("city")))
+    enriched = profiles_at_arrival(events, profiles, "left").select(
+        "guid", "event_time", "event_seq", F.trim(F.col("city")).alias("city"),
+        bucket_of("event_time", scan_width(spark, "userEventMillis")).alias("bucket"))
+    # these rows are small once compressed, so Spark would merge them into few large tasks
+    tasks = max(spark.sparkContext.defaultParallelism, page_events(spark, root).count() // SESSION_ROWS_PER_TASK + 1)
     sessions = session_totals(
-        enriched, ["guid"], F.col("event_time"), bucket_of("event_time", scan_width(spark, "userEventMillis")),
-        gap_ms, {"events": ("count", F.lit(1)), "first": ("min", F.struct("event_time", "event_seq", "city"))})
+        enriched.repartition(tasks, "guid", "bucket"), ["guid"], F.col("event_time"), F.col("bucket"), gap_ms,
+        {"events": ("count", F.lit(1)), "first": ("min", F.struct("event_time", "event_seq", "city"))})
     return sessions.groupBy(utc_date_of_ms("session_start").alias("day"), F.col("first.city").alias("city")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("guid").alias("users"),
         F.sum("events").cast("bigint").alias("events"))
